@@ -1,0 +1,123 @@
+"""The ingest job: read landed batches, clean, screen and route to lake zones.
+
+Zones live under one lake root, each partitioned by ``batch_file``:
+
+* ``processed``  -- normal rows, without the reason column;
+* ``suspicious`` -- flagged rows, with ``suspicion_reason``;
+* ``rejected``   -- kept lines whose timestamp cannot be parsed, with stage and reason;
+* ``metrics``    -- one row per batch with its line counts.
+
+Every zone is written with dynamic partition overwrite, so processing a batch
+again replaces its output rather than adding to it.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from payflow.functions.rules import DEFAULT_RULES, FraudRules
+from payflow.operators import reports
+from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
+from payflow.operators.screening import normal_rows, screen, suspicious_rows
+from payflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from payflow.sources.lake import write_zone
+
+ZONES = ("processed", "suspicious", "rejected", "metrics")
+
+PROCESSED_SCHEMA = CLEAN_SCHEMA
+SUSPICIOUS_SCHEMA = T.StructType(
+    CLEAN_SCHEMA.fields + [T.StructField("suspicion_reason", T.StringType(), True)])
+REJECTED_SCHEMA = T.StructType(
+    CLEAN_SCHEMA.fields + [T.StructField("stage", T.StringType(), True),
+                           T.StructField("reason", T.StringType(), True)])
+
+
+@dataclass(frozen=True)
+class Lake:
+    """Zone folders under one lake root."""
+
+    root: str
+
+    def zone(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+
+def route(raw: DataFrame, rules: FraudRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The four zone frames of the given raw lines (lazy; they share one plan)."""
+    lines = clean_lines(raw)
+    cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
+    screened = screen(cleaned, rules)
+    rejected = (lines.filter(F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
+                .withColumn("stage", F.lit("clean"))
+                .withColumn("reason", F.lit("bad_timestamp")))
+    return {
+        "processed": normal_rows(screened),
+        "suspicious": suspicious_rows(screened),
+        "rejected": rejected,
+        "metrics": reports.batch_metrics(raw, lines, screened),
+    }
+
+
+def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES,
+                   fmt: str = "parquet") -> None:
+    """Clean, screen and route ``raw`` lines to the lake zones.
+
+    The kept, cleaned lines are persisted once so that the four zone writes
+    do not re-run the per-batch shuffle; the cache is released afterwards.
+    """
+    lines = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
+        screened = screen(cleaned, rules)
+        rejected = (lines.filter(F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
+                    .withColumn("stage", F.lit("clean"))
+                    .withColumn("reason", F.lit("bad_timestamp")))
+        write_zone(normal_rows(screened), lake.zone("processed"), fmt)
+        write_zone(suspicious_rows(screened), lake.zone("suspicious"), fmt)
+        write_zone(rejected, lake.zone("rejected"), fmt)
+        write_zone(reports.batch_metrics(raw, lines, screened), lake.zone("metrics"), fmt)
+    finally:
+        lines.unpersist()
+
+
+def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """Read a zone back with its declared schema; an absent zone reads as empty."""
+    schema = {"processed": PROCESSED_SCHEMA, "suspicious": SUSPICIOUS_SCHEMA,
+              "rejected": REJECTED_SCHEMA}.get(name)
+    path = lake.zone(name)
+    if not _exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
+    reader = spark.read
+    if schema is not None:
+        # The partition column comes from the folder names; declare it as text.
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def zone_assignments(spark: SparkSession, lake: Lake) -> DataFrame:
+    """One row per kept line across the zones: batch, line, id, zone and reason."""
+    cols = ["batch_file", "line_no", "transaction_id"]
+    processed = read_zone(spark, lake, "processed").select(
+        *cols, F.lit("processed").alias("zone"), F.lit(None).cast("string").alias(
+            "suspicion_reason"))
+    suspicious = read_zone(spark, lake, "suspicious").select(
+        *cols, F.lit("suspicious").alias("zone"), "suspicion_reason")
+    rejected = read_zone(spark, lake, "rejected").select(
+        *cols, F.lit("rejected").alias("zone"), F.lit(None).cast("string").alias(
+            "suspicion_reason"))
+    return processed.unionByName(suspicious).unionByName(rejected)
