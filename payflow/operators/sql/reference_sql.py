@@ -1,11 +1,36 @@
-"""Loader of the reference SQL files beside this module."""
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each ``<query>.sql`` file beside this module is either complete, or begins
+with ``-- uses: screened_rows`` and builds on the shared common table
+expressions of ``screened_rows.sql`` (kept lines, cleaned rows, rule flags,
+screened rows and normal rows).  Such a file starts with ``SELECT`` or with
+further ``, name AS (...)`` expressions.  The tables are read as views named
+after them.
+"""
 
 from __future__ import annotations
 
 import os
 
 HERE = os.path.dirname(__file__)
+SHARED = "screened_rows"
+USES = "-- uses: screened_rows"
+
+
+def _read(name: str) -> str:
+    with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+def query_sql(name: str) -> str:
+    """Complete SQL text of query ``name``."""
+    text = _read(name)
+    if not text.startswith(USES):
+        return text
+    body = text[len(USES):].strip()
+    return "WITH " + _read(SHARED).split("\n", 1)[1].strip() + "\n" + body
 
 
 def all_queries() -> dict[str, str]:
-    return {}
+    names = sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql") and f[:-4] != SHARED)
+    return {n: query_sql(n) for n in names}
