@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from payflow.functions.rules import DEFAULT_RULES
 from payflow.operators import analytics, checks, graph, models, reports, star, warehouse
-from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines, clean_transactions
+from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
+from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
 from payflow.operators.screening import normal_rows, rule_flags, screen, sides
@@ -36,7 +37,7 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(raw_lines(spark, data_dir))
+    return _clean(raw_lines(spark, data_dir))
 
 
 def screened_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def read_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines(spark, data_dir)
 
 
-def clean_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows of every batch."""
     return cleaned_rows(spark, data_dir)
 
