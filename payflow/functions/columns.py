@@ -86,3 +86,17 @@ def time_key(ts) -> Column:
     ts = _col(ts)
     return (F.year(ts) * 1000000 + F.month(ts) * 10000 + F.dayofmonth(ts) * 100
             + F.hour(ts)).cast("int")
+
+
+def arrival_time(batch_file="batch_file") -> Column:
+    """Arrival time embedded in a landed file name: ``transactions_yyyyMMdd_HHmmss...``.
+
+    NULL when the name carries no such stamp.
+    """
+    stamp = F.regexp_extract(_col(batch_file), r"transactions_(\d{8}_\d{6})", 1)
+    return F.to_timestamp_ntz(F.when(stamp != "", stamp), F.lit("yyyyMMdd_HHmmss"))
+
+
+def arrival_date(batch_file="batch_file") -> Column:
+    """Arrival day of a landed file, the partition key of the lake zones."""
+    return F.to_date(arrival_time(batch_file))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payflow.functions.columns import arrival_time
 from payflow.operators.cleaning import dedup_keep_first
 
 #: Local currency of each country served (ISO 3166 alpha-2 -> ISO 4217); others pay USD.
@@ -187,12 +188,6 @@ def cross_batch_duplicates(raw: DataFrame) -> DataFrame:
         .filter(F.col("batches") >= 2))
 
 
-def arrival_time(batch_file="batch_file"):
-    """Arrival time embedded in a landed file name as ``transactions_yyyyMMdd_HHmmss``."""
-    stamp = F.regexp_extract(F.col(batch_file), r"transactions_(\d{8}_\d{6})", 1)
-    return F.to_timestamp_ntz(F.when(stamp != "", stamp), F.lit("yyyyMMdd_HHmmss"))
-
-
 def late_arrivals(cleaned: DataFrame) -> DataFrame:
     """Per arrival day: rows and how many landed over an hour, a day or a week late."""
     rows = cleaned.filter(F.col("timestamp").isNotNull()).select(

@@ -1,10 +1,12 @@
 """Cleaning of landed transaction lines, batch by batch.
 
 A batch is one landed file.  Deduplication and the per-user frequency rule are
-scoped to a batch, so every frame here is hash-partitioned on ``batch_file``
+scoped to a batch, so every frame here is range-partitioned on ``batch_file``
 once; the later per-batch windows reuse that partitioning instead of shuffling
-again.  A batch holds about a hundred lines, so no partition is hot even when
-one user or merchant carries a large share of all rows.
+again.  File names embed their arrival time, so each task holds a contiguous
+stretch of arrival time and writes few files per arrival-day partition.  A
+batch is small, so no partition is hot even when one user or merchant carries
+a large share of all rows.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ UPPER_CASED = ["currency", "country"]
 
 
 def by_batch(raw: DataFrame) -> DataFrame:
-    """Hash-partition lines on ``batch_file`` so that all per-batch work shares one shuffle."""
-    return raw.repartition("batch_file")
+    """Range-partition lines on ``batch_file`` so that all per-batch work shares one shuffle."""
+    return raw.repartitionByRange("batch_file")
 
 
 def dedup_keep_first(raw: DataFrame, with_copies: bool = False) -> DataFrame:

@@ -232,3 +232,21 @@ def instrument_totals(instruments: DataFrame) -> DataFrame:
         F.count_if(F.col("is_default")).alias("default_instruments"),
         F.avg("transactions_count").cast("double").alias("mean_transactions"),
         money_sum("total_amount_processed").alias("total_amount_processed"))
+
+
+def batch_metrics_from_tags(raw: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Per-batch counts from raw lines and the tagged kept lines of ``tag_lines``."""
+    loaded = raw.groupBy("batch_file").agg(F.count(F.lit(1)).alias("loaded"))
+    bad = F.col(BAD_TIMESTAMP)
+    kept = tagged.groupBy("batch_file").agg(
+        F.count(F.lit(1)).alias("deduplicated"),
+        F.count_if(bad).alias("rejected"),
+        F.count_if(F.col("suspicion_reason").isNotNull()).alias("suspicious"))
+    z = F.lit(0).cast("long")
+    return (loaded.join(kept, "batch_file", "left")
+            .select("batch_file", "loaded",
+                    F.coalesce("deduplicated", z).alias("deduplicated"),
+                    F.coalesce("rejected", z).alias("rejected"),
+                    (F.coalesce("deduplicated", z) - F.coalesce("rejected", z)).alias("cleaned"),
+                    F.coalesce("suspicious", z).alias("suspicious"))
+            .withColumn("normal", F.col("cleaned") - F.col("suspicious")))

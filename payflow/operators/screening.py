@@ -61,3 +61,21 @@ def sides(screened: DataFrame) -> DataFrame:
     side = F.when(F.col("suspicion_reason").isNull(), F.lit("normal")).otherwise(
         F.lit("suspicious"))
     return screened.select(*CLEAN_COLUMNS, side.alias("side"), "suspicion_reason")
+
+
+def tag_lines(lines: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Kept lines with their reason, where lines rejected for their timestamp never count.
+
+    ``lines`` come from ``clean_lines`` (with the ``_bad_timestamp`` flag).
+    Rejected lines get no reason and are left out of the per-user count, so
+    the non-rejected rows carry exactly the reasons ``screen`` would give the
+    cleaned rows; both per-batch windows run once for all zones.
+    """
+    from payflow.operators.cleaning import BAD_TIMESTAMP
+
+    per_user = Window.partitionBy("batch_file", "user_id")
+    bad = F.col(BAD_TIMESTAMP)
+    counted = lines.withColumn(
+        USER_BATCH_ROWS, F.count(F.when(~bad, F.col("user_id"))).over(per_user))
+    return (counted.withColumn("suspicion_reason", F.when(~bad, rules.reason()))
+            .drop(USER_BATCH_ROWS))

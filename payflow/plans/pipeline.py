@@ -1,14 +1,19 @@
 """The ingest job: read landed batches, clean, screen and route to lake zones.
 
-Zones live under one lake root, each partitioned by ``batch_file``:
+Zones live under one lake root, each partitioned by arrival day (taken from
+the landed file's name):
 
 * ``processed``  -- normal rows, without the reason column;
 * ``suspicious`` -- flagged rows, with ``suspicion_reason``;
 * ``rejected``   -- kept lines whose timestamp cannot be parsed, with stage and reason;
 * ``metrics``    -- one row per batch with its line counts.
 
-Every zone is written with dynamic partition overwrite, so processing a batch
-again replaces its output rather than adding to it.
+The unit of reprocessing is an arrival day.  Every zone is written with
+dynamic partition overwrite, and a run asked to process some batches processes
+every landed batch of their days, so processing batches again, one at a time
+or all together, replaces their output rather than adding to it.  One folder
+per day (not per batch) keeps the number of partitions and files in step with
+time, not with the number of landed files.
 """
 
 from __future__ import annotations
@@ -21,14 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payflow.functions.columns import arrival_date
 from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.operators import reports
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
-from payflow.operators.screening import normal_rows, screen, suspicious_rows
+from payflow.operators.screening import tag_lines
+from payflow.operators.star import broadcast_if_small
 from payflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from payflow.sources.lake import write_zone
 
 ZONES = ("processed", "suspicious", "rejected", "metrics")
+#: Partition column of the zones written by the batch job.
+DAY = "arrival_date"
 
 PROCESSED_SCHEMA = CLEAN_SCHEMA
 SUSPICIOUS_SCHEMA = T.StructType(
@@ -49,41 +58,55 @@ class Lake:
 
 
 def route(raw: DataFrame, rules: FraudRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The four zone frames of the given raw lines (lazy; they share one plan)."""
-    lines = clean_lines(raw)
-    cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-    screened = screen(cleaned, rules)
-    rejected = (lines.filter(F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-                .withColumn("stage", F.lit("clean"))
-                .withColumn("reason", F.lit("bad_timestamp")))
+    """The four zone frames of the given raw lines, from one tagged frame."""
+    return zones_of(raw, tag_lines(clean_lines(raw), rules))
+
+
+def zones_of(raw: DataFrame, tagged: DataFrame) -> dict[str, DataFrame]:
+    """Processed, suspicious, rejected and metrics frames of tagged kept lines."""
+    bad = F.col(BAD_TIMESTAMP)
+    reason = F.col("suspicion_reason")
     return {
-        "processed": normal_rows(screened),
-        "suspicious": suspicious_rows(screened),
-        "rejected": rejected,
-        "metrics": reports.batch_metrics(raw, lines, screened),
+        "processed": tagged.filter(~bad & reason.isNull()).select(*CLEAN_COLUMNS),
+        "suspicious": tagged.filter(reason.isNotNull()).select(*CLEAN_COLUMNS,
+                                                               "suspicion_reason"),
+        "rejected": tagged.filter(bad).select(*CLEAN_COLUMNS)
+        .withColumn("stage", F.lit("clean")).withColumn("reason", F.lit("bad_timestamp")),
+        "metrics": reports.batch_metrics_from_tags(raw, tagged),
     }
 
 
+def whole_days(raw: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """All landed lines of the arrival days holding any batch in ``batches`` (all if None)."""
+    if batches is None:
+        return raw
+    days = (raw.join(batches.select("batch_file").distinct(), "batch_file", "left_semi")
+            .select(arrival_date("batch_file").alias("_day")).distinct())
+    # One row per calendar day: bounded by the span of time, not by the data.
+    days = broadcast_if_small(days, max_rows=100_000)
+    return raw.join(days, arrival_date(raw["batch_file"]).eqNullSafe(days["_day"]), "left_semi")
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY, arrival_date("batch_file"))
+
+
 def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES,
-                   fmt: str = "parquet") -> None:
-    """Clean, screen and route ``raw`` lines to the lake zones.
+                   batches: DataFrame | None = None) -> None:
+    """Clean, screen and route landed lines to the lake zones, by arrival day.
 
-    The kept, cleaned lines are persisted once so that the four zone writes
-    do not re-run the per-batch shuffle; the cache is released afterwards.
+    ``raw`` is the landed data; ``batches`` (rows with a ``batch_file``)
+    limits the run to the days holding those batches.  The kept, cleaned lines
+    are persisted once so that the four zone writes share one per-batch
+    shuffle; the cache is released afterwards.
     """
-    lines = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = whole_days(raw, batches)
+    tagged = tag_lines(clean_lines(raw), rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-        screened = screen(cleaned, rules)
-        rejected = (lines.filter(F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-                    .withColumn("stage", F.lit("clean"))
-                    .withColumn("reason", F.lit("bad_timestamp")))
-        write_zone(normal_rows(screened), lake.zone("processed"), fmt)
-        write_zone(suspicious_rows(screened), lake.zone("suspicious"), fmt)
-        write_zone(rejected, lake.zone("rejected"), fmt)
-        write_zone(reports.batch_metrics(raw, lines, screened), lake.zone("metrics"), fmt)
+        for name, frame in zones_of(raw, tagged).items():
+            write_zone(with_day(frame), lake.zone(name), DAY)
     finally:
-        lines.unpersist()
+        tagged.unpersist()
 
 
 def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:

@@ -24,11 +24,18 @@ SESSION_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "payflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with ``SESSION_CONF`` applied."""
+                  shuffle_partitions: int | None = None,
+                  local_memory: str = "12g") -> SparkSession:
+    """Create or reuse a session with ``SESSION_CONF`` applied.
+
+    In local mode the driver JVM runs every task, so it gets ``local_memory``
+    of heap (on a cluster, executor memory is the cluster's setting).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", local_memory)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

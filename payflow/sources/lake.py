@@ -131,15 +131,15 @@ def read_csv_batches(spark: SparkSession, path: str) -> DataFrame:
             .select(*BUSINESS_COLUMNS, "batch_file", "line_no"))
 
 
-def write_zone(df: DataFrame, path: str, fmt: str = "parquet",
-               partition_by: str = "batch_file") -> None:
-    """Write ``df`` to a lake zone partitioned by batch; a rerun replaces its batches.
+def write_zone(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to a lake zone; the partitions present in ``df`` are replaced.
 
-    Dynamic partition overwrite makes reprocessing a batch idempotent: only the
-    partitions present in ``df`` are replaced.
+    Dynamic partition overwrite makes reprocessing idempotent: rewriting a
+    partition replaces it, other partitions are kept.  No shuffle is added:
+    frames arrive range-partitioned on ``batch_file``, so each task writes to
+    the few partitions its arrival-time range covers.
     """
-    writer = (df.repartition(partition_by)
-              .write.mode("overwrite")
+    writer = (df.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(partition_by))
     if fmt == "csv":
