@@ -92,19 +92,25 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES,
-                   batches: DataFrame | None = None) -> None:
-    """Clean, screen and route landed lines to the lake zones, by arrival day.
+                   batches: DataFrame | None = None, partition_by: str = DAY) -> None:
+    """Clean, screen and route landed lines to the lake zones.
 
     ``raw`` is the landed data; ``batches`` (rows with a ``batch_file``)
-    limits the run to the days holding those batches.  The kept, cleaned lines
-    are persisted once so that the four zone writes share one per-batch
-    shuffle; the cache is released afterwards.
+    limits the run to the days holding those batches.  Zones are partitioned
+    by arrival day; ``partition_by="batch_file"`` gives one folder per batch
+    instead, for small deployments that want a folder per landed file.  The
+    tagged lines are persisted once so that the zone writes share one
+    per-batch shuffle; the cache is released afterwards.
     """
-    raw = whole_days(raw, batches)
+    if partition_by == DAY:
+        raw = whole_days(raw, batches)
+    elif batches is not None:
+        raw = raw.join(batches.select("batch_file").distinct(), "batch_file", "left_semi")
     tagged = tag_lines(clean_lines(raw), rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, frame in zones_of(raw, tagged).items():
-            write_zone(with_day(frame), lake.zone(name), DAY)
+            out = with_day(frame) if partition_by == DAY else frame
+            write_zone(out, lake.zone(name), partition_by)
     finally:
         tagged.unpersist()
 
