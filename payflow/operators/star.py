@@ -214,15 +214,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 
 def resolve_fact(candidates: DataFrame, dim_users: DataFrame, dim_merchants: DataFrame,
-                 dim_payment_methods: DataFrame) -> DataFrame:
+                 dim_payment_methods: DataFrame, time_join: str = "hour",
+                 dim_time: DataFrame | None = None) -> DataFrame:
     """Project fact rows and resolve their surrogate keys by left joins.
 
-    ``time_key`` is the row's own hour, which ``dim_time`` holds by construction.
+    ``time_key`` is the row's own hour, which ``dim_time`` holds by
+    construction.  ``time_join="exact"`` instead looks the key up by the
+    exact first-seen timestamp of ``dim_time``, so later rows of an hour get
+    NULL -- the lookup some legacy loaders perform, kept for comparison.
     User and merchant joins are shuffle joins (adaptive execution splits a hot
     key); the payment-method pairs are broadcast after a size check.
     """
+    if time_join == "exact":
+        exact = broadcast_if_small(dim_time.select(
+            F.col("full_timestamp").alias("_ts"), F.col("time_key").alias("_exact_key")))
+        candidates = candidates.join(exact, candidates["timestamp"] == exact["_ts"], "left")
+        hour_key = F.col("_exact_key")
+    else:
+        hour_key = time_key("timestamp")
     f = candidates.select(
-        "transaction_id", time_key("timestamp").alias("time_key"), "user_id", "merchant_id",
+        "transaction_id", hour_key.alias("time_key"), "user_id", "merchant_id",
         "payment_method", "payment_provider",
         cents("amount").cast("decimal(10,2)").alias("amount"),
         F.col("transaction_fee").try_cast("decimal(10,2)").alias("transaction_fee"),
@@ -250,7 +261,11 @@ def exact_time_keys(candidates: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 
 def build_star(spark: SparkSession, normal: DataFrame) -> dict[str, DataFrame]:
-    """The five tables of a fresh warehouse built from ``normal`` rows, without writing it."""
+    """The five tables of a fresh warehouse built from ``normal`` rows, without writing it.
+
+    The normal rows are checkpointed once, since every table reads them.
+    """
+    normal = normal.checkpoint(eager=True)
     tables = {name: build_dimension(spark, name, normal) for name in DIMENSIONS}
     tables["fact_transactions"] = resolve_fact(
         fact_candidates(normal), tables["dim_users"], tables["dim_merchants"],

@@ -44,6 +44,32 @@ def insert_if_absent(rows: DataFrame, target: DataFrame | None, keys: list[str],
                      "left_anti")
 
 
+#: Spark types of the five star-schema tables (money as NUMERIC(10,2), keys as bigint).
+STAR_DDL = {
+    "dim_time": "time_key int, full_timestamp timestamp_ntz, date date, year int, quarter int, "
+                "month int, day int, hour int, day_of_week int",
+    "dim_users": "user_key bigint, user_id bigint, country string, device_type string",
+    "dim_merchants": "merchant_key bigint, merchant_id bigint, merchant_name string, "
+                     "category string",
+    "dim_payment_methods": "payment_method_key bigint, payment_method string, "
+                           "payment_provider string",
+    "fact_transactions": "transaction_id string, time_key int, user_key bigint, "
+                         "merchant_key bigint, payment_method_key bigint, "
+                         "amount decimal(10,2), transaction_fee decimal(10,2), "
+                         "net_amount decimal(10,2), installments int, processing_time_ms int, "
+                         "attempt_number int, status string, response_code string, "
+                         "response_message string, is_international boolean",
+}
+
+
+def create_star_schema(spark: SparkSession, warehouse: str, reset: bool = False) -> None:
+    """Create the five typed, empty tables; existing tables are kept unless ``reset``."""
+    for name, ddl in STAR_DDL.items():
+        if reset or read_warehouse_table(spark, warehouse, name) is None:
+            (spark.createDataFrame([], ddl).write.mode("overwrite")
+             .parquet(table_location(warehouse, name)))
+
+
 def append(df: DataFrame, warehouse: str, name: str) -> None:
     df.select(*star.TABLE_COLUMNS[name]).write.mode("append").parquet(
         table_location(warehouse, name))
@@ -58,10 +84,13 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str) ->
     normal rows, including rows the fact later drops.
     """
     appended: dict[str, int] = {}
+    # Every table reads the normal rows: materialise them once.
+    normal = normal.checkpoint(eager=True)
     for name in star.DIMENSIONS:
         existing = read_warehouse_table(spark, warehouse, name)
         new = star.build_dimension(spark, name, normal, existing)
-        new = new.checkpoint(eager=True)
+        if name not in star.SURROGATE_KEYS:
+            new = new.checkpoint(eager=True)
         appended[name] = new.count()
         if appended[name] or existing is None:
             append(new, warehouse, name)

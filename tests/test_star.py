@@ -126,3 +126,25 @@ def test_surrogate_keys_are_dense_in_first_seen_order(spark):
     got = sorted((r.merchant_key, r.merchant_id) for r in d.collect())
     assert got == [(1, 30), (2, 10), (3, 20), (4, 40)]
     assert all(r.merchant_name is None for r in d.collect())
+
+
+def test_exact_time_join_leaves_later_rows_of_an_hour_without_key(spark):
+    rows = [{"timestamp": "2024-01-01 10:45:00"}, {"timestamp": "2024-01-01 10:05:00"}]
+    n = normal_of(spark, rows)
+    t = star.build_star(spark, n)
+    exact = star.resolve_fact(star.fact_candidates(n), t["dim_users"], t["dim_merchants"],
+                              t["dim_payment_methods"], time_join="exact",
+                              dim_time=t["dim_time"])
+    got = sorted((r.transaction_id, r.time_key) for r in exact.collect())
+    assert got == [("TXN00000001", 2024010110), ("TXN00000002", None)]
+
+
+def test_create_star_schema_makes_empty_typed_tables(spark, workdir):
+    warehouse.create_star_schema(spark, workdir)
+    fact = warehouse.read_warehouse_table(spark, workdir, "fact_transactions")
+    assert fact.count() == 0
+    assert fact.schema["amount"].dataType.simpleString() == "decimal(10,2)"
+    n = normal_of(spark, [{}])
+    warehouse.load_normal_rows(spark, n, workdir)
+    warehouse.create_star_schema(spark, workdir)
+    assert warehouse.read_warehouse_table(spark, workdir, "fact_transactions").count() == 1
