@@ -315,3 +315,38 @@ def approx_heavy_merchants(cleaned: DataFrame, share: float = 0.01) -> DataFrame
     return counts.filter(F.col("merchant_id").isNotNull()
                          & (F.col("rows_estimate") > total * F.lit(share)))
 
+
+
+def merchant_daily_volume_usd(cleaned: DataFrame, fx: DataFrame) -> DataFrame:
+    """Approved volume per merchant and event day in US dollars, with rows left unconverted.
+
+    Every other money total mixes currencies; this one converts each approved
+    amount at the as-of rate of ``amounts_in_usd`` before summing.
+    """
+    usd = amounts_in_usd(cleaned, fx).select("batch_file", "line_no", "usd_per_unit",
+                                             "amount_usd")
+    rows = (cleaned.filter(_approved() & F.col("merchant_id").isNotNull()
+                           & F.col("timestamp").isNotNull())
+            .select("batch_file", "line_no", "merchant_id", "amount",
+                    _event_date().alias("event_date"))
+            .join(usd, ["batch_file", "line_no"]))
+    return (rows.groupBy("merchant_id", "event_date")
+            .agg(F.count(F.lit(1)).alias("approved_rows"),
+                 F.count_if(F.col("amount_usd").isNull()).alias("unconverted_rows"),
+                 money_sum("amount_usd").alias("approved_usd")))
+
+
+def user_country_drift(normal: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Users whose normal rows come from countries other than their first-seen one.
+
+    One row per (user, other country): rows from that country and when it was
+    first seen, next to the country the user dimension holds.
+    """
+    dim = dim_users.select("user_id", F.col("country").alias("first_country"))
+    return (normal.filter(F.col("user_id").isNotNull())
+            .join(dim, "user_id")
+            .filter(~F.col("country").eqNullSafe(F.col("first_country")))
+            .groupBy("user_id", "first_country", "country")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.min(F.struct("batch_file", "line_no")).getField("batch_file")
+                 .alias("first_batch_file")))

@@ -405,3 +405,13 @@ def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.merchant_behaviour_clusters(screened_rows(spark, data_dir),
                                               _table(spark, data_dir, "merchants"))
+
+
+def merchant_daily_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.merchant_daily_volume_usd(cleaned_rows(spark, data_dir),
+                                               _table(spark, data_dir, "fx_rates"))
+
+
+def user_country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = normal(spark, data_dir).checkpoint(eager=True)
+    return analytics.user_country_drift(n, star.build_dimension(spark, "dim_users", n))

@@ -78,3 +78,23 @@ def test_frequency_rule_counts_cleaned_rows_only(spark):
     out = label_suspicion(clean_transactions(raw_frame(spark, rows))).collect()
     assert len(out) == 5
     assert all(r.suspicion_reason is None for r in out)
+
+
+def test_review_sample_laws(spark):
+    from payflow.operators.reports import review_sample
+    rows = [{"user_id": i, "amount": 5000.0 if i % 3 else 10.0, "attempt_number": 1 + (i % 5),
+             "transaction_id": f"T{i}", "line_no": i + 1} for i in range(120)]
+    screened = screen(clean_transactions(raw_frame(spark, rows)))
+    a = review_sample(screened, k=7, seed=3).collect()
+    b = review_sample(screened.repartition(5), k=7, seed=3).collect()
+    assert sorted(a) == sorted(b)
+    reasons = {r.line_no: r.suspicion_reason for r in screened.collect()}
+    per_reason = {}
+    for r in a:
+        assert reasons[r.line_no] == r.suspicion_reason
+        per_reason.setdefault(r.suspicion_reason, []).append(r.line_no)
+    for reason, lines in per_reason.items():
+        available = sum(1 for v in reasons.values() if v == reason)
+        assert len(lines) == len(set(lines)) == min(7, available)
+    c = review_sample(screened, k=7, seed=4).collect()
+    assert sorted(a) != sorted(c)
