@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payflow.functions.columns import MONEY_TYPE, money_sum, percent
-from payflow.operators.star import broadcast_if_small, first_per_transaction
+from payflow.operators.star import (
+    broadcast_if_small,
+    first_per_transaction,
+    first_per_transaction_keep_nulls,
+)
 
 def _approved():
     return F.coalesce(F.col("status") == "approved", F.lit(False))
@@ -83,8 +87,7 @@ def payment_mix_by_country(cleaned: DataFrame) -> DataFrame:
 
 def user_daily_activity(cleaned: DataFrame) -> DataFrame:
     """Per user and event day: rows, outcomes, money, merchants and addresses."""
-    firsts = first_per_transaction(cleaned).unionByName(
-        cleaned.filter(F.col("transaction_id").isNull()))
+    firsts = first_per_transaction_keep_nulls(cleaned)
     return (firsts.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
             .groupBy("user_id", _event_date().alias("event_date"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(_approved()).alias("approved"),
@@ -234,8 +237,7 @@ def country_device_mix(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
 def user_velocity_windows(cleaned: DataFrame, threshold: int = 5,
                           length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
     """Users with more than ``threshold`` transactions in a sliding event-time window."""
-    firsts = first_per_transaction(cleaned).unionByName(
-        cleaned.filter(F.col("transaction_id").isNull()))
+    firsts = first_per_transaction_keep_nulls(cleaned)
     rows = firsts.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
     return (rows.groupBy("user_id", F.window("timestamp", length, slide).alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"), money_sum("amount").alias("amount_total"))
@@ -306,14 +308,15 @@ def approx_amount_quantiles(cleaned: DataFrame, accuracy: int = 10000) -> DataFr
 def approx_heavy_merchants(cleaned: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchants carrying more than ``share`` of all rows, in one pass over the data.
 
-    Counts per merchant come from one map-side-combined aggregation; the grand
-    total is a scalar subquery summed from those counts (the shuffle output is
-    reused), so the input is read once.  The counts are exact, well inside the allowed error.
+    Counts per merchant come from one map-side-combined aggregation, which is
+    checkpointed; the grand total is summed from those counts, so the input is
+    read once.  The counts are exact, well inside the allowed error.
     """
-    counts = cleaned.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = counts.agg(F.sum("rows_estimate")).scalar()
+    counts = (cleaned.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
+              .checkpoint(eager=True))
+    total = counts.agg(F.sum("rows_estimate")).first()[0] or 0
     return counts.filter(F.col("merchant_id").isNotNull()
-                         & (F.col("rows_estimate") > total * F.lit(share)))
+                         & (F.col("rows_estimate") > F.lit(total * share)))
 
 
 

@@ -195,9 +195,15 @@ def first_per_transaction(rows: DataFrame) -> DataFrame:
 
 
 def first_per_transaction_keep_nulls(rows: DataFrame) -> DataFrame:
-    """As ``first_per_transaction``, with every NULL-id row kept as it is."""
-    return first_per_transaction(rows).unionByName(
-        rows.filter(F.col("transaction_id").isNull()))
+    """As ``first_per_transaction``, with every NULL-id row kept as it is.
+
+    One window pass: a NULL id's row is keyed by its own arrival position, so
+    each is a group of one and NULL ids spread over all tasks.
+    """
+    spread = F.when(F.col("transaction_id").isNull(), arrival())
+    w = Window.partitionBy("transaction_id", spread).orderBy("batch_file", "line_no")
+    return (rows.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).drop("_rn"))
 
 
 def fact_candidates(normal: DataFrame) -> DataFrame:
@@ -285,6 +291,7 @@ def check_constraints(normal: DataFrame) -> DataFrame:
 
     amount = cents("amount")
     counts = normal.agg(
+        (F.count("transaction_id") - F.count_distinct("transaction_id")).alias("pk_repeat"),
         F.count_if(F.col("transaction_id").isNull()).alias("transaction_id_not_null"),
         over("transaction_id", 50).alias("transaction_id_length"),
         F.count_if(F.col("amount").isNull() | F.isnan("amount")).alias("amount_not_null"),
@@ -299,9 +306,6 @@ def check_constraints(normal: DataFrame) -> DataFrame:
         F.count_if(F.col("payment_method").isNull()).alias("payment_method_not_null"),
         over("payment_method", 100).alias("payment_method_length"),
         over("payment_provider", 100).alias("payment_provider_length"))
-    repeats = (normal.filter(F.col("transaction_id").isNotNull())
-               .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("pk_repeat")))
     spec = [
         ("fact_transactions", "pk_repeat"),
         ("fact_transactions", "transaction_id_not_null"),
@@ -318,8 +322,7 @@ def check_constraints(normal: DataFrame) -> DataFrame:
         ("dim_payment_methods", "payment_method_length"),
         ("dim_payment_methods", "payment_provider_length"),
     ]
-    both = counts.select("*", repeats.scalar().alias("pk_repeat"))
-    return both.select(F.explode(F.array(*[
+    return counts.select(F.explode(F.array(*[
         F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("constraint_name"),
                  F.col(c).cast("long").alias("violations")) for t, c in spec
     ])).alias("_c")).select("_c.*")

@@ -75,17 +75,20 @@ def append(df: DataFrame, warehouse: str, name: str) -> None:
         table_location(warehouse, name))
 
 
-def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str) -> dict[str, int]:
+def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
+                     materialize: bool = False) -> dict[str, int]:
     """Load normal rows into the warehouse folder; returns rows appended per table.
 
     Dimensions are written first and read back before the fact resolves its
     keys, so a crash never leaves facts pointing at missing members and a
     rerun completes the load.  Every dimension takes its members from all
-    normal rows, including rows the fact later drops.
+    normal rows, including rows the fact later drops.  Each table reads
+    ``normal``; pass ``materialize`` when it is an expensive computed frame
+    rather than a zone scan, and it is checkpointed once.
     """
     appended: dict[str, int] = {}
-    # Every table reads the normal rows: materialise them once.
-    normal = normal.checkpoint(eager=True)
+    if materialize:
+        normal = normal.checkpoint(eager=True)
     for name in star.DIMENSIONS:
         existing = read_warehouse_table(spark, warehouse, name)
         new = star.build_dimension(spark, name, normal, existing)

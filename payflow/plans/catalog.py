@@ -265,7 +265,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_warehouse(spark, data_dir):
     wh = scratch_dir(spark, "warehouse")
-    warehouse.load_normal_rows(spark, normal(spark, data_dir), wh)
+    warehouse.load_normal_rows(spark, normal(spark, data_dir), wh, materialize=True)
     return {n: warehouse.read_warehouse_table(spark, wh, n)
             for n in star.DIMENSIONS + ["fact_transactions"]}, wh
 
@@ -279,6 +279,7 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two loads, early batches then all; report each user's key after both runs."""
     rows = normal(spark, data_dir)
     wh = scratch_dir(spark, "warehouse")
+    rows = rows.checkpoint(eager=True)
     warehouse.load_normal_rows(
         spark, rows.filter(F.col("batch_file") < EARLY_BATCHES_BEFORE), wh)
     run1 = warehouse.read_warehouse_table(spark, wh, "dim_users").checkpoint(eager=True)
