@@ -1,12 +1,14 @@
 """Cleaning of landed transaction lines, batch by batch.
 
 A batch is one landed file.  Deduplication and the per-user frequency rule are
-scoped to a batch, so every frame here is range-partitioned on ``batch_file``
-once; the later per-batch windows reuse that partitioning instead of shuffling
-again.  File names embed their arrival time, so each task holds a contiguous
-stretch of arrival time and writes few files per arrival-day partition.  A
-batch is small, so no partition is hot even when one user or merchant carries
-a large share of all rows.
+scoped to a batch, so every frame here is partitioned on ``batch_file`` once;
+the later per-batch windows reuse that partitioning instead of shuffling
+again.  Queries hash-partition; jobs that write day partitions ask for range
+partitioning instead (``ordered=True``): file names embed their arrival time,
+so each task then holds a contiguous stretch of arrival time and writes few
+files per day, at the cost of one sampling pass over ``batch_file``.  A batch
+is small, so no partition is hot even when one user or merchant carries a
+large share of all rows.
 """
 
 from __future__ import annotations
@@ -29,12 +31,13 @@ LOWER_CASED = ["status", "payment_method", "category", "device_type"]
 UPPER_CASED = ["currency", "country"]
 
 
-def by_batch(raw: DataFrame) -> DataFrame:
-    """Range-partition lines on ``batch_file`` so that all per-batch work shares one shuffle."""
-    return raw.repartitionByRange("batch_file")
+def by_batch(raw: DataFrame, ordered: bool = False) -> DataFrame:
+    """Partition lines on ``batch_file`` (by range when ``ordered``) for one shared shuffle."""
+    return raw.repartitionByRange("batch_file") if ordered else raw.repartition("batch_file")
 
 
-def dedup_keep_first(raw: DataFrame, with_copies: bool = False) -> DataFrame:
+def dedup_keep_first(raw: DataFrame, with_copies: bool = False,
+                     ordered: bool = False) -> DataFrame:
     """Keep the first line (smallest ``line_no``) per ``(batch_file, transaction_id)``.
 
     All NULL ids of a batch form one group.  Identical repeated lines (same
@@ -42,7 +45,7 @@ def dedup_keep_first(raw: DataFrame, with_copies: bool = False) -> DataFrame:
     counts the distinct lines of each group.
     """
     group = Window.partitionBy("batch_file", "transaction_id")
-    first = by_batch(raw).withColumn(
+    first = by_batch(raw, ordered).withColumn(
         "_rn", F.row_number().over(group.orderBy("line_no")))
     if with_copies:
         # Distinct lines of the group: the highest dense rank of line_no.
@@ -52,7 +55,7 @@ def dedup_keep_first(raw: DataFrame, with_copies: bool = False) -> DataFrame:
     return first.filter(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, ordered: bool = False) -> DataFrame:
     """Kept lines of every batch with cleaned values and a ``_bad_timestamp`` flag.
 
     Steps, in order: keep the first line per id within its batch; fill a NULL
@@ -62,7 +65,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     lower-case or upper-case the code columns without trimming; make ``amount``
     non-negative with NaN as NULL.  Other columns pass through unchanged.
     """
-    kept = dedup_keep_first(raw)
+    kept = dedup_keep_first(raw, ordered=ordered)
     ts = F.col("timestamp")
     amount = F.col("amount")
     cleaned = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.operators import star
@@ -70,9 +70,12 @@ def create_star_schema(spark: SparkSession, warehouse: str, reset: bool = False)
              .parquet(table_location(warehouse, name)))
 
 
-def append(df: DataFrame, warehouse: str, name: str) -> None:
-    df.select(*star.TABLE_COLUMNS[name]).write.mode("append").parquet(
-        table_location(warehouse, name))
+def append(df: DataFrame, warehouse: str, name: str) -> int:
+    """Append ``df`` to table ``name``; returns the rows written, counted during the write."""
+    seen = Observation(f"append_{name}")
+    (df.select(*star.TABLE_COLUMNS[name]).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").parquet(table_location(warehouse, name)))
+    return int(seen.get["rows"])
 
 
 def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
@@ -92,20 +95,14 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
     for name in star.DIMENSIONS:
         existing = read_warehouse_table(spark, warehouse, name)
         new = star.build_dimension(spark, name, normal, existing)
-        if name not in star.SURROGATE_KEYS:
-            new = new.checkpoint(eager=True)
-        appended[name] = new.count()
-        if appended[name] or existing is None:
-            append(new, warehouse, name)
+        appended[name] = append(new, warehouse, name)
     dims = {n: read_warehouse_table(spark, warehouse, n) for n in star.DIMENSIONS}
     candidates = star.fact_candidates(normal)
     existing_facts = read_warehouse_table(spark, warehouse, "fact_transactions")
     candidates = insert_if_absent(candidates, existing_facts, ["transaction_id"])
     fact = star.resolve_fact(candidates, dims["dim_users"], dims["dim_merchants"],
-                             dims["dim_payment_methods"]).checkpoint(eager=True)
-    appended["fact_transactions"] = fact.count()
-    if appended["fact_transactions"] or existing_facts is None:
-        append(fact, warehouse, "fact_transactions")
+                             dims["dim_payment_methods"])
+    appended["fact_transactions"] = append(fact, warehouse, "fact_transactions")
     return appended
 
 
