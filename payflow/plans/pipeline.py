@@ -106,7 +106,8 @@ def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES
         raw = whole_days(raw, batches)
     elif batches is not None:
         raw = raw.join(batches.select("batch_file").distinct(), "batch_file", "left_semi")
-    tagged = tag_lines(clean_lines(raw, ordered=True), rules).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = clean_lines(raw, ordered=partition_by == DAY)
+    tagged = tag_lines(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, frame in zones_of(raw, tagged).items():
             out = with_day(frame) if partition_by == DAY else frame

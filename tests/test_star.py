@@ -52,7 +52,8 @@ def test_null_provider_is_one_member_across_loads(spark, workdir):
 
 
 def test_fact_rejects_rows_failing_load_checks(spark):
-    rows = [{"amount": None, "transaction_id": "A"}, {"amount": 100_000_000.0, "transaction_id": "B"},
+    rows = [{"amount": None, "transaction_id": "A"},
+            {"amount": 100_000_000.0, "transaction_id": "B"},
             {"amount": 99_999_999.99, "transaction_id": "C"}, {"transaction_id": None},
             {"response_code": "X" * 11, "transaction_id": "D"}]
     # Large amounts are flagged suspicious, so lift the amount threshold for this check.
