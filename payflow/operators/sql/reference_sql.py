@@ -1,11 +1,11 @@
 """Reference SQL (DuckDB dialect) for queries whose result SQL can state.
 
 Each ``<query>.sql`` file beside this module is either complete, or begins
-with ``-- uses: screened_rows`` and builds on the shared common table
-expressions of ``screened_rows.sql`` (kept lines, cleaned rows, rule flags,
-screened rows and normal rows).  Such a file starts with ``SELECT`` or with
-further ``, name AS (...)`` expressions.  The tables are read as views named
-after them.
+with a ``-- uses:`` line naming shared files of common table expressions:
+``screened_rows.sql`` (kept lines, cleaned rows, rule flags, screened and
+normal rows) and ``star_tables.sql`` (dimensions keyed in first-seen order and
+the facts).  After that line a file continues with ``SELECT`` or with further
+``, name AS (...)`` expressions.  The tables are read as views named after them.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 import os
 
 HERE = os.path.dirname(__file__)
-SHARED = "screened_rows"
-USES = "-- uses: screened_rows"
+SHARED = ("screened_rows", "star_tables")
+USES = "-- uses:"
 
 
 def _read(name: str) -> str:
@@ -27,10 +27,12 @@ def query_sql(name: str) -> str:
     text = _read(name)
     if not text.startswith(USES):
         return text
-    body = text[len(USES):].strip()
-    return "WITH " + _read(SHARED).split("\n", 1)[1].strip() + "\n" + body
+    first, body = text.split("\n", 1)
+    shared = [_read(n).split("\n", 1)[1].strip() for n in first[len(USES):].split()]
+    return "WITH " + "\n".join(shared) + "\n" + body.strip()
 
 
 def all_queries() -> dict[str, str]:
-    names = sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql") and f[:-4] != SHARED)
+    names = sorted(f[:-4] for f in os.listdir(HERE)
+                   if f.endswith(".sql") and f[:-4] not in SHARED)
     return {n: query_sql(n) for n in names}
