@@ -96,6 +96,7 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
         existing = read_warehouse_table(spark, warehouse, name)
         new = star.build_dimension(spark, name, normal, existing)
         appended[name] = append(new, warehouse, name)
+    appended["rejected_facts"] = set_aside_failing(spark, normal, warehouse)
     dims = {n: read_warehouse_table(spark, warehouse, n) for n in star.DIMENSIONS}
     candidates = star.fact_candidates(normal)
     existing_facts = read_warehouse_table(spark, warehouse, "fact_transactions")
@@ -106,6 +107,25 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
     return appended
 
 
+#: Quarantine of normal rows the fact table cannot take, with the first failed check.
+REJECTED_FACTS = "rejected_facts"
+REJECTED_FACT_COLUMNS = ["batch_file", "line_no", "transaction_id", "stage", "reason"]
+
+
+def set_aside_failing(spark: SparkSession, normal: DataFrame, warehouse: str) -> int:
+    """Append normal rows failing a fact check to the quarantine, once per line."""
+    failing = (normal.select("batch_file", "line_no", "transaction_id",
+                             F.lit("load").alias("stage"),
+                             star.load_violation(normal).alias("reason"))
+               .filter(F.col("reason").isNotNull()))
+    existing = read_warehouse_table(spark, warehouse, REJECTED_FACTS)
+    new = insert_if_absent(failing, existing, ["batch_file", "line_no"])
+    seen = Observation("rejected_facts")
+    (new.select(*REJECTED_FACT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").parquet(table_location(warehouse, REJECTED_FACTS)))
+    return int(seen.get["rows"])
+
+
 def row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """``table_name, row_count`` for the five tables as stored."""
     parts = []

@@ -19,8 +19,8 @@ from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
 from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
-from payflow.operators.screening import normal_rows, rule_flags, screen, sides
-from payflow.plans.pipeline import Lake, read_zone, zone_assignments
+from payflow.operators.screening import normal_rows, rule_flags, screen
+from payflow.plans.pipeline import Lake, read_zone, write_split, zone_assignments
 from payflow.plans.pipeline import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
 from payflow.session import scratch_dir
@@ -76,8 +76,15 @@ def label_suspicion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normal and suspicious sides in one frame, tagged by side."""
-    return sides(screened_rows(spark, data_dir))
+    """Write the normal and suspicious sides, then read both back tagged by side."""
+    lake = Lake(scratch_dir(spark, "split"))
+    write_split(screened_rows(spark, data_dir), lake)
+    normal_side = read_zone(spark, lake, "processed").select(
+        *CLEAN_COLUMNS, F.lit("normal").alias("side"),
+        F.lit(None).cast("string").alias("suspicion_reason"))
+    suspicious_side = read_zone(spark, lake, "suspicious").select(
+        *CLEAN_COLUMNS, F.lit("suspicious").alias("side"), "suspicion_reason")
+    return normal_side.unionByName(suspicious_side)
 
 
 def screen_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +95,14 @@ def screen_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines quarantined while cleaning (bad timestamp) or loading (fact constraints)."""
-    lines = clean_lines(raw_lines(spark, data_dir))
-    bad_ts = lines.filter(F.col(BAD_TIMESTAMP)).select(
-        "batch_file", "line_no", "transaction_id", F.lit("clean").alias("stage"),
-        F.lit("bad_timestamp").alias("reason"))
-    cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-    norm = normal_rows(screen(cleaned, DEFAULT_RULES))
-    load = norm.select("batch_file", "line_no", "transaction_id",
-                       F.lit("load").alias("stage"), star.load_violation(norm).alias("reason"))
-    return bad_ts.unionByName(load.filter(F.col("reason").isNotNull()))
+    """Run ingest and load, then read back both quarantines: cleaning and loading."""
+    lake = Lake(scratch_dir(spark, "lake"))
+    _screen_job(raw_lines(spark, data_dir), lake, DEFAULT_RULES)
+    wh = scratch_dir(spark, "warehouse")
+    warehouse.load_normal_rows(spark, read_zone(spark, lake, "processed"), wh)
+    cols = ["batch_file", "line_no", "transaction_id", "stage", "reason"]
+    return read_zone(spark, lake, "rejected").select(*cols).unionByName(
+        warehouse.read_warehouse_table(spark, wh, warehouse.REJECTED_FACTS).select(*cols))
 
 
 def write_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,19 @@ def zone_assignments(spark: SparkSession, lake: Lake) -> DataFrame:
         *cols, F.lit("rejected").alias("zone"), F.lit(None).cast("string").alias(
             "suspicion_reason"))
     return processed.unionByName(suspicious).unionByName(rejected)
+
+
+def write_split(screened: DataFrame, lake: Lake) -> dict[str, bool]:
+    """Write the normal side (no reason column) and the suspicious side (with it).
+
+    An empty side is not written.  Returns which sides were written.
+    """
+    from payflow.operators.screening import normal_rows, suspicious_rows
+
+    written = {}
+    for name, side in (("processed", normal_rows(screened)),
+                       ("suspicious", suspicious_rows(screened))):
+        written[name] = not side.isEmpty()
+        if written[name]:
+            write_zone(with_day(side), lake.zone(name), DAY)
+    return written
