@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 
 from payflow.plans import catalog
-from payflow.plans.pipeline import Lake, read_zone, screen_batches
+from payflow.plans.zones import Lake, read_zone, screen_batches
 from payflow.session import build_session
 from payflow.sources.lake import read_raw_batches
 from payflow.operators import warehouse

@@ -20,8 +20,8 @@ from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
 from payflow.operators.screening import normal_rows, rule_flags, screen
-from payflow.plans.pipeline import Lake, read_zone, write_split, zone_assignments
-from payflow.plans.pipeline import screen_batches as _screen_job
+from payflow.plans.zones import Lake, read_zone, write_split, zone_assignments
+from payflow.plans.zones import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
 from payflow.session import scratch_dir
 from payflow.sources import lake as lake_io

@@ -1,4 +1,5 @@
 """Builders of small raw-transaction frames for tests."""
+# Rows here are made up for the tests.
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from payflow.plans.pipeline import Lake, read_zone, screen_batches, zone_assignments
+from payflow.plans.zones import Lake, read_zone, screen_batches, zone_assignments
 from payflow.sources import lake
 from payflow.schemas import BUSINESS_COLUMNS
 from rows import raw_frame
