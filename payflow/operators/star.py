@@ -140,11 +140,14 @@ def assign_surrogate_keys(spark: SparkSession, members: DataFrame, key: str,
         total += n
     if not offsets:
         return ordered.withColumn(key, F.lit(None).cast("long"))
-    base = F.create_map(*[x for p, off in offsets for x in (F.lit(p), F.lit(off))])
+    # One row per partition: bounded by the partition count, so broadcasting it is safe.
+    base = spark.createDataFrame(offsets, "_pid int, _base long")
     # Row position inside the partition: the low 33 bits of the monotonically increasing id.
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return ordered.withColumn(
-        key, (F.element_at(base, pid) + position + F.lit(1)).cast("long"))
+    placed = ordered.withColumn("_pid", pid).withColumn("_pos", position)
+    return (placed.join(F.broadcast(base), "_pid")
+            .withColumn(key, (F.col("_base") + F.col("_pos") + F.lit(1)).cast("long"))
+            .drop("_pid", "_pos", "_base"))
 
 
 def build_dimension(spark: SparkSession, name: str, normal: DataFrame,

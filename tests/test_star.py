@@ -149,3 +149,23 @@ def test_create_star_schema_makes_empty_typed_tables(spark, workdir):
     warehouse.load_normal_rows(spark, n, workdir)
     warehouse.create_star_schema(spark, workdir)
     assert warehouse.read_warehouse_table(spark, workdir, "fact_transactions").count() == 1
+
+
+def test_surrogate_keys_are_dense_across_many_partitions(spark):
+    rows = [{"merchant_id": (i * 37) % 101, "user_id": i, "transaction_id": f"T{i}",
+             "batch_file": f"transactions_2024010{1 + i % 5}_120000_n000.csv", "line_no": i + 1}
+            for i in range(400)]
+    n = normal_of(spark, rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = star.build_dimension(spark, "dim_merchants", n)
+        parts = star.assign_surrogate_keys(
+            spark, star.merchant_members(n), "k").rdd.getNumPartitions()
+        got = {r.merchant_id: r.merchant_key for r in keyed.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    firsts = {}
+    for r in sorted(rows, key=lambda r: (r["batch_file"], r["line_no"])):
+        firsts.setdefault(r["merchant_id"], len(firsts) + 1)
+    assert parts > 1
+    assert got == firsts
