@@ -2,7 +2,7 @@
 
     python -m payflow screen   --raw RAW.parquet --lake LAKE
     python -m payflow load     --lake LAKE --warehouse WAREHOUSE
-    python -m payflow stream   --landing LANDING --lake LAKE --checkpoint CKPT [--interval 60s]
+    python -m payflow stream   --landing LANDING --lake LAKE --checkpoint CKPT [--interval 60s] [--flat]
     python -m payflow query    NAME --data DATA_DIR --out OUT.parquet
 """
 
@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--warehouse", default=None)
     st.add_argument("--interval", default=None, help="poll interval; omit to run until caught up")
+    st.add_argument("--flat", action="store_true",
+                    help="landing holds one CSV file per batch instead of batch folders")
     q = sub.add_parser("query", help="run a named query and write its result as Parquet")
     q.add_argument("name")
     q.add_argument("--data", required=True)
@@ -49,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
         from payflow.streaming.ingest import StreamTargets, start_ingest_stream
         targets = StreamTargets(Lake(args.lake), args.checkpoint, args.warehouse)
         start_ingest_stream(spark, args.landing, targets, available_now=args.interval is None,
-                            interval=args.interval or "60 seconds").awaitTermination()
+                            interval=args.interval or "60 seconds",
+                            flat=args.flat).awaitTermination()
     elif args.command == "query":
         getattr(catalog, args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)
 
