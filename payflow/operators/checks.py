@@ -192,8 +192,8 @@ def late_arrivals(cleaned: DataFrame) -> DataFrame:
     """Per arrival day: rows and how many landed over an hour, a day or a week late."""
     rows = cleaned.filter(F.col("timestamp").isNotNull()).select(
         arrival_time().alias("_arrival"), "timestamp")
-    lag = (F.unix_seconds(F.col("_arrival").cast("timestamp"))
-           - F.unix_seconds(F.col("timestamp").cast("timestamp")))
+    # Both times are wall-clock (no zone), so the difference needs no session zone.
+    lag = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("_arrival"))
     return (rows.withColumn("_lag", lag)
             .groupBy(F.to_date("_arrival").alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
