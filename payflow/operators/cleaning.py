@@ -84,9 +84,9 @@ def clean_lines(raw: DataFrame, ordered: bool = False) -> DataFrame:
         "batch_file", "line_no", cleaned[BAD_TIMESTAMP].alias(BAD_TIMESTAMP))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, ordered: bool = False) -> DataFrame:
     """Cleaned rows: kept lines whose timestamp is NULL or parses (others are quarantined)."""
-    return clean_lines(raw).filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
+    return clean_lines(raw, ordered).filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
 
 
 def rejected_timestamps(raw: DataFrame) -> DataFrame:

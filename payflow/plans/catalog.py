@@ -78,7 +78,9 @@ def label_suspicion(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normal and suspicious sides, then read both back tagged by side."""
     lake = Lake(scratch_dir(spark, "split"))
-    write_split(screened_rows(spark, data_dir), lake)
+    # Range order on batch_file keeps each task to a few arrival days when writing.
+    screened = screen(_clean(raw_lines(spark, data_dir), ordered=True), DEFAULT_RULES)
+    write_split(screened, lake)
     normal_side = read_zone(spark, lake, "processed").select(
         *CLEAN_COLUMNS, F.lit("normal").alias("side"),
         F.lit(None).cast("string").alias("suspicion_reason"))
