@@ -33,18 +33,22 @@ EARLY_BATCHES_BEFORE = "transactions_20260815"
 # --------------------------------------------------------------------------- inputs
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines of ``raw_transactions`` with the declared schema."""
     return lake_io.read_raw_batches(spark, lake_io.table_path(data_dir, "raw_transactions"))
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows of every batch (unparseable timestamps left out)."""
     return _clean(raw_lines(spark, data_dir))
 
 
 def screened_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with their winning fraud reason."""
     return screen(cleaned_rows(spark, data_dir), DEFAULT_RULES)
 
 
 def normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows no rule flags: the rows bound for the warehouse."""
     return normal_rows(screened_rows(spark, data_dir))
 
 
@@ -117,47 +121,57 @@ def write_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark type, rows and non-NULL values of every column of the five source tables."""
     names = ["raw_transactions", "app_users", "merchants", "payment_instruments", "fx_rates"]
     return reports.column_profile({n: _table(spark, data_dir, n) for n in names})
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per raw transaction column (NULL, or NaN in doubles), most first."""
     return reports.null_report(raw_lines(spark, data_dir))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per batch before and after keep-first deduplication on transaction id."""
     return reports.duplicate_report(raw_lines(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five raw, cleaned and flagged rows in arrival order."""
     s = screened_rows(spark, data_dir)
     return reports.preview_rows(raw_lines(spark, data_dir), cleaned_rows(spark, data_dir),
                                 s.filter(F.col("suspicion_reason").isNotNull()))
 
 
 def profile_before_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and non-NULL count of each business column before and after cleaning."""
     return reports.profile_before_after(raw_lines(spark, data_dir),
                                         cleaned_rows(spark, data_dir))
 
 
 def high_frequency_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more cleaned rows in one batch than the frequency threshold."""
     return reports.high_frequency_users(cleaned_rows(spark, data_dir),
                                         DEFAULT_RULES.frequency_threshold)
 
 
 def fraud_rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and money won by each fraud rule, next to the normal rows."""
     return reports.fraud_rule_totals(screened_rows(spark, data_dir))
 
 
 def suspicious_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows, flagged rows and the flagged percentage."""
     return reports.suspicious_rate(screened_rows(spark, data_dir))
 
 
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rows per winning reason, ranked."""
     return reports.reason_breakdown(screened_rows(spark, data_dir))
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: loaded, deduplicated, rejected, cleaned, suspicious and normal lines."""
     raw = raw_lines(spark, data_dir)
     lines = clean_lines(raw)
     cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
@@ -165,97 +179,119 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and money per combination of rules fired independently, to tune thresholds."""
     return reports.rule_overlap(rule_flags(cleaned_rows(spark, data_dir), DEFAULT_RULES))
 
 
 def review_sample_per_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of up to twenty flagged rows per reason for manual review."""
     return reports.review_sample(screened_rows(spark, data_dir), k=20)
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments per payment type, status and country value."""
     return reports.value_frequencies(_table(spark, data_dir, "payment_instruments"))
 
 
 def provider_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers per payment type, counted and ranked."""
     return reports.provider_frequencies(_table(spark, data_dir, "payment_instruments"))
 
 
 def instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument count, defaults, mean usage and money processed."""
     return reports.instrument_totals(_table(spark, data_dir, "payment_instruments"))
 
 
 # --------------------------------------------------------------------------- checks
 
 def derive_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local currency per cleaned row and whether currency and international flag agree."""
     return checks.derive_currency(cleaned_rows(spark, data_dir))
 
 
 def fee_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lines whose stored fee or net amount breaks the fee rule."""
     return checks.fee_consistency(raw_lines(spark, data_dir))
 
 
 def settlement_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows whose settlement date is missing, unexpected or out of range."""
     return checks.settlement_date_check(cleaned_rows(spark, data_dir))
 
 
 def kyc_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose daily limit or verified flag contradicts their KYC level."""
     return checks.kyc_limit_check(_table(spark, data_dir, "app_users"))
 
 
 def merchant_metrics_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant commission band and average-ticket consistency."""
     return checks.merchant_metrics_check(_table(spark, data_dir, "merchants"))
 
 
 def mask_payment_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected masked display text per instrument and whether the stored one matches."""
     return checks.mask_payment_details(_table(spark, data_dir, "payment_instruments"))
 
 
 def merchant_name_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant dimension members named from master data, with category agreement."""
     dim = star.build_dimension(spark, "dim_merchants", normal(spark, data_dir))
     return checks.merchant_name_enrichment(dim, _table(spark, data_dir, "merchants"))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and merchant ids used without a master-data row."""
     return checks.orphan_references(
         raw_lines(spark, data_dir), _table(spark, data_dir, "app_users"),
         _table(spark, data_dir, "merchants"), _table(spark, data_dir, "payment_instruments"))
 
 
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids landed in more than one batch file."""
     return checks.cross_batch_duplicates(raw_lines(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, how late transactions land after their event time."""
     return checks.late_arrivals(cleaned_rows(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- star schema
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour dimension of the normal rows with each hour's first-seen timestamp."""
     return star.build_dimension(spark, "dim_time", normal(spark, data_dir))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User dimension: first-seen country and device, dense keys in first-seen order."""
     return star.build_dimension(spark, "dim_users", normal(spark, data_dir))
 
 
 def dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant dimension: first-seen category, empty name, dense keys."""
     return star.build_dimension(spark, "dim_merchants", normal(spark, data_dir))
 
 
 def dim_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (method, provider) pairs of normal rows, NULL provider as one value."""
     return star.build_dimension(spark, "dim_payment_methods", normal(spark, data_dir))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table: first passing normal row per transaction id with resolved keys."""
     return star.build_star(spark, normal(spark, data_dir))["fact_transactions"]
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each warehouse constraint among normal rows bound for it."""
     return star.check_constraints(normal(spark, data_dir))
 
 
 def resolve_time_key_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour key next to the key an exact-timestamp lookup would find, per fact."""
     n = normal(spark, data_dir)
     return star.exact_time_keys(star.fact_candidates(n), star.build_dimension(
         spark, "dim_time", n))
@@ -278,6 +314,7 @@ def _loaded_warehouse(spark, data_dir):
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per warehouse table and facts whose keys did not resolve, after a load."""
     _, wh = _loaded_warehouse(spark, data_dir)
     return warehouse.warehouse_metrics(spark, wh)
 
@@ -310,116 +347,142 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fee_revenue_by_merchant_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved volume, fees and net per merchant and month from a loaded warehouse."""
     t, _ = _loaded_warehouse(spark, data_dir)
     return analytics.fee_revenue_by_merchant_month(t["fact_transactions"], t["dim_merchants"])
 
 
 def hourly_volume_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and money per date, hour and payment method from a loaded warehouse."""
     t, _ = _loaded_warehouse(spark, data_dir)
     return analytics.hourly_volume_star(t["fact_transactions"], t["dim_time"],
                                         t["dim_payment_methods"])
 
 
 def country_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, facts and money per first-seen country and device from a loaded warehouse."""
     t, _ = _loaded_warehouse(spark, data_dir)
     return analytics.country_device_mix(t["fact_transactions"], t["dim_users"])
 
 
 def settlement_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net amount due per merchant and settlement date from rows loaded as facts."""
     return analytics.settlement_payouts(star.fact_candidates(normal(spark, data_dir)))
 
 
 # --------------------------------------------------------------------------- analytics
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, flagged rows, flagged money and flagged share per event date."""
     return analytics.daily_fraud_trend(screened_rows(spark, data_dir))
 
 
 def merchant_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twenty merchants by flagged money, with their flagged share."""
     return analytics.merchant_fraud_ranking(screened_rows(spark, data_dir), k=20)
 
 
 def approval_rates_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval and decline rates per payment method and provider."""
     return analytics.approval_rates_by_provider(cleaned_rows(spark, data_dir))
 
 
 def daily_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-days whose approved spending exceeds the user's daily limit."""
     return analytics.daily_limit_breaches(cleaned_rows(spark, data_dir),
                                           _table(spark, data_dir, "app_users"))
 
 
 def amounts_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned amount in US dollars at the latest rate on or before its day."""
     return analytics.amounts_in_usd(cleaned_rows(spark, data_dir),
                                     _table(spark, data_dir, "fx_rates"))
 
 
 def decline_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declined rows per response code, flagged ones and each code's share."""
     return analytics.decline_code_breakdown(screened_rows(spark, data_dir))
 
 
 def fx_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One FX rate per date and currency, later corrections winning."""
     return analytics.fx_latest_rates(_table(spark, data_dir, "fx_rates"))
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and event day: rows, outcomes, money, merchants and addresses."""
     return analytics.user_daily_activity(cleaned_rows(spark, data_dir))
 
 
 def merchant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and event day: rows, outcomes, flags, money and fees."""
     return analytics.merchant_daily_summary(screened_rows(spark, data_dir))
 
 
 def payment_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each payment method among a country's transactions."""
     return analytics.payment_mix_by_country(cleaned_rows(spark, data_dir))
 
 
 def user_instrument_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: instruments, active ones, defaults and several defaults."""
     return analytics.user_instrument_summary(_table(spark, data_dir, "app_users"),
                                              _table(spark, data_dir, "payment_instruments"))
 
 
 def user_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than five transactions in a ten-minute sliding window."""
     return analytics.user_velocity_windows(cleaned_rows(spark, data_dir))
 
 
 def processing_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank processing-time percentiles per method and provider."""
     return analytics.processing_time_percentiles(cleaned_rows(spark, data_dir))
 
 
 def user_spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose amount lies over four standard deviations from the user's mean."""
     return analytics.user_spend_outliers(cleaned_rows(spark, data_dir))
 
 
 def approx_distinct_users_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct paying users per merchant and day."""
     return analytics.approx_distinct_users_per_merchant(cleaned_rows(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amount per currency."""
     return analytics.approx_amount_quantiles(cleaned_rows(spark, data_dir))
 
 
 def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants holding more than one percent of all cleaned rows, in one pass."""
     return analytics.approx_heavy_merchants(cleaned_rows(spark, data_dir))
 
 
 def shared_ip_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of users connected through shared client addresses."""
     return graph.shared_ip_user_groups(cleaned_rows(spark, data_dir))
 
 
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly score of every transaction against learned user and merchant baselines."""
     return models.transaction_anomaly_model(cleaned_rows(spark, data_dir))
 
 
 def merchant_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of merchant behaviour with far-from-centre outliers flagged."""
     return models.merchant_behaviour_clusters(screened_rows(spark, data_dir),
                                               _table(spark, data_dir, "merchants"))
 
 
 def merchant_daily_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved volume per merchant and day converted to US dollars."""
     return analytics.merchant_daily_volume_usd(cleaned_rows(spark, data_dir),
                                                _table(spark, data_dir, "fx_rates"))
 
 
 def user_country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal rows from countries other than the user's first-seen country."""
     n = normal(spark, data_dir).checkpoint(eager=True)
     return analytics.user_country_drift(n, star.build_dimension(spark, "dim_users", n))
