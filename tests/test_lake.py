@@ -94,3 +94,21 @@ def test_screen_batches_routes_every_kept_line_once_and_reruns_cleanly(spark, wo
     m = read_zone(spark, z, "metrics").first()
     assert (m.loaded, m.deduplicated, m.rejected, m.cleaned, m.suspicious, m.normal) == (
         4, 3, 1, 2, 1, 1)
+
+
+def test_batches_one_at_a_time_equal_one_run(spark, workdir):
+    from pyspark.sql import functions as F
+    day1a, day1b = "transactions_20240101_100000_n000.csv", "transactions_20240101_110000_n000.csv"
+    day2 = "transactions_20240102_100000_n000.csv"
+    rows = ([{"batch_file": day1a, "amount": 5000.0}, {"batch_file": day1a}]
+            + [{"batch_file": day1b, "timestamp": "bad"}, {"batch_file": day1b}]
+            + [{"batch_file": day2}])
+    raw = raw_frame(spark, rows)
+    one = Lake(os.path.join(workdir, "one"))
+    screen_batches(raw, one)
+    each = Lake(os.path.join(workdir, "each"))
+    for name in (day1b, day2, day1a, day1b):
+        screen_batches(raw, each, batches=raw.filter(F.col("batch_file") == name))
+    a = sorted(zone_assignments(spark, one).collect())
+    b = sorted(zone_assignments(spark, each).collect())
+    assert a == b and len(a) == 5
