@@ -1,6 +1,6 @@
 """Command line: run the jobs with spark-submit or ``python -m payflow``.
 
-    python -m payflow screen   --raw RAW.parquet --lake LAKE
+    python -m payflow screen   --raw RAW.parquet --lake LAKE      (or --raw LANDING --csv)
     python -m payflow load     --lake LAKE --warehouse WAREHOUSE
     python -m payflow stream   --landing LANDING --lake LAKE --checkpoint CKPT [--interval 60s] [--flat]
     python -m payflow query    NAME --data DATA_DIR --out OUT.parquet
@@ -13,7 +13,7 @@ import argparse
 from payflow.plans import catalog
 from payflow.plans.zones import Lake, read_zone, screen_batches
 from payflow.session import build_session
-from payflow.sources.lake import read_raw_batches
+from payflow.sources.lake import read_landed_csv, read_raw_batches
 from payflow.operators import warehouse
 
 
@@ -22,7 +22,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; spark-submit sets it")
     sub = parser.add_subparsers(dest="command", required=True)
     s = sub.add_parser("screen", help="clean, screen and route landed lines to the lake zones")
-    s.add_argument("--raw", required=True)
+    s.add_argument("--raw", required=True,
+                   help="landed lines as Parquet, or a folder of landed CSV files with --csv")
+    s.add_argument("--csv", action="store_true",
+                   help="read one 25-column CSV file per batch (transactions_<arrival>.csv)")
     s.add_argument("--lake", required=True)
     ld = sub.add_parser("load", help="load the processed zone into the warehouse")
     ld.add_argument("--lake", required=True)
@@ -43,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "screen":
-        screen_batches(read_raw_batches(spark, args.raw), Lake(args.lake))
+        raw = read_landed_csv(spark, args.raw) if args.csv else read_raw_batches(spark, args.raw)
+        screen_batches(raw, Lake(args.lake))
     elif args.command == "load":
         warehouse.load_normal_rows(spark, read_zone(spark, Lake(args.lake), "processed"),
                                    args.warehouse)

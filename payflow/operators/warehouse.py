@@ -20,15 +20,20 @@ def table_location(warehouse: str, name: str) -> str:
     return os.path.join(warehouse, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
     """The stored table, or None when it has never been written."""
     path = table_location(warehouse, name)
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # missing folder: nothing loaded yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path)
 
 
 def insert_if_absent(rows: DataFrame, target: DataFrame | None, keys: list[str],

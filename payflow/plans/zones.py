@@ -31,6 +31,7 @@ from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.operators import reports
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
 from payflow.operators.screening import tag_lines
+from payflow.operators.warehouse import path_exists
 from payflow.operators.star import broadcast_if_small
 from payflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from payflow.sources.lake import write_zone
@@ -121,7 +122,7 @@ def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     schema = {"processed": PROCESSED_SCHEMA, "suspicious": SUSPICIOUS_SCHEMA,
               "rejected": REJECTED_SCHEMA}.get(name)
     path = lake.zone(name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
@@ -132,13 +133,6 @@ def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def zone_assignments(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per kept line across the zones: batch, line, id, zone and reason."""
     cols = ["batch_file", "line_no", "transaction_id"]
