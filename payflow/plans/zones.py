@@ -128,7 +128,8 @@ def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
-        # The partition column comes from the folder names; declare it as text.
+        # Declared data columns; the partition column (day, or batch file as
+        # text) is taken from the folder names.
         reader = reader.schema(schema)
     return reader.parquet(path)
 
