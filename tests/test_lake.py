@@ -112,3 +112,19 @@ def test_batches_one_at_a_time_equal_one_run(spark, workdir):
     a = sorted(zone_assignments(spark, one).collect())
     b = sorted(zone_assignments(spark, each).collect())
     assert a == b and len(a) == 5
+
+
+def test_per_batch_layout_gives_the_same_zones(spark, workdir):
+    rows = [{"amount": 5000.0}, {"timestamp": "not-a-date"}, {},
+            {"batch_file": "transactions_20240102_120000_n000.csv"}]
+    raw = raw_frame(spark, rows)
+    by_day = Lake(os.path.join(workdir, "day"))
+    by_batch = Lake(os.path.join(workdir, "batch"))
+    screen_batches(raw, by_day)
+    screen_batches(raw, by_batch, partition_by="batch_file")
+    screen_batches(raw, by_batch, partition_by="batch_file")
+    assert sorted(zone_assignments(spark, by_day).collect()) == sorted(
+        zone_assignments(spark, by_batch).collect())
+    folders = sorted(f for f in os.listdir(by_batch.zone("processed")) if "=" in f)
+    assert folders == ["batch_file=transactions_20240101_120000_n000.csv",
+                       "batch_file=transactions_20240102_120000_n000.csv"]
