@@ -319,13 +319,13 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.warehouse_metrics(spark, wh)
 
 
-def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two loads, early batches then all; report each user's key after both runs."""
+def incremental_warehouse_load(spark: SparkSession, data_dir: str,
+                               early_before: str = EARLY_BATCHES_BEFORE) -> DataFrame:
+    """Two loads, batches named before ``early_before`` then all; each user's keys after both."""
     rows = normal(spark, data_dir)
     wh = scratch_dir(spark, "warehouse")
     rows = rows.checkpoint(eager=True)
-    warehouse.load_normal_rows(
-        spark, rows.filter(F.col("batch_file") < EARLY_BATCHES_BEFORE), wh)
+    warehouse.load_normal_rows(spark, rows.filter(F.col("batch_file") < early_before), wh)
     run1 = warehouse.read_warehouse_table(spark, wh, "dim_users").checkpoint(eager=True)
     warehouse.load_normal_rows(spark, rows, wh)
     run2 = warehouse.read_warehouse_table(spark, wh, "dim_users")
@@ -335,10 +335,11 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
                     "country", "device_type"))
 
 
-def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_if_absent(spark: SparkSession, data_dir: str,
+                     early_before: str = EARLY_BATCHES_BEFORE) -> DataFrame:
     """Insert new users' first rows into a target holding the early batches' users."""
     rows = normal(spark, data_dir).filter(F.col("user_id").isNotNull())
-    target = star.user_members(rows.filter(F.col("batch_file") < EARLY_BATCHES_BEFORE)).select(
+    target = star.user_members(rows.filter(F.col("batch_file") < early_before)).select(
         "user_id", "country", "device_type").checkpoint(eager=True)
     new = star.user_members(rows).select("user_id", "country", "device_type")
     inserted = warehouse.insert_if_absent(new, target, ["user_id"], null_safe=True)
