@@ -60,16 +60,21 @@ def check_schema(actual: T.StructType, expected: T.StructType, where: str) -> No
             f"missing or retyped {missing}, unexpected {extra}")
 
 
-def read_raw_batches(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = False) -> DataFrame:
     """Read landed transaction lines stored as Parquet with their lineage columns.
 
     ``path`` is a Parquet file or folder whose rows are landed lines (the 25
     business columns, ``batch_file`` and ``line_no``).  The stored schema must
     equal the declared one, or the read fails naming the path; each file is
     then scanned with the declared schema, so a file whose column types differ
-    fails the scan with that file named.
+    fails the scan with that file named.  A file lacking a column would read
+    as NULLs; ``check_each_file`` compares every file's own footer first (one
+    footer read per file on the driver, so meant for folders of modest size).
     """
     check_schema(spark.read.parquet(path).schema, RAW_SCHEMA, path)
+    if check_each_file:
+        for f in spark.read.parquet(path).inputFiles():
+            check_schema(spark.read.parquet(f).schema, RAW_SCHEMA, f)
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 

@@ -128,3 +128,12 @@ def test_per_batch_layout_gives_the_same_zones(spark, workdir):
     folders = sorted(f for f in os.listdir(by_batch.zone("processed")) if "=" in f)
     assert folders == ["batch_file=transactions_20240101_120000_n000.csv",
                        "batch_file=transactions_20240102_120000_n000.csv"]
+
+
+def test_file_lacking_a_column_fails_when_each_file_is_checked(spark, workdir):
+    path = os.path.join(workdir, "landed")
+    raw_frame(spark, [{}]).write.parquet(path)
+    raw_frame(spark, [{}]).drop("user_agent").write.mode("append").parquet(path)
+    assert lake.read_raw_batches(spark, path).count() == 2
+    with pytest.raises(lake.SchemaMismatch, match=r"part-.*\.parquet"):
+        lake.read_raw_batches(spark, path, check_each_file=True)
