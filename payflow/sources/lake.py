@@ -71,10 +71,10 @@ def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = Fal
     as NULLs; ``check_each_file`` compares every file's own footer first (one
     footer read per file on the driver, so meant for folders of modest size).
     """
-    check_schema(spark.read.parquet(path).schema, RAW_SCHEMA, path)
     if check_each_file:
-        for f in spark.read.parquet(path).inputFiles():
+        for f in spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles():
             check_schema(spark.read.parquet(f).schema, RAW_SCHEMA, f)
+    check_schema(spark.read.parquet(path).schema, RAW_SCHEMA, path)
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
