@@ -1,7 +1,7 @@
 """Link documents whose word-shingle sets overlap, by a dual walk over signature-tree nodes.
 
-Sets that share a rare shingle are gathered in leaf nodes.  A node holds the
-OR of its sets' token bitmaps and the range of their sizes, which bound how much
+Where many sets share a rare shingle, they are gathered in nodes; any other set
+is a node of its own.  A node holds the OR of its sets' token bitmaps and the range of their sizes, which bound how much
 any of its sets can overlap with any set of another node.  Only node pairs that
 share a shingle they cannot miss are visited, those whose bound is too small are
 pruned, and the sets of the others are compared exactly.
@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from payflow.llm.rows import ROW_KEY, with_row_key
 from payflow.llm.shingles import mixed, shingle_sets
@@ -29,7 +30,8 @@ from payflow.sources.scratch import Scratch
 
 BITS = 4096  # of a node's token bitmap
 COMMON_TOKENS = 200_000  # most frequent shingles that every task knows
-LEAF_TOKENS = 1 << 15  # shingles in a leaf, about
+LEAF_FROM = 32  # sets that share a token, from which on they share leaves
+LEAF_TOKENS = 1 << 15  # shingles in such a leaf, about
 BROADCAST_ROWS = 1_000_000  # row keys of 8 bytes
 
 SETS = f"{ROW_KEY} long, doc_id long, n_shingles long, set_id long, token long, uses long"
@@ -91,24 +93,23 @@ def _contents(words: int):
     return read
 
 
-def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``leaf, sets, least, most, lost, bits``: what bounds the overlap with a leaf's sets.
-
-    ``lost`` is the largest number of tokens of a set that share a bit with another.
-    """
-    for batch in batches:
-        rows = []
-        for leaf, members in zip(batch["leaf"], batch["members"], strict=True):
-            union, sizes, lost = np.zeros(BITS, bool), [], 0
-            for member in members:
-                tokens = np.frombuffer(member["tokens"], np.uint64)
+def _bitmaps(words: int):
+    """``set_id, n, lost, bits``: a set's token bitmap and how many tokens share a bit with another."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for own in shingle_sets(batch["text"], words):
                 bits = np.zeros(BITS, bool)
-                bits[tokens % np.uint64(BITS)] = True
-                union |= bits
-                sizes.append(len(tokens))
-                lost = max(lost, len(tokens) - int(bits.sum()))
-            rows.append((leaf, len(sizes), min(sizes), max(sizes), lost, np.packbits(union).tobytes()))
-        yield pd.DataFrame(rows, columns=["leaf", "sets", "least", "most", "lost", "bits"])
+                bits[own % np.uint64(BITS)] = True
+                rows.append((_set_id(own), len(own), len(own) - int(bits.sum()), np.packbits(bits).tobytes()))
+            yield pd.DataFrame(rows, columns=["set_id", "n", "lost", "bits"])
+
+    return read
+
+
+@F.pandas_udf(BinaryType())
+def _union(bitmaps: pd.Series) -> pd.Series:
+    return pd.Series([np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in own]).tobytes() for own in bitmaps])
 
 
 def _can_link(threshold: float):
@@ -176,28 +177,35 @@ def similar_documents(documents: DataFrame, words: int = 4, similarity: str = "0
               .withColumn("sets", F.count(F.lit(1)).over(token)).filter("least < most"))
     shared = scratch.save(shared.select("token", "set_id", "n", "sets").distinct())
     homes = shared.groupBy("set_id").agg(F.max(F.struct("sets", "token"))["token"].alias("home"), F.first("n").alias("n"))
-    parts = Window.partitionBy("home")
-    members = scratch.save(homes.withColumn("parts", F.ceil(F.sum("n").over(parts) / LEAF_TOKENS)).select(
-        "set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("leaf")))
-
-    chosen = rows.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY)
-    chosen = scratch.save(chosen)
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    contents = texts.join(chosen, ROW_KEY, "left_semi").select("text").mapInPandas(_contents(words), "set_id long, tokens binary")
-    leaves = scratch.save(contents.join(members, "set_id").groupBy("leaf").agg(
-        F.collect_list(F.struct("set_id", "tokens")).alias("members")))
-    nodes = scratch.save(leaves.mapInPandas(_nodes, "leaf long, sets int, least int, most int, lost int, bits binary"))
-
+    home = Window.partitionBy("home")
+    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.sum("n").over(home) / LEAF_TOKENS))
+    members = scratch.save(homes.select("set_id", F.when(F.count(F.lit(1)).over(home) < LEAF_FROM, F.col("set_id"))
+                                        .otherwise(F.xxhash64("home", part)).alias("leaf")))
+
+    def texts_of(set_ids: DataFrame) -> DataFrame:
+        """One text for each of these sets."""
+        chosen = scratch.save(rows.join(set_ids, "set_id", "left_semi").groupBy("set_id").agg(F.min(ROW_KEY).alias(ROW_KEY)))
+        chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+        return texts.join(chosen, ROW_KEY, "left_semi").select("text")
+
+    nodes = scratch.save(texts_of(members).mapInPandas(_bitmaps(words), "set_id long, n int, lost int, bits binary")
+                         .join(members, "set_id").groupBy("leaf")
+                         .agg(F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"),
+                              F.max("lost").alias("lost"), F.collect_list("bits").alias("bits"))
+                         .withColumn("bits", _union("bits")))
     visits = shared.join(members, "set_id").select("token", "leaf").distinct()
     pairs = (visits.withColumnRenamed("leaf", "a").join(visits.withColumnRenamed("leaf", "b"), "token")
              .filter("a < b").select("a", "b").distinct())
     a, b = (nodes.select(F.col("leaf").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in nodes.columns[1:])) for x in "ab")
     t = float(threshold)
-    pairs = scratch.save(pairs.join(a, "a").join(b, "b")
-                         .filter((F.col("most_a") >= t * F.col("least_b") - 1e-6) & (F.col("most_b") >= t * F.col("least_a") - 1e-6))
+    near = (F.col("most_a") >= t * F.col("least_b") - 1e-6) & (F.col("most_b") >= t * F.col("least_a") - 1e-6)
+    pairs = scratch.save(pairs.join(a, "a").join(b, "b").filter(near)
                          .filter(_can_link(t)("bits_a", "bits_b", F.greatest("lost_a", "lost_b"), F.col("least_a") + F.col("least_b")))
                          .select("a", "b"))
+    visited = pairs.select(F.explode(F.array("a", "b")).alias("leaf")).union(nodes.filter("sets > 1").select("leaf"))
+    members = scratch.save(members.join(visited, "leaf", "left_semi"))
+    leaves = scratch.save(texts_of(members).mapInPandas(_contents(words), "set_id long, tokens binary").join(members, "set_id")
+                          .groupBy("leaf").agg(F.collect_list(F.struct("set_id", "tokens")).alias("members")))
     left, right = (leaves.select(F.col("leaf").alias(x), F.col("members").alias(y)) for x, y in (("a", "left"), ("b", "right")))
     compare, schema = _links(threshold), "a long, b long"
     within = leaves.filter(F.size("members") > 1).select(F.col("members").alias("left"), F.lit(None).cast("array<long>").alias("right"))
