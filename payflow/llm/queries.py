@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payflow.llm import jaccard_join, language_id, license_scan, line_dedup, mixing, packing, warc
+from payflow.llm import (
+    jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes, warc,
+)
 from payflow.sources.scratch import Scratch
 
 
@@ -52,3 +54,10 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     groups = jaccard_join.similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat anywhere."""
+    kept = repeated_bytes.remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
