@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.llm import (
-    jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes, warc,
+    jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes, vector_dedup,
+    vector_search, warc,
 )
 from payflow.sources.scratch import Scratch
 
@@ -61,3 +62,14 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_bytes.remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vector_search.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors with a cosine similarity of 0.95 or more."""
+    return vector_dedup.similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
