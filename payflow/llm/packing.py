@@ -11,7 +11,9 @@ in the order of their rank within their length.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +27,8 @@ from payflow.operators.running import running_total
 from payflow.sources.scratch import Scratch
 
 STEP = 16  # tokens between length classes
-CACHE = 500_000  # words whose ids a worker keeps
+CACHE = 500_000  # words whose ids a worker keeps, about
+TEXTS = 500  # that are tokenized at a time
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -34,22 +37,31 @@ class WordIds:
     """Token ids of whole texts, word by word, for tokenizers that never join words across white space."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.tokenizer = Tokenizer.from_file(path)
+        # A word of a-z alone is neither normalized nor split, which saves half the time.
+        self.plain = Tokenizer(self.tokenizer.model)
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
+    def _learn(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
+        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as unsigned 32-bit numbers in the machine's order."""
         # The tokenizer lower-cases anyway; Python treats a capital sigma differently at a word's end.
-        lowered = text if "\u03a3" in text else text.lower()
-        words = lowered.encode("utf-8", "replace").split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > CACHE:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        words = [(text if "\u03a3" in text else text.lower()).encode("utf-8", "replace").split() for text in texts]
+        if len(self.known) > CACHE:
+            self.known.clear()
+        new = set().union(*words).difference(self.known)
+        # Letters and a full stop or comma after them are tokenized apart.
+        ended = {w for w in new if w[-1:] in (b".", b",") and w[:-1].isalpha()}
+        rest = ((new - ended) | {part for w in ended for part in (w[:-1], w[-1:])}).difference(self.known)
+        plain = [w for w in rest if w.isalpha() and w.islower()]
+        self._learn(self.plain, plain)
+        self._learn(self.tokenizer, list(rest.difference(plain)))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 @functools.cache
@@ -60,17 +72,19 @@ def _word_ids(path: str) -> WordIds:
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
     """Every document's ids and the end id, cut into pieces of at most ``length`` tokens."""
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _word_ids(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = words.ids(text or "") + end
-                for start in range(0, len(ids), 4 * length):
-                    piece = ids[start:start + 4 * length]
-                    rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+            for at in range(0, len(batch), TEXTS):
+                part = batch.iloc[at:at + TEXTS]
+                for doc_id, ids in zip(part["doc_id"], words.ids([text or "" for text in part["text"]]), strict=True):
+                    ids += end
+                    for start in range(0, len(ids), 4 * length):
+                        piece = ids[start:start + 4 * length]
+                        rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
