@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from payflow.llm.rows import ROW_KEY, with_row_key
+from payflow.llm.rows import ROW_KEY, from_files, with_row_key
 from payflow.llm.shingles import mixed, shingle_sets
 from payflow.operators.graph import connected_components
 from payflow.sources.scratch import Scratch
@@ -224,5 +224,6 @@ def similar_documents(documents: DataFrame, words: int = 4, similarity: str = "0
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """``documents`` with only one document of each group of similar ones, the one with the smallest id."""
+    documents = from_files(documents)
     kept = similar_documents(documents).filter(F.col(ROW_KEY) == F.col("component_row")).select(ROW_KEY)
     return with_row_key(documents).join(kept, ROW_KEY, "left_semi").select(*documents.columns)

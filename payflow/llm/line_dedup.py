@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflow.llm.rows import ROW_KEY, text_or_empty, with_row_key
+from payflow.llm.rows import ROW_KEY, from_files, text_or_empty, with_row_key
 from payflow.sources.scratch import Scratch
 
 NEAR = 0.1  # estimates this close to the threshold, as a share of it, are counted exactly
@@ -60,6 +60,7 @@ def remove_spread_lines(documents: DataFrame, min_sites: int = 10) -> DataFrame:
     rows without one add no site but are cleaned too.  ``__removed_lines``
     counts what a document lost.  A NULL text stays NULL.
     """
+    documents = from_files(documents)
     lines = Scratch(documents.sparkSession, "lines").save(document_lines(documents))
     spread = spread_lines(lines, min_sites)
     removed = (lines.join(spread, "line")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payflow.llm.rows import ROW_KEY, text_or_empty, with_row_key
+from payflow.llm.rows import ROW_KEY, from_files, text_or_empty, with_row_key
 from payflow.operators.running import running_total
 from payflow.sources.scratch import Scratch
 
@@ -109,6 +109,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     Documents without words are in no block and stay out of the mix.
     """
+    documents = from_files(documents)
     copies = mix(documents).select(ROW_KEY, F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
     return (with_row_key(documents).join(copies.filter("__copies > 0"), ROW_KEY)
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))

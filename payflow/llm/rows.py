@@ -11,18 +11,22 @@ from payflow.sources.scratch import Scratch
 ROW_KEY = "__row_key"
 
 
+def from_files(rows: DataFrame) -> DataFrame:
+    """``rows`` if they come straight from files; else they are written to the shared scratch folder first."""
+    try:
+        rows.select("_metadata.row_index")
+        return rows
+    except AnalysisException:
+        return Scratch(rows.sparkSession, "rows").save(rows)
+
+
 def with_row_key(rows: DataFrame) -> DataFrame:
-    """``rows`` with a long ``__row_key`` that is the same each time the rows are read.
+    """``rows`` with a long ``__row_key``: a hash of the row's file and its position there.
 
-    It is a hash of the row's file and its position there, so repeated ids and
-    wholly equal rows stay apart.  Rows that do not come straight from files are
-    written to the shared scratch folder first.
+    Repeated ids and wholly equal rows thus stay apart.  To join two results on
+    the key, take both from the same ``from_files``.
     """
-    key = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_KEY)
-    try:
-        return rows.select("*", key)
-    except AnalysisException:
-        return Scratch(rows.sparkSession, "rows").save(rows).select("*", key)
+    return from_files(rows).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_KEY))
 
 
 def text_or_empty(column: str) -> Column:
