@@ -199,17 +199,16 @@ def settlement_payouts(fact_rows: DataFrame) -> DataFrame:
 
 def fee_revenue_by_merchant_month(fact: DataFrame, dim_merchants: DataFrame) -> DataFrame:
     """Approved volume, fees and net per merchant and month from the star schema."""
-    f = fact.filter(_approved() & F.col("time_key").isNotNull() & F.col("merchant_key").isNotNull())
-    m = dim_merchants.select("merchant_key", "merchant_id")
-
     def total(c):
         return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_TYPE)
 
-    return (f.join(m, "merchant_key")
-            .groupBy("merchant_id", (F.col("time_key") / 100).cast("int").alias("year_month"))
-            .agg(F.count(F.lit(1)).alias("approved_facts"), total("amount").alias("amount_total"),
-                 total("transaction_fee").alias("fee_total"),
-                 total("net_amount").alias("net_total")))
+    # time_key is yyyyMMddHH.  Summing by key first leaves one row per merchant and month to join.
+    months = (fact.filter(_approved() & F.col("time_key").isNotNull() & F.col("merchant_key").isNotNull())
+              .groupBy("merchant_key", F.expr("time_key div 10000").cast("int").alias("year_month"))
+              .agg(F.count(F.lit(1)).alias("approved_facts"), total("amount").alias("amount_total"),
+                   total("transaction_fee").alias("fee_total"), total("net_amount").alias("net_total")))
+    return (months.join(dim_merchants.select("merchant_key", "merchant_id"), "merchant_key")
+            .select("merchant_id", "year_month", "approved_facts", "amount_total", "fee_total", "net_total"))
 
 
 def hourly_volume_star(fact: DataFrame, dim_time: DataFrame,
@@ -345,10 +344,13 @@ def user_country_drift(normal: DataFrame, dim_users: DataFrame) -> DataFrame:
     One row per (user, other country): rows from that country and when it was
     first seen, next to the country the user dimension holds.
     """
-    dim = dim_users.select("user_id", F.col("country").alias("first_country"))
-    return (normal.filter(F.col("user_id").isNotNull())
+    def known(country):  # a padded code is the same country; an unknown one is no other country
+        return F.when(F.upper(F.trim(country)) != "UNKNOWN", F.trim(country))
+
+    dim = dim_users.select("user_id", known("country").alias("first_country"))
+    return (normal.filter(F.col("user_id").isNotNull()).withColumn("country", known("country"))
             .join(dim, "user_id")
-            .filter(~F.col("country").eqNullSafe(F.col("first_country")))
+            .filter(F.col("country") != F.col("first_country"))
             .groupBy("user_id", "first_country", "country")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.min(F.struct("batch_file", "line_no")).getField("batch_file")

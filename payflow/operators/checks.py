@@ -50,7 +50,7 @@ def fee_consistency(raw: DataFrame) -> DataFrame:
     kept = dedup_keep_first(raw).filter(
         F.col("amount").isNotNull() & ~F.isnan("amount"))
     approved = F.lower(F.col("status")) == "approved"
-    amount = F.col("amount").cast(EXACT)
+    amount = F.col("amount").try_cast(EXACT)
     fee = F.round(amount * F.col("fee_percentage").try_cast(EXACT) / F.lit(100), 2)
     expected_fee = F.when(approved, fee).otherwise(F.lit(0)).cast("decimal(22,2)")
     expected_net = F.when(approved, amount - expected_fee).otherwise(F.lit(0)).cast(
@@ -58,7 +58,9 @@ def fee_consistency(raw: DataFrame) -> DataFrame:
 
     def off(stored, expected):
         s = F.col(stored)
+        # A NULL expectation (no usable fee rate) contradicts nothing.
         return (s.isNull() | F.isnan(s)
+                | (expected.isNotNull() & s.try_cast(EXACT).isNull())
                 | (F.abs(s.try_cast(EXACT) - expected) > F.lit(0.01).cast(EXACT)))
 
     out = kept.select("batch_file", "line_no", "transaction_id", "status", "amount",
@@ -66,7 +68,7 @@ def fee_consistency(raw: DataFrame) -> DataFrame:
                       expected_fee.alias("expected_fee"), "net_amount",
                       expected_net.alias("expected_net"))
     return out.filter(F.coalesce(off("transaction_fee", F.col("expected_fee"))
-                                 | off("net_amount", F.col("expected_net")), F.lit(True)))
+                                 | off("net_amount", F.col("expected_net")), F.lit(False)))
 
 
 def settlement_date_check(cleaned: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ SELECT batch_file, line_no, transaction_id, status, amount, fee_percentage, tran
   expected_fee, net_amount, expected_net
 FROM f
 WHERE coalesce(transaction_fee IS NULL OR isnan(transaction_fee)
+      OR (expected_fee IS NOT NULL AND TRY_CAST(transaction_fee AS DECIMAL(38,10)) IS NULL)
       OR abs(TRY_CAST(transaction_fee AS DECIMAL(38,10)) - expected_fee) > 0.01
       OR net_amount IS NULL OR isnan(net_amount)
-      OR abs(TRY_CAST(net_amount AS DECIMAL(38,10)) - expected_net) > 0.01, true)
+      OR (expected_net IS NOT NULL AND TRY_CAST(net_amount AS DECIMAL(38,10)) IS NULL)
+      OR abs(TRY_CAST(net_amount AS DECIMAL(38,10)) - expected_net) > 0.01, false)

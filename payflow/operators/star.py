@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payflow.functions.columns import cents, time_key
+from payflow.sources.scratch import saved
 from payflow.schemas import (
     DIM_MERCHANTS_COLUMNS,
     DIM_PAYMENT_METHODS_COLUMNS,
@@ -274,7 +275,7 @@ def build_star(spark: SparkSession, normal: DataFrame) -> dict[str, DataFrame]:
 
     The normal rows are checkpointed once, since every table reads them.
     """
-    normal = normal.checkpoint(eager=True)
+    normal = saved(normal)
     tables = {name: build_dimension(spark, name, normal) for name in DIMENSIONS}
     tables["fact_transactions"] = resolve_fact(
         fact_candidates(normal), tables["dim_users"], tables["dim_merchants"],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payflow.operators import star
 from payflow.schemas import ARRIVAL_ORDER
+from payflow.sources.scratch import saved
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -38,10 +39,9 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
 
 def insert_if_absent(rows: DataFrame, target: DataFrame | None, keys: list[str],
                      null_safe: bool = False) -> DataFrame:
-    """Rows of ``rows`` whose key is absent from ``target``, first row per key.
+    """Rows of ``rows`` whose key is absent from ``target``.
 
-    ``rows`` must be in arrival order through ``batch_file``/``line_no`` columns
-    or already hold one row per key.  Keys compare NULL-safely when asked.
+    ``rows`` holds one row per key, as the dimension and fact builders return.  Keys compare NULL-safely when asked.
     """
     if target is None:
         return rows
@@ -96,7 +96,7 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
     """
     appended: dict[str, int] = {}
     if materialize:
-        normal = normal.checkpoint(eager=True)
+        normal = saved(normal)
     for name in star.DIMENSIONS:
         existing = read_warehouse_table(spark, warehouse, name)
         new = star.build_dimension(spark, name, normal, existing)

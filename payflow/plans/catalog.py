@@ -20,11 +20,12 @@ from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
 from payflow.operators.screening import normal_rows, rule_flags, screen
-from payflow.plans.zones import Lake, read_zone, write_split, zone_assignments
+from payflow.plans.zones import Lake, read_side, read_zone, write_split, zone_assignments
 from payflow.plans.zones import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
 from payflow.session import scratch_dir
 from payflow.sources import lake as lake_io
+from payflow.sources.scratch import saved
 
 #: Batches whose file name sorts before this make up the first of two incremental loads.
 EARLY_BATCHES_BEFORE = "transactions_20260815"
@@ -85,10 +86,10 @@ def split_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
     # Range order on batch_file keeps each task to a few arrival days when writing.
     screened = screen(_clean(raw_lines(spark, data_dir), ordered=True), DEFAULT_RULES)
     write_split(screened, lake)
-    normal_side = read_zone(spark, lake, "processed").select(
+    normal_side = read_side(spark, lake, "processed").select(
         *CLEAN_COLUMNS, F.lit("normal").alias("side"),
         F.lit(None).cast("string").alias("suspicion_reason"))
-    suspicious_side = read_zone(spark, lake, "suspicious").select(
+    suspicious_side = read_side(spark, lake, "suspicious").select(
         *CLEAN_COLUMNS, F.lit("suspicious").alias("side"), "suspicion_reason")
     return normal_side.unionByName(suspicious_side)
 
@@ -324,9 +325,9 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str,
     """Two loads, batches named before ``early_before`` then all; each user's keys after both."""
     rows = normal(spark, data_dir)
     wh = scratch_dir(spark, "warehouse")
-    rows = rows.checkpoint(eager=True)
+    rows = saved(rows)
     warehouse.load_normal_rows(spark, rows.filter(F.col("batch_file") < early_before), wh)
-    run1 = warehouse.read_warehouse_table(spark, wh, "dim_users").checkpoint(eager=True)
+    run1 = saved(warehouse.read_warehouse_table(spark, wh, "dim_users"))
     warehouse.load_normal_rows(spark, rows, wh)
     run2 = warehouse.read_warehouse_table(spark, wh, "dim_users")
     return (run2.join(run1.select("user_id", F.col("user_key").alias("key_run1")),
@@ -485,5 +486,5 @@ def merchant_daily_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal rows from countries other than the user's first-seen country."""
-    n = normal(spark, data_dir).checkpoint(eager=True)
+    n = saved(normal(spark, data_dir))
     return analytics.user_country_drift(n, star.build_dimension(spark, "dim_users", n))

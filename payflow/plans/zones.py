@@ -8,17 +8,18 @@ the landed file's name):
 * ``rejected``   -- kept lines whose timestamp cannot be parsed, with stage and reason;
 * ``metrics``    -- one row per batch with its line counts.
 
-The unit of reprocessing is an arrival day.  Every zone is written with
-dynamic partition overwrite, and a run asked to process some batches processes
-every landed batch of their days, so processing batches again, one at a time
-or all together, replaces their output rather than adding to it.  One folder
-per day (not per batch) keeps the number of partitions and files in step with
-time, not with the number of landed files.
+Zones only grow.  Every row carries the number of the run that wrote it, and
+reading a zone returns, of each batch, the rows of its latest finished run: the
+one that ``metrics``, written last, names.  So processing a batch again, with
+other rules, after a correction or after a crash, replaces its rows in all zones
+and never touches another batch.  One folder per day (not per batch) keeps the
+number of partitions in step with time.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,15 +31,16 @@ from payflow.functions.columns import arrival_date
 from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.operators import reports
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
-from payflow.operators.screening import tag_lines
+from payflow.operators.screening import normal_rows, suspicious_rows, tag_lines
 from payflow.operators.warehouse import path_exists
-from payflow.operators.star import broadcast_if_small
 from payflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from payflow.sources.lake import write_zone
 
 ZONES = ("processed", "suspicious", "rejected", "metrics")
 #: Partition column of the zones written by the batch job.
 DAY = "arrival_date"
+#: The run that wrote a row.
+RUN = "run"
 
 PROCESSED_SCHEMA = CLEAN_SCHEMA
 SUSPICIOUS_SCHEMA = T.StructType(
@@ -58,11 +60,6 @@ class Lake:
         return os.path.join(self.root, name)
 
 
-def route(raw: DataFrame, rules: FraudRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The four zone frames of the given raw lines, from one tagged frame."""
-    return zones_of(raw, tag_lines(clean_lines(raw), rules))
-
-
 def zones_of(raw: DataFrame, tagged: DataFrame) -> dict[str, DataFrame]:
     """Processed, suspicious, rejected and metrics frames of tagged kept lines."""
     bad = F.col(BAD_TIMESTAMP)
@@ -77,46 +74,51 @@ def zones_of(raw: DataFrame, tagged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def whole_days(raw: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-    """All landed lines of the arrival days holding any batch in ``batches`` (all if None)."""
-    if batches is None:
-        return raw
-    days = (raw.join(batches.select("batch_file").distinct(), "batch_file", "left_semi")
-            .select(arrival_date("batch_file").alias("_day")).distinct())
-    # One row per calendar day: bounded by the span of time, not by the data.
-    days = broadcast_if_small(days, max_rows=100_000)
-    return raw.join(days, arrival_date(raw["batch_file"]).eqNullSafe(days["_day"]), "left_semi")
-
-
 def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, arrival_date("batch_file"))
 
 
+def new_run() -> int:
+    """A number larger than that of any earlier run."""
+    return time.time_ns()
+
+
+def add_to_zone(rows: DataFrame, lake: Lake, name: str, run: int, partition_by: str = DAY) -> None:
+    """Add a run's rows, which have a ``batch_file``, to a zone."""
+    (with_day(rows).withColumn(RUN, F.lit(run)).drop(*({DAY} - {partition_by}))
+     .write.mode("append").partitionBy(partition_by).parquet(lake.zone(name)))
+
+
 def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES,
                    batches: DataFrame | None = None, partition_by: str = DAY) -> None:
     """Clean, screen and route landed lines to the lake zones.
 
     ``raw`` is the landed data; ``batches`` (rows with a ``batch_file``)
-    limits the run to the days holding those batches.  Zones are partitioned
-    by arrival day; ``partition_by="batch_file"`` gives one folder per batch
-    instead, for small deployments that want a folder per landed file.  The
-    tagged lines are persisted once so that the zone writes share one
-    per-batch shuffle; the cache is released afterwards.
+    limits the run to those batches.  Zones are partitioned by arrival day;
+    ``partition_by="batch_file"`` gives one folder per batch instead, for small
+    deployments that want a folder per landed file.  The tagged lines are
+    persisted once so that the zone writes share one per-batch shuffle; the
+    cache is released afterwards.
     """
-    if partition_by == DAY:
-        raw = whole_days(raw, batches)
-    elif batches is not None:
+    if batches is not None:
         raw = raw.join(batches.select("batch_file").distinct(), "batch_file", "left_semi")
-    lines = clean_lines(raw, ordered=partition_by == DAY)
-    tagged = tag_lines(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    run = new_run()
+    tagged = tag_lines(clean_lines(raw, ordered=partition_by == DAY), rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, frame in zones_of(raw, tagged).items():
-            out = with_day(frame) if partition_by == DAY else frame
-            write_zone(out, lake.zone(name), partition_by)
+        for name, frame in zones_of(raw, tagged).items():  # metrics, which finish the run, come last
+            add_to_zone(frame, lake, name, run, partition_by)
     finally:
         tagged.unpersist()
 
 
+def latest_only(rows: DataFrame, spark: SparkSession, lake: Lake) -> DataFrame:
+    """Of each batch, the rows of its latest finished run."""
+    if not path_exists(spark, lake.zone("metrics")):
+        return rows.limit(0)
+    latest = (spark.read.parquet(lake.zone("metrics")).groupBy("batch_file").agg(F.max(RUN).alias(RUN)))
+    return rows.join(latest, ["batch_file", RUN], "left_semi")
+
+
 def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """Read a zone back with its declared schema; an absent zone reads as empty."""
     schema = {"processed": PROCESSED_SCHEMA, "suspicious": SUSPICIOUS_SCHEMA,
@@ -126,12 +128,11 @@ def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema is not None:
-        # Declared data columns; the partition column (day, or batch file as
-        # text) is taken from the folder names.
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return latest_only(spark.read.parquet(path), spark, lake)
+    # Declared data columns; a batch file that is a folder name is taken as text.
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(RUN, T.LongType())])).parquet(path)
+    return latest_only(stored, spark, lake).select(*schema.names)
 
 
 def zone_assignments(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -153,12 +154,20 @@ def write_split(screened: DataFrame, lake: Lake) -> dict[str, bool]:
 
     An empty side is not written.  Returns which sides were written.
     """
-    from payflow.operators.screening import normal_rows, suspicious_rows
-
-    written = {}
-    for name, side in (("processed", normal_rows(screened)),
-                       ("suspicious", suspicious_rows(screened))):
-        written[name] = not side.isEmpty()
-        if written[name]:
-            write_zone(with_day(side), lake.zone(name), DAY)
+    screened, written = screened.persist(StorageLevel.MEMORY_AND_DISK), {}
+    try:
+        for name, side in (("processed", normal_rows(screened)), ("suspicious", suspicious_rows(screened))):
+            written[name] = not side.isEmpty()
+            if written[name]:
+                write_zone(with_day(side), lake.zone(name), DAY)
+    finally:
+        screened.unpersist()
     return written
+
+
+def read_side(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """A side that ``write_split`` wrote, empty if it had no rows."""
+    schema = {"processed": PROCESSED_SCHEMA, "suspicious": SUSPICIOUS_SCHEMA}[name]
+    if not path_exists(spark, lake.zone(name)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(lake.zone(name))

@@ -40,7 +40,10 @@ def build_session(master: str | None = None, app_name: str = "payflow",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local") or spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_dir(spark)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -60,7 +60,7 @@ def check_schema(actual: T.StructType, expected: T.StructType, where: str) -> No
             f"missing or retyped {missing}, unexpected {extra}")
 
 
-def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = False) -> DataFrame:
+def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = True) -> DataFrame:
     """Read landed transaction lines stored as Parquet with their lineage columns.
 
     ``path`` is a Parquet file or folder whose rows are landed lines (the 25
@@ -68,11 +68,13 @@ def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = Fal
     equal the declared one, or the read fails naming the path; each file is
     then scanned with the declared schema, so a file whose column types differ
     fails the scan with that file named.  A file lacking a column would read
-    as NULLs; ``check_each_file`` compares every file's own footer first (one
-    footer read per file on the driver, so meant for folders of modest size).
+    as NULLs, so every file's own footer is compared first.  That is one footer
+    read per file; ``check_each_file=False`` leaves it out for folders of files
+    that one job wrote.
     """
     if check_each_file:
-        for f in spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles():
+        files = spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles()
+        for f in files if len(files) > 1 else ():
             check_schema(spark.read.parquet(f).schema, RAW_SCHEMA, f)
     check_schema(spark.read.parquet(path).schema, RAW_SCHEMA, path)
     return spark.read.schema(RAW_SCHEMA).parquet(path)

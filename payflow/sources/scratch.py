@@ -52,3 +52,8 @@ class Scratch:
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(conf).delete(target, True)
+
+
+def saved(df: DataFrame, name: str = "rows") -> DataFrame:
+    """``df`` computed once and kept in the shared folder until the process ends."""
+    return Scratch(df.sparkSession, name).save(df)

@@ -94,3 +94,9 @@ def test_late_arrivals_lag(spark):
     r = checks.late_arrivals(clean_transactions(raw_frame(spark, rows))).first()
     assert (r.arrival_date, r.rows, r.late_1h, r.late_1d, r.late_7d, r.max_lag_seconds) == (
         dt.date(2024, 1, 10), 3, 1, 1, 1, 9 * 86400)
+
+
+def test_fees_without_a_rate_contradict_nothing(spark):
+    rows = [{"amount": 100.0, "fee_percentage": None, "transaction_fee": 3.0, "net_amount": 97.0, "status": "approved"},
+            {"amount": 100.0, "fee_percentage": 3.0, "transaction_fee": 5.0, "net_amount": 95.0, "status": "approved"}]
+    assert [r.line_no for r in checks.fee_consistency(raw_frame(spark, rows)).collect()] == [2]

@@ -130,14 +130,29 @@ def test_per_batch_layout_gives_the_same_zones(spark, workdir):
                        "batch_file=transactions_20240102_120000_n000.csv"]
 
 
-def test_file_lacking_a_column_fails_when_each_file_is_checked(spark, workdir):
+def test_file_lacking_a_column_fails_with_the_file_named(spark, workdir):
     path = os.path.join(workdir, "landed")
     raw_frame(spark, [{}]).write.parquet(path)
     raw_frame(spark, [{}]).drop("user_agent").write.mode("append").parquet(path)
-    # Without the per-file check the outcome depends on which footer Spark samples.
-    try:
-        assert lake.read_raw_batches(spark, path).count() == 2
-    except lake.SchemaMismatch:
-        pass
     with pytest.raises(lake.SchemaMismatch, match=r"\.parquet"):
-        lake.read_raw_batches(spark, path, check_each_file=True)
+        lake.read_raw_batches(spark, path)
+
+
+def test_separate_runs_keep_each_others_batches(spark, workdir):
+    day = [f"transactions_20240101_1{h}0000_n000.csv" for h in range(2)]
+    parts = [raw_frame(spark, [{"batch_file": name, "amount": 5000.0}, {"batch_file": name}]) for name in day]
+    apart, together = Lake(os.path.join(workdir, "apart")), Lake(os.path.join(workdir, "together"))
+    for part in parts:
+        screen_batches(part, apart)
+    screen_batches(parts[0].union(parts[1]), together)
+    found = [sorted(zone_assignments(spark, z).collect(), key=str) for z in (apart, together)]
+    assert found[0] == found[1] and len(found[0]) == 4
+
+
+def test_other_rules_or_a_corrected_file_leave_no_line_in_two_zones(spark, workdir):
+    from payflow.functions.rules import FraudRules
+    z = Lake(os.path.join(workdir, "lake"))
+    screen_batches(raw_frame(spark, [{"amount": 5000.0}, {"timestamp": "bad"}, {}]), z)
+    screen_batches(raw_frame(spark, [{"amount": 5000.0}, {}, {}]), z, FraudRules(amount_threshold=1e6))
+    assert sorted((r.line_no, r.zone) for r in zone_assignments(spark, z).collect()) == [
+        (1, "processed"), (2, "processed"), (3, "processed")]

@@ -116,3 +116,17 @@ def test_approximate_queries_stay_within_their_error(spark):
     amounts = sorted(r.amount for r in cleaned.collect())
     rank = amounts.index(q.q50)
     assert abs(rank - 0.5 * len(amounts)) <= 0.01 * len(amounts) + 1
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    from payflow.operators.graph import connected_components
+    chain = [(i, i + 1) for i in range(1, 1000)] + [(5000, 5001), (7, 7), (None, 3), (9000, 9000)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert found == dict.fromkeys(range(1, 1001), 1) | {5000: 5000, 5001: 5000, 9000: 9000}
+
+
+def test_running_totals_cross_parts(spark):
+    from payflow.operators.running import running_total
+    rows = spark.createDataFrame([(g, i // 3, i, i) for g in "ab" for i in range(10)], "g string, part int, i int, v int")
+    found = running_total(rows, ["g"], "part", ["i"], F.col("v"), "before").collect()
+    assert all(r.before == sum(range(r.i)) for r in found) and len(found) == 20
