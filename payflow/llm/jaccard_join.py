@@ -30,6 +30,7 @@ from payflow.sources.scratch import Scratch
 
 BITS = 4096  # of a node's token bitmap
 COMMON_TOKENS = 200_000  # most frequent shingles that every task knows
+TEXTS = 2000  # whose shingles a task holds at a time
 LEAF_FROM = 32  # sets that share a token, from which on they share leaves
 LEAF_TOKENS = 1 << 15  # shingles in such a leaf, about
 BROADCAST_ROWS = 1_000_000  # row keys of 8 bytes
@@ -42,9 +43,9 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _sets_and_uses(words: int):
-    """Rows of ``SETS``: one per document, and one per shingle that a batch of documents repeats."""
+    """Rows of ``SETS``: one per document, and one per shingle that several of a few thousand documents have."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (part.iloc[at:at + TEXTS] for part in batches for at in range(0, len(part), TEXTS)):
             sets = list(shingle_sets(batch["text"], words))
             found = pd.DataFrame({ROW_KEY: batch[ROW_KEY], "doc_id": batch["doc_id"].astype("Int64"),
                                   "n_shingles": list(map(len, sets)), "set_id": list(map(_set_id, sets))})

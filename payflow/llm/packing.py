@@ -27,7 +27,7 @@ from payflow.operators.running import running_total
 from payflow.sources.scratch import Scratch
 
 STEP = 16  # tokens between length classes
-CACHE = 500_000  # words whose ids a worker keeps, about
+CACHE = 300_000  # words whose ids a worker keeps, about
 TEXTS = 500  # that are tokenized at a time
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
