@@ -41,14 +41,15 @@ class FraudRules:
     amount_threshold: float = 1000
     attempt_threshold: int = 3
     frequency_threshold: int = 5
+    #: Column that ``amount_threshold`` applies to, ``amount`` or ``amount_usd``.
+    amount_column: str = "amount"
     #: Substrings of a decline message that signal a security decline, any case.
     keywords: tuple[str, ...] = field(
         default=("security", "fraud", "stolen", "lost card"))
 
     def predicates(self) -> dict[str, Column]:
         """Rule code -> non-NULL boolean Column, each judged on its own."""
-        amount = F.col("amount")
-        high_amount = amount > F.lit(self.amount_threshold)
+        high_amount = F.col(self.amount_column) > F.lit(self.amount_threshold)
         message = F.lower(F.col("response_message"))
         mentions = reduce(lambda a, b: a | b,
                           [message.contains(k.lower()) for k in self.keywords])
@@ -70,14 +71,5 @@ class FraudRules:
                     else expr.when(preds[code], F.lit(REASONS[code])))
         return expr
 
-    def outcome(self) -> Column:
-        """The winning rule code 'R1'..'R5', or 'normal'."""
-        preds = self.predicates()
-        expr = None
-        for code in reversed(RULE_CODES):
-            expr = (F.when(preds[code], F.lit(code)) if expr is None
-                    else expr.when(preds[code], F.lit(code)))
-        return expr.otherwise(F.lit("normal"))
-
 
 DEFAULT_RULES = FraudRules()

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payflow.functions.columns import MONEY_TYPE, money_sum, percent
+from payflow.operators.running import running_total
 from payflow.operators.star import (
     broadcast_if_small,
     first_per_transaction,
     first_per_transaction_keep_nulls,
 )
+from payflow.sources.scratch import saved
 
 def _approved():
     return F.coalesce(F.col("status") == "approved", F.lit(False))
@@ -150,20 +152,21 @@ def fx_lookup(fx: DataFrame, max_age_days: int = 7) -> DataFrame:
             .select("currency", "day", "r.rate_date", "r.usd_per_unit"))
 
 
-def amounts_in_usd(cleaned: DataFrame, fx: DataFrame) -> DataFrame:
-    """Each cleaned amount in US dollars at the latest rate on or before its event date."""
-    lookup = broadcast_if_small(fx_lookup(fx).withColumnsRenamed(
-        {"currency": "_cur", "usd_per_unit": "_rate", "rate_date": "_rate_date"}))
-    rows = cleaned.select("batch_file", "line_no", "currency", "amount",
-                          _event_date().alias("_day"))
-    joined = rows.join(lookup, (F.col("currency") == F.col("_cur"))
-                       & (F.col("_day") == F.col("day")), "left")
+def with_usd(rows: DataFrame, fx: DataFrame) -> DataFrame:
+    """``rows`` with ``rate_date``, ``usd_per_unit`` and ``amount_usd`` at the latest rate on or before their day."""
+    lookup = broadcast_if_small(fx_lookup(fx).toDF("_currency", "_day", "_rate_date", "_rate"))
+    joined = rows.join(lookup, (F.col("currency") == F.col("_currency"))
+                       & (_event_date() == F.col("_day")), "left")
     is_usd = F.coalesce(F.col("currency") == "USD", F.lit(False))
     rate = F.when(is_usd, F.lit(1.0)).otherwise(F.col("_rate"))
-    return joined.select(
-        "batch_file", "line_no", "currency",
-        F.when(~is_usd, F.col("_rate_date")).alias("rate_date"),
-        rate.alias("usd_per_unit"), (F.col("amount") * rate).alias("amount_usd"))
+    return joined.select(*rows.columns, F.when(~is_usd, F.col("_rate_date")).alias("rate_date"),
+                         rate.alias("usd_per_unit"), (F.col("amount") * rate).alias("amount_usd"))
+
+
+def amounts_in_usd(cleaned: DataFrame, fx: DataFrame) -> DataFrame:
+    """Each cleaned amount in US dollars at the latest rate on or before its event date."""
+    return with_usd(cleaned, fx).select("batch_file", "line_no", "currency", "rate_date",
+                                        "usd_per_unit", "amount_usd")
 
 
 def daily_limit_breaches(cleaned: DataFrame, users: DataFrame) -> DataFrame:
@@ -285,12 +288,15 @@ def user_spend_outliers(cleaned: DataFrame, min_rows: int = 10,
             .select("batch_file", "line_no", "user_id", "amount", "user_mean", "user_std", "z"))
 
 
-def approx_distinct_users_per_merchant(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct users per merchant and day."""
+def approx_distinct_users_per_merchant(cleaned: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct users per merchant and day.
+
+    The sketch of a group with few users stays small and nearly exact.
+    """
     rows = cleaned.filter(F.col("merchant_id").isNotNull() & F.col("timestamp").isNotNull())
     return (rows.groupBy("merchant_id", _event_date().alias("event_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("user_id", rsd).alias("_est"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_buckets)).alias("_est"))
             .select("merchant_id", "event_date", "rows",
                     F.least(F.col("_est"), F.col("rows")).alias("users_estimate")))
 
@@ -318,21 +324,15 @@ def approx_heavy_merchants(cleaned: DataFrame, share: float = 0.01) -> DataFrame
                          & (F.col("rows_estimate") > F.lit(total * share)))
 
 
-
 def merchant_daily_volume_usd(cleaned: DataFrame, fx: DataFrame) -> DataFrame:
     """Approved volume per merchant and event day in US dollars, with rows left unconverted.
 
     Every other money total mixes currencies; this one converts each approved
     amount at the as-of rate of ``amounts_in_usd`` before summing.
     """
-    usd = amounts_in_usd(cleaned, fx).select("batch_file", "line_no", "usd_per_unit",
-                                             "amount_usd")
-    rows = (cleaned.filter(_approved() & F.col("merchant_id").isNotNull()
-                           & F.col("timestamp").isNotNull())
-            .select("batch_file", "line_no", "merchant_id", "amount",
-                    _event_date().alias("event_date"))
-            .join(usd, ["batch_file", "line_no"]))
-    return (rows.groupBy("merchant_id", "event_date")
+    rows = with_usd(cleaned.filter(_approved() & F.col("merchant_id").isNotNull()
+                                   & F.col("timestamp").isNotNull()), fx)
+    return (rows.groupBy("merchant_id", _event_date().alias("event_date"))
             .agg(F.count(F.lit(1)).alias("approved_rows"),
                  F.count_if(F.col("amount_usd").isNull()).alias("unconverted_rows"),
                  money_sum("amount_usd").alias("approved_usd")))
@@ -355,3 +355,82 @@ def user_country_drift(normal: DataFrame, dim_users: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.min(F.struct("batch_file", "line_no")).getField("batch_file")
                  .alias("first_batch_file")))
+
+
+def _trimmed_approved():
+    return F.coalesce(F.trim("status") == "approved", F.lit(False))
+
+
+def merchant_chargeback_exposure(screened: DataFrame, merchants: DataFrame, fx: DataFrame) -> DataFrame:
+    """Merchants ranked by expected loss: flagged but approved US dollars times their chargeback rate.
+
+    Equal losses share a rank.  A merchant without a rate has no loss and no
+    rank; one with several master rows counts with its lowest rate.
+    """
+    exposed = first_per_transaction_keep_nulls(screened.filter(
+        _trimmed_approved() & _flagged() & F.col("merchant_id").isNotNull()))
+    rates = merchants.groupBy("merchant_id").agg(F.min("chargeback_rate").alias("chargeback_rate"))
+    losses = saved(with_usd(exposed, fx).groupBy("merchant_id")
+                   .agg(F.count(F.lit(1)).alias("exposed_rows"),
+                        F.count_if(F.col("amount_usd").isNull()).alias("unconverted_rows"),
+                        F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("exposed_usd"))
+                   .join(rates, "merchant_id", "left")
+                   .withColumn("expected_loss_usd", F.col("exposed_usd") * F.col("chargeback_rate") / 100))
+    # Bands of similar losses, greatest first, so that no task ranks all merchants.
+    band = -F.floor(F.log1p(F.greatest("expected_loss_usd", F.lit(0.0))) * 64)
+    sizes = (losses.filter(F.col("expected_loss_usd").isNotNull()).groupBy("expected_loss_usd")
+             .agg(F.count(F.lit(1)).alias("_merchants")).withColumn("_band", band))
+    ranks = running_total(sizes, [], "_band", [F.desc("expected_loss_usd")], F.col("_merchants"), "_greater")
+    return (losses.join(ranks, "expected_loss_usd", "left")
+            .select("merchant_id", "exposed_rows", "unconverted_rows", "exposed_usd", "chargeback_rate",
+                    "expected_loss_usd", (F.col("_greater") + 1).cast("int").alias("loss_rank")))
+
+
+def merchant_volume_spikes(cleaned: DataFrame, fx: DataFrame, days: int = 28, min_active_days: int = 7,
+                           factor: float = 10.0) -> DataFrame:
+    """Days on which a merchant's approved US dollars exceed ``factor`` times its usual day.
+
+    The usual day is the mean of its active days among the ``days`` before, of
+    which there must be ``min_active_days``.  The window sees one row per
+    merchant and day.
+    """
+    counted = first_per_transaction_keep_nulls(cleaned).filter(
+        _trimmed_approved() & F.col("merchant_id").isNotNull() & F.col("timestamp").isNotNull())
+    daily = (with_usd(counted, fx).filter(F.col("amount_usd").isNotNull())
+             .groupBy("merchant_id", _event_date().alias("event_date")).agg(F.sum("amount_usd").alias("volume_usd")))
+    before = Window.partitionBy("merchant_id").orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
+    return (daily.withColumn("active_days", F.count(F.lit(1)).over(before).cast("int"))
+            .withColumn("usual_usd", F.avg("volume_usd").over(before))
+            .filter((F.col("active_days") >= min_active_days) & (F.col("volume_usd") > factor * F.col("usual_usd"))))
+
+
+def repeated_decline_runs(cleaned: DataFrame, min_declines: int = 2, max_gap: str = "24 hours") -> DataFrame:
+    """Series of a user's consecutive declined payments, and the payment that followed in time.
+
+    Counting the other payments before each row puts every series, with the
+    payment that ends it, in a group of its own; a user with a large share of
+    all rows is thus worked on in many tasks.
+    """
+    rows = (first_per_transaction_keep_nulls(cleaned)
+            .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+            .select("user_id", "merchant_id", "batch_file", "line_no", "timestamp", "amount",
+                    F.trim("status").alias("status"), _event_date().alias("_day")))
+    order = ["timestamp", "batch_file", "line_no"]
+    declined = F.coalesce(F.col("status") == "declined", F.lit(False))
+    gap = F.expr(f"interval {max_gap}")
+    rows = running_total(saved(rows), ["user_id"], "_day", order, F.when(declined, 0).otherwise(1), "_others")
+    series = Window.partitionBy("user_id", "_others").orderBy(*order)
+    starts = F.coalesce(F.col("timestamp") > F.lag("timestamp").over(series) + gap, F.lit(True))
+    following = F.struct(F.lead("timestamp").over(series).alias("timestamp"), F.lead("status").over(series).alias("status"),
+                         F.lead("amount").over(series).alias("amount"))
+    runs = (rows.withColumn("_starts", starts.cast("int")).withColumn("_next", following)
+            .withColumn("_run", F.sum("_starts").over(series)).filter(declined)
+            .groupBy("user_id", "_others", "_run")
+            .agg(F.min(F.struct(*order)).alias("_first"), F.max("timestamp").alias("last_declined"),
+                 F.count(F.lit(1)).alias("declines"), F.count_distinct("merchant_id").alias("merchants"),
+                 F.max_by("_next", F.struct(*order)).alias("_next")))
+    soon = F.col("_next.timestamp") <= F.col("last_declined") + gap
+    return (runs.filter(F.col("declines") >= min_declines)
+            .select("user_id", "_first.batch_file", "_first.line_no", F.col("_first.timestamp").alias("first_declined"),
+                    "last_declined", "declines", "merchants", F.when(soon, F.col("_next.status")).alias("next_status"),
+                    F.when(soon, F.col("_next.amount")).alias("next_amount")))

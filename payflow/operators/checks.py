@@ -138,6 +138,23 @@ def mask_payment_details(instruments: DataFrame) -> DataFrame:
                               stored.eqNullSafe(expected).alias("masked_ok"))
 
 
+def instrument_activity_check(instruments: DataFrame, as_of: str, idle_days: int = 60) -> DataFrame:
+    """Instruments whose status contradicts their use.
+
+    Active ones that were never used, have not been for ``idle_days`` before
+    ``as_of``, or do not say when; blocked ones without a failed attempt.
+    """
+    unused = F.date_diff(F.to_date(F.lit(as_of)), F.to_date("last_used"))
+    active = F.col("status") == "active"
+    finding = (F.when(active & F.col("last_used").isNull() & (F.col("transactions_count") == 0), "never_used")
+               .when(active & F.col("last_used").isNull(), "last_use_unknown")
+               .when(active & (unused > idle_days), "long_unused")
+               .when((F.col("status") == "blocked") & (F.col("failed_attempts") == 0), "no_failed_attempts"))
+    return (instruments.select("payment_method_id", "user_id", "status", finding.alias("finding"),
+                               unused.alias("unused_days"), "transactions_count", "failed_attempts")
+            .filter(F.col("finding").isNotNull()))
+
+
 def merchant_name_enrichment(dim_merchants: DataFrame, merchants: DataFrame) -> DataFrame:
     """Fill the dimension's merchant name from master data and compare categories."""
     master = merchants.select("merchant_id", F.col("company_name").alias("merchant_name"),
@@ -155,11 +172,9 @@ def orphan_references(raw: DataFrame, users: DataFrame, merchants: DataFrame,
                       instruments: DataFrame) -> DataFrame:
     """Ids used by transactions or instruments that have no master row."""
     def from_lines(id_col, master, master_id, ref_type):
-        lines = (raw.filter(F.col(id_col).isNotNull())
-                 .select(F.col(id_col).alias("id"), "batch_file", "line_no")
-                 .distinct())
+        lines = raw.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "batch_file", "line_no")
         orphans = lines.join(master.select(F.col(master_id).alias("id")), "id", "left_anti")
-        return orphans.groupBy("id").agg(
+        return orphans.distinct().groupBy("id").agg(
             F.count(F.lit(1)).alias("rows"), F.min("batch_file").alias("first_seen")
         ).select(F.lit(ref_type).alias("ref_type"), "id", "rows", "first_seen")
 

@@ -87,8 +87,3 @@ def clean_lines(raw: DataFrame, ordered: bool = False) -> DataFrame:
 def clean_transactions(raw: DataFrame, ordered: bool = False) -> DataFrame:
     """Cleaned rows: kept lines whose timestamp is NULL or parses (others are quarantined)."""
     return clean_lines(raw, ordered).filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-
-
-def rejected_timestamps(raw: DataFrame) -> DataFrame:
-    """Kept lines whose timestamp text cannot be parsed, as they were cleaned."""
-    return clean_lines(raw).filter(F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)

@@ -157,29 +157,6 @@ def reason_breakdown(screened: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w))
 
 
-def batch_metrics(raw: DataFrame, lines: DataFrame, screened: DataFrame) -> DataFrame:
-    """Per batch: loaded, deduplicated, rejected, cleaned, suspicious and normal counts.
-
-    ``lines`` are the kept lines with their ``_bad_timestamp`` flag and
-    ``screened`` the cleaned rows with their reason.
-    """
-    loaded = raw.groupBy("batch_file").agg(F.count(F.lit(1)).alias("loaded"))
-    kept = lines.groupBy("batch_file").agg(
-        F.count(F.lit(1)).alias("deduplicated"),
-        F.count_if(F.col(BAD_TIMESTAMP)).alias("rejected"))
-    flagged = screened.groupBy("batch_file").agg(
-        F.count(F.lit(1)).alias("cleaned"),
-        F.count("suspicion_reason").alias("suspicious"))
-    z = F.lit(0).cast("long")
-    return (loaded.join(kept, "batch_file", "left").join(flagged, "batch_file", "left")
-            .select("batch_file", "loaded",
-                    F.coalesce("deduplicated", z).alias("deduplicated"),
-                    F.coalesce("rejected", z).alias("rejected"),
-                    F.coalesce("cleaned", z).alias("cleaned"),
-                    F.coalesce("suspicious", z).alias("suspicious"))
-            .withColumn("normal", F.col("cleaned") - F.col("suspicious")))
-
-
 def rule_overlap(flags: DataFrame) -> DataFrame:
     """Rows and money per combination of independently fired rules."""
     return (flags.groupBy("r1", "r2", "r3", "r4", "r5")

@@ -56,13 +56,6 @@ def split_suspicious(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     return normal_rows(screened), suspicious_rows(screened)
 
 
-def sides(screened: DataFrame) -> DataFrame:
-    """Both sides of the split in one frame, tagged by ``side``, for checking."""
-    side = F.when(F.col("suspicion_reason").isNull(), F.lit("normal")).otherwise(
-        F.lit("suspicious"))
-    return screened.select(*CLEAN_COLUMNS, side.alias("side"), "suspicion_reason")
-
-
 def tag_lines(lines: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """Kept lines with their reason, where lines rejected for their timestamp never count.
 

@@ -3,8 +3,8 @@
 Each ``<query>.sql`` file beside this module is either complete, or begins
 with a ``-- uses:`` line naming shared files of common table expressions:
 ``screened_rows.sql`` (kept lines, cleaned rows, rule flags, screened and
-normal rows) and ``star_tables.sql`` (dimensions keyed in first-seen order and
-the facts).  After that line a file continues with ``SELECT`` or with further
+normal rows), ``star_tables.sql`` (dimensions keyed in first-seen order and the
+facts) and ``usd_amounts.sql`` (screened rows with US dollars).  After that line a file continues with ``SELECT`` or with further
 ``, name AS (...)`` expressions.  The tables are read as views named after them.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 HERE = os.path.dirname(__file__)
-SHARED = ("screened_rows", "star_tables")
+SHARED = ("screened_rows", "star_tables", "usd_amounts")
 USES = "-- uses:"
 
 

@@ -8,12 +8,12 @@ finds every key present and appends nothing.  There is one writer at a time.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.operators import star
-from payflow.schemas import ARRIVAL_ORDER
 from payflow.sources.scratch import saved
 
 
@@ -67,12 +67,11 @@ STAR_DDL = {
 }
 
 
-def create_star_schema(spark: SparkSession, warehouse: str, reset: bool = False) -> None:
-    """Create the five typed, empty tables; existing tables are kept unless ``reset``."""
+def create_star_schema(spark: SparkSession, warehouse: str) -> None:
+    """Create the five typed, empty tables; existing tables are kept.  To start anew, name a new folder."""
     for name, ddl in STAR_DDL.items():
-        if reset or read_warehouse_table(spark, warehouse, name) is None:
-            (spark.createDataFrame([], ddl).write.mode("overwrite")
-             .parquet(table_location(warehouse, name)))
+        if read_warehouse_table(spark, warehouse, name) is None:
+            spark.createDataFrame([], ddl).write.parquet(table_location(warehouse, name))
 
 
 def append(df: DataFrame, warehouse: str, name: str) -> int:
@@ -163,5 +162,31 @@ def warehouse_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
     return counts.unionByName(stacked)
 
 
-def ordered(df: DataFrame) -> DataFrame:
-    return df.orderBy(*ARRIVAL_ORDER)
+def audit_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Repeated keys, and facts whose keys have no member, in any stored warehouse.
+
+    One row ``table_name, constraint_name, violations`` per constraint.  A
+    repeated key counts its rows beyond the first; a NULL is a value like any
+    other.  Facts are counted per key before they meet a dimension, so a key
+    that most facts share is no problem.  Nothing is written; a table that was
+    never written counts as empty.
+    """
+    tables = {name: read_warehouse_table(spark, warehouse, name) for name in STAR_DDL}
+    tables = {name: spark.createDataFrame([], STAR_DDL[name]) if t is None else t for name, t in tables.items()}
+
+    def result(name: str, constraint: str, counts: DataFrame, violations: Column) -> DataFrame:
+        return counts.agg(F.coalesce(F.sum(violations), F.lit(0)).alias("violations")).select(
+            F.lit(name).alias("table_name"), F.lit(constraint).alias("constraint_name"), "violations")
+
+    found = []
+    for name, table in tables.items():
+        natural = star.NATURAL_KEYS[name]
+        primary = [star.SURROGATE_KEYS[name]] if name in star.SURROGATE_KEYS else natural
+        for constraint, keys in {"primary_key": primary, "unique": natural}.items():
+            if constraint == "primary_key" or keys != primary:
+                found.append(result(name, constraint, table.groupBy(*keys).count(), F.col("count") - 1))
+    for name in star.DIMENSIONS:
+        key = star.SURROGATE_KEYS.get(name, "time_key")
+        used = tables["fact_transactions"].filter(F.col(key).isNotNull()).groupBy(key).count()
+        found.append(result("fact_transactions", key, used.join(tables[name].select(key), key, "left_anti"), F.col("count")))
+    return reduce(DataFrame.unionByName, found)

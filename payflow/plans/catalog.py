@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payflow.functions.rules import DEFAULT_RULES
+from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.operators import analytics, checks, graph, models, reports, star, warehouse
-from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
+from payflow.operators.cleaning import clean_lines
 from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
-from payflow.operators.screening import normal_rows, rule_flags, screen
+from payflow.operators.screening import normal_rows, rule_flags, screen, tag_lines
+from payflow.plans import reconcile
 from payflow.plans.zones import Lake, read_side, read_zone, write_split, zone_assignments
 from payflow.plans.zones import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
@@ -102,11 +103,11 @@ def screen_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingest and load, then read back both quarantines: cleaning and loading."""
+    """Run ingest, set aside what the warehouse cannot take, and read back both quarantines."""
     lake = Lake(scratch_dir(spark, "lake"))
     _screen_job(raw_lines(spark, data_dir), lake, DEFAULT_RULES)
     wh = scratch_dir(spark, "warehouse")
-    warehouse.load_normal_rows(spark, read_zone(spark, lake, "processed"), wh)
+    warehouse.set_aside_failing(spark, read_zone(spark, lake, "processed"), wh)
     cols = ["batch_file", "line_no", "transaction_id", "stage", "reason"]
     return read_zone(spark, lake, "rejected").select(*cols).unionByName(
         warehouse.read_warehouse_table(spark, wh, warehouse.REJECTED_FACTS).select(*cols))
@@ -174,9 +175,7 @@ def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: loaded, deduplicated, rejected, cleaned, suspicious and normal lines."""
     raw = raw_lines(spark, data_dir)
-    lines = clean_lines(raw)
-    cleaned = lines.filter(~F.col(BAD_TIMESTAMP)).select(*CLEAN_COLUMNS)
-    return reports.batch_metrics(raw, lines, screen(cleaned, DEFAULT_RULES))
+    return reports.batch_metrics_from_tags(raw, tag_lines(clean_lines(raw), DEFAULT_RULES))
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,18 +292,37 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_time_key_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour key next to the key an exact-timestamp lookup would find, per fact."""
-    n = normal(spark, data_dir)
+    n = saved(normal(spark, data_dir).select("transaction_id", "timestamp", "amount", "status", "response_code",
+                                             "response_message", "batch_file", "line_no"))
     return star.exact_time_keys(star.fact_candidates(n), star.build_dimension(
         spark, "dim_time", n))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the processed zone of a fresh ingest run into a new warehouse folder."""
-    lake = Lake(scratch_dir(spark, "lake"))
+    _, wh = screened_and_loaded(spark, data_dir)
+    return warehouse.row_counts(spark, wh)
+
+
+def screened_and_loaded(spark: SparkSession, data_dir: str) -> tuple[Lake, str]:
+    """A new lake and warehouse folder holding all batches."""
+    lake, wh = Lake(scratch_dir(spark, "lake")), scratch_dir(spark, "warehouse")
     _screen_job(raw_lines(spark, data_dir), lake, DEFAULT_RULES)
-    wh = scratch_dir(spark, "warehouse")
     warehouse.load_normal_rows(spark, read_zone(spark, lake, "processed"), wh)
-    return warehouse.row_counts(spark, wh)
+    return lake, wh
+
+
+def lake_to_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, what became of every landed line on its way to the warehouse."""
+    return reconcile.reconciliation(spark, raw_lines(spark, data_dir), *screened_and_loaded(spark, data_dir))
+
+
+def reprocess_with_new_rules(spark: SparkSession, data_dir: str,
+                             rules: FraudRules = FraudRules(attempt_threshold=2, amount_column="amount_usd")) -> DataFrame:
+    """Lines that other fraud rules move: all batches screened again and the warehouse rebuilt."""
+    lake, wh = screened_and_loaded(spark, data_dir)
+    return reconcile.reprocess(spark, raw_lines(spark, data_dir), lake, wh, scratch_dir(spark, "warehouse"), rules,
+                               _table(spark, data_dir, "fx_rates"))
 
 
 def _loaded_warehouse(spark, data_dir):
@@ -488,3 +506,24 @@ def user_country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal rows from countries other than the user's first-seen country."""
     n = saved(normal(spark, data_dir))
     return analytics.user_country_drift(n, star.build_dimension(spark, "dim_users", n))
+
+
+def merchant_chargeback_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants ranked by the chargeback loss to expect from flagged but approved payments."""
+    return analytics.merchant_chargeback_exposure(screened_rows(spark, data_dir), _table(spark, data_dir, "merchants"),
+                                                  _table(spark, data_dir, "fx_rates"))
+
+
+def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a merchant sold over ten times its usual day."""
+    return analytics.merchant_volume_spikes(cleaned_rows(spark, data_dir), _table(spark, data_dir, "fx_rates"))
+
+
+def repeated_decline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users declined several times in a row, and whether a payment then went through."""
+    return analytics.repeated_decline_runs(cleaned_rows(spark, data_dir))
+
+
+def instrument_activity_check(spark: SparkSession, data_dir: str, as_of: str = "2026-09-30") -> DataFrame:
+    """Stored instruments whose status contradicts their use as of a day."""
+    return checks.instrument_activity_check(_table(spark, data_dir, "payment_instruments"), as_of)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from payflow.functions.columns import arrival_date
 from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.operators import reports
+from payflow.operators.analytics import with_usd
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
 from payflow.operators.screening import normal_rows, suspicious_rows, tag_lines
 from payflow.operators.warehouse import path_exists
@@ -90,11 +91,12 @@ def add_to_zone(rows: DataFrame, lake: Lake, name: str, run: int, partition_by:
 
 
 def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES,
-                   batches: DataFrame | None = None, partition_by: str = DAY) -> None:
+                   batches: DataFrame | None = None, partition_by: str = DAY, fx: DataFrame | None = None) -> None:
     """Clean, screen and route landed lines to the lake zones.
 
     ``raw`` is the landed data; ``batches`` (rows with a ``batch_file``)
-    limits the run to those batches.  Zones are partitioned by arrival day;
+    limits the run to those batches.  Rules on ``amount_usd`` need the rates
+    ``fx``.  Zones are partitioned by arrival day;
     ``partition_by="batch_file"`` gives one folder per batch instead, for small
     deployments that want a folder per landed file.  The tagged lines are
     persisted once so that the zone writes share one per-batch shuffle; the
@@ -103,7 +105,9 @@ def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES
     if batches is not None:
         raw = raw.join(batches.select("batch_file").distinct(), "batch_file", "left_semi")
     run = new_run()
-    tagged = tag_lines(clean_lines(raw, ordered=partition_by == DAY), rules).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = clean_lines(raw, ordered=partition_by == DAY)
+    lines = lines if fx is None else with_usd(lines, fx)
+    tagged = tag_lines(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, frame in zones_of(raw, tagged).items():  # metrics, which finish the run, come last
             add_to_zone(frame, lake, name, run, partition_by)

@@ -79,18 +79,5 @@ FACT_COLUMNS = ["transaction_id", "time_key", "user_key", "merchant_key", "payme
                 "processing_time_ms", "attempt_number", "status", "response_code",
                 "response_message", "is_international"]
 
-#: Length limits of the warehouse's text columns (characters).
-TEXT_LIMITS = {
-    "transaction_id": 50,
-    "status": 50,
-    "response_code": 10,
-    "response_message": 255,
-    "country": 5,
-    "device_type": 50,
-    "category": 100,
-    "payment_method": 100,
-    "payment_provider": 100,
-}
-
 #: Money columns of the fact table are NUMERIC(10,2): absolute values must stay below 10^8.
 MONEY_LIMIT = 100_000_000

@@ -169,3 +169,15 @@ def test_surrogate_keys_are_dense_across_many_partitions(spark):
         firsts.setdefault(r["merchant_id"], len(firsts) + 1)
     assert parts > 1
     assert got == firsts
+
+
+def test_audit_is_clean_after_a_load_and_finds_a_doubled_one(spark, workdir):
+    rows = normal_of(spark, _rows_three_batches())
+    warehouse.load_normal_rows(spark, rows, workdir)
+    assert not [r for r in warehouse.audit_warehouse(spark, workdir).collect() if r.violations]
+    facts = warehouse.read_warehouse_table(spark, workdir, "fact_transactions")
+    facts.limit(1).union(facts.limit(1).withColumn("user_key", F.lit(999).cast("long"))).checkpoint().write.mode(
+        "append").parquet(warehouse.table_location(workdir, "fact_transactions"))
+    found = {(r.table_name, r.constraint_name): r.violations
+             for r in warehouse.audit_warehouse(spark, workdir).collect() if r.violations}
+    assert found == {("fact_transactions", "primary_key"): 2, ("fact_transactions", "user_key"): 1}
