@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,6 +14,7 @@ _random = np.random.default_rng(20260101)
 #: A random number for each byte; A-Z get those of a-z.
 _BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -35,8 +38,16 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     found, starts, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while start < len(data):
         end = start + PIECE
-        if end < len(data):  # cut at white space; a longer word is cut in itself
-            end = max(data.rfind(c, start, end) for c in (b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c")) + 1 or end
+        if end < len(data):  # cut at white space
+            end = max(data.rfind(c, start, end + 1) for c in (b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c")) + 1
+            if not end:  # a word longer than a piece
+                space = _WHITE_SPACE.search(data, start + PIECE)
+                end = space.start() if space else len(data)
+                digest = hashlib.blake2b(data[start:end].lower(), digest_size=8).digest()
+                found.append(np.frombuffer(digest, np.uint64))
+                starts.append(np.array([start]))
+                start = end
+                continue
         piece = np.frombuffer(data, np.uint8, min(end, len(data)) - start, start)
         edges = np.flatnonzero(np.diff(_SPACE[piece], prepend=True, append=True))
         first, last = edges[::2], edges[1::2]

@@ -173,3 +173,12 @@ def test_cutting_patterns_serve_the_demand_with_little_waste():
     long = sum(n for s, n in demand.items() if s > 128)  # no two of these share a sequence
     least = max(long, -(-sum(s * n for s, n in demand.items()) // 256))
     assert sum(times for _, times in plan) <= 1.05 * least + 2
+
+
+def test_a_very_long_word_is_one_word():
+    from payflow.llm.shingles import PIECE, shingle_sets
+    for length in (PIECE - 1, PIECE, PIECE + 1, 3 * PIECE):
+        word = "Ab" * (length // 2) + "c" * (length % 2)
+        alone, later, other = shingle_sets([f"{word} b c d", f"x {word.lower()} b c d", f"{word}x b c d"], 4)
+        assert (len(alone), len(later), len(other)) == (1, 2, 1)
+        assert set(alone) <= set(later) and set(alone) != set(other)
