@@ -11,7 +11,9 @@ in the order of their rank within their length.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,34 +36,71 @@ TEXTS = 500  # that are tokenized at a time
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+#: Bytes that byte-level vocabularies write as the character of the same number; the others follow from 256 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _SHOWN} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)}.difference(_SHOWN)))}
+LONG_WORD = 200  # bytes; longer words take the time of their square in the fast encoder
+#: Lower-case letters (a-z, \u00df-\u00ff, \u0430-\u045f in UTF-8), which no normalization changes, then ASCII punctuation.
+PLAIN_WORD = re.compile(rb"^((?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf]|\xd0[\xb0-\xbf]|\xd1[\x80-\x9f])++)([!-/:-@\[-`{-~]*+)$", re.M)
+
+
+class LetterWords:
+    """Token ids of normalized words of letters, many times faster than the tokenizer itself.
+
+    A word's end, ``</w>`` in the vocabulary, is the blank after the word.  The
+    encoder merges by what a pair becomes, not by the pair.  That is the same
+    for merges learned one after another, which make each token from one pair.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        tokens = [*_BYTE_OF, *(c + "</w>" for c in _BYTE_OF), *merges]  # in the order in which they merge
+        if len(set(tokens)) < len(tokens):
+            raise ValueError(f"{path} makes a token from more than one pair")
+        ranks = {bytes(_BYTE_OF[c] for c in t.removesuffix("</w>")) + b" " * t.endswith("</w>"): n for n, t in enumerate(tokens)}
+        self.encoding = tiktoken.Encoding("letters", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.id_of = np.array([model["vocab"][t] for t in tokens], np.uint32)
+        self.ends_word = np.array([t.endswith("</w>") for t in tokens])
+
+    def ids(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids as unsigned 32-bit numbers."""
+        ranks = self.encoding.encode_to_numpy(b" ".join([*words, b""]).decode(), disallowed_special=())
+        ends = (4 * (np.flatnonzero(self.ends_word[ranks]) + 1)).tolist()
+        data = self.id_of[ranks].tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 class WordIds:
     """Token ids of whole texts, word by word, for tokenizers that never join words across white space."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.tokenizer = Tokenizer.from_file(path)
-        # A word of a-z alone is neither normalized nor split, which saves half the time.
-        self.plain = Tokenizer(self.tokenizer.model)
+        self.letters = LetterWords(path)
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    def _tokenize(self, words: set[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
 
+    def _learn(self, new: set[bytes]) -> None:
+        # Letters and the punctuation after them are tokenized apart.
+        parts = [(word, end) for word, end in PLAIN_WORD.findall(b"\n".join(new)) if len(word) <= LONG_WORD]
+        letters = list({word for word, _ in parts}.difference(self.known))
+        self.known.update(zip(letters, self.letters.ids(letters), strict=True))
+        self._tokenize({end for _, end in parts if end}.difference(self.known))
+        self.known.update([(word + end, self.known[word] + self.known[end]) for word, end in parts if end])
+        self._tokenize(new.difference(self.known))
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit numbers in the machine's order."""
         # The tokenizer lower-cases anyway; Python treats a capital sigma differently at a word's end.
         words = [(text if "\u03a3" in text else text.lower()).encode("utf-8", "replace").split() for text in texts]
         if len(self.known) > CACHE:
             self.known.clear()
-        new = set().union(*words).difference(self.known)
-        # Letters and a full stop or comma after them are tokenized apart.
-        ended = {w for w in new if w[-1:] in (b".", b",") and w[:-1].isalpha()}
-        rest = ((new - ended) | {part for w in ended for part in (w[:-1], w[-1:])}).difference(self.known)
-        plain = [w for w in rest if w.isalpha() and w.islower()]
-        self._learn(self.plain, plain)
-        self._learn(self.tokenizer, list(rest.difference(plain)))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
