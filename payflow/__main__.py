@@ -1,15 +1,21 @@
 """Command line: run the jobs with spark-submit or ``python -m payflow``.
 
     python -m payflow screen   --raw RAW.parquet --lake LAKE      (or --raw LANDING --csv)
+    python -m payflow create   --warehouse WAREHOUSE
     python -m payflow load     --lake LAKE --warehouse WAREHOUSE
     python -m payflow stream   --landing LANDING --lake LAKE --checkpoint CKPT [--interval 60s] [--flat]
+                               [--files-per-trigger N]
     python -m payflow query    NAME --data DATA_DIR --out OUT.parquet
+
+``screen`` and ``stream`` take the screening thresholds as ``--amount-threshold``,
+``--attempt-threshold`` and ``--frequency-threshold``.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.plans import catalog
 from payflow.plans.zones import Lake, read_zone, screen_batches
 from payflow.session import build_session
@@ -17,6 +23,17 @@ from payflow.sources.lake import read_landed_csv, read_raw_batches
 from payflow.operators import warehouse
 
 
+def add_thresholds(parser: argparse.ArgumentParser) -> None:
+    """Options for the thresholds of the screening rules."""
+    parser.add_argument("--amount-threshold", type=float, default=DEFAULT_RULES.amount_threshold)
+    parser.add_argument("--attempt-threshold", type=int, default=DEFAULT_RULES.attempt_threshold)
+    parser.add_argument("--frequency-threshold", type=int, default=DEFAULT_RULES.frequency_threshold)
+
+
+def rules_of(args: argparse.Namespace) -> FraudRules:
+    return FraudRules(args.amount_threshold, args.attempt_threshold, args.frequency_threshold)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="payflow")
     parser.add_argument("--master", default=None, help="Spark master; spark-submit sets it")
@@ -27,6 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--csv", action="store_true",
                    help="read one 25-column CSV file per batch (transactions_<arrival>.csv)")
     s.add_argument("--lake", required=True)
+    add_thresholds(s)
+    cr = sub.add_parser("create", help="create the empty tables of a warehouse; existing ones are kept")
+    cr.add_argument("--warehouse", required=True)
     ld = sub.add_parser("load", help="load the processed zone into the warehouse")
     ld.add_argument("--lake", required=True)
     ld.add_argument("--warehouse", required=True)
@@ -38,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--interval", default=None, help="poll interval; omit to run until caught up")
     st.add_argument("--flat", action="store_true",
                     help="landing holds one CSV file per batch instead of batch folders")
+    st.add_argument("--files-per-trigger", type=int, default=None,
+                    help="most files in a micro-batch, so that a first start works through a backlog in steps")
+    add_thresholds(st)
     q = sub.add_parser("query", help="run a named query and write its result as Parquet")
     q.add_argument("name")
     q.add_argument("--data", required=True)
@@ -47,15 +70,17 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "screen":
         raw = read_landed_csv(spark, args.raw) if args.csv else read_raw_batches(spark, args.raw)
-        screen_batches(raw, Lake(args.lake))
+        screen_batches(raw, Lake(args.lake), rules_of(args))
+    elif args.command == "create":
+        warehouse.create_star_schema(spark, args.warehouse)
     elif args.command == "load":
         warehouse.load_normal_rows(spark, read_zone(spark, Lake(args.lake), "processed"),
                                    args.warehouse)
     elif args.command == "stream":
         from payflow.streaming.ingest import StreamTargets, start_ingest_stream
         targets = StreamTargets(Lake(args.lake), args.checkpoint, args.warehouse)
-        start_ingest_stream(spark, args.landing, targets, available_now=args.interval is None,
-                            interval=args.interval or "60 seconds",
+        start_ingest_stream(spark, args.landing, targets, rules_of(args), available_now=args.interval is None,
+                            interval=args.interval or "60 seconds", max_files_per_trigger=args.files_per_trigger,
                             flat=args.flat).awaitTermination()
     elif args.command == "query":
         getattr(catalog, args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)

@@ -21,11 +21,12 @@ def test_screen_then_load_from_the_command_line(spark, workdir):
                      "retail,False,2024-01-02\n")
     lake, wh = os.path.join(workdir, "lake"), os.path.join(workdir, "warehouse")
     env = dict(os.environ, PYTHONPATH=ROOT)
-    for args in (["screen", "--raw", landing, "--csv", "--lake", lake],
+    for args in (["create", "--warehouse", wh],
+                 ["screen", "--raw", landing, "--csv", "--lake", lake, "--amount-threshold", "12"],
                  ["load", "--lake", lake, "--warehouse", wh]):
         subprocess.run([sys.executable, "-m", "payflow", "--master", "local[2]", *args],
                        check=True, env=env, cwd=workdir, capture_output=True, timeout=600)
     facts = spark.read.parquet(os.path.join(wh, "fact_transactions")).collect()
-    assert sorted(f.transaction_id for f in facts) == ["A", "C"]
+    assert sorted(f.transaction_id for f in facts) == ["A"]
     suspicious = spark.read.parquet(os.path.join(lake, "suspicious")).collect()
-    assert [s.transaction_id for s in suspicious] == ["B"]
+    assert sorted(s.transaction_id for s in suspicious) == ["B", "C"]

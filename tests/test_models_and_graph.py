@@ -94,6 +94,8 @@ def test_merchant_clusters_separate_distinct_behaviour(spark):
     assert len({clusters[m] for m in range(15)}) == 1
     assert len({clusters[m] for m in range(15, 20)}) == 1
     assert clusters[0] != clusters[19]
+    assert not any(r.is_outlier for r in out)
+    assert models.merchant_behaviour_clusters(screened.limit(0), merchants).collect() == []
 
 
 def test_approximate_queries_stay_within_their_error(spark):
