@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payflow.operators import star
@@ -38,11 +38,19 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
 
 
 def insert_if_absent(rows: DataFrame, target: DataFrame | None, keys: list[str],
-                     null_safe: bool = False) -> DataFrame:
+                     null_safe: bool = False, first_by: list[str] | None = None) -> DataFrame:
     """Rows of ``rows`` whose key is absent from ``target``.
 
-    ``rows`` holds one row per key, as the dimension and fact builders return.  Keys compare NULL-safely when asked.
+    ``rows`` holds one row per key, as the dimension and fact builders return;
+    for rows with repeated keys, ``first_by`` names the columns whose order
+    decides which one is inserted.  Keys compare NULL-safely when asked; else
+    rows with a NULL in their key equal no other and are all inserted.
     """
+    if first_by:
+        unequal = F.lit(False) if null_safe else reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*first_by))
+        first = rows.filter(~unequal).withColumn("__place", place).filter("__place = 1").drop("__place")
+        rows = first.unionByName(rows.filter(unequal))
     if target is None:
         return rows
     return rows.join(target.select(*keys), star.key_match(rows, target, keys, null_safe),

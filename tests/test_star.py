@@ -181,3 +181,13 @@ def test_audit_is_clean_after_a_load_and_finds_a_doubled_one(spark, workdir):
     found = {(r.table_name, r.constraint_name): r.violations
              for r in warehouse.audit_warehouse(spark, workdir).collect() if r.violations}
     assert found == {("fact_transactions", "primary_key"): 2, ("fact_transactions", "user_key"): 1}
+
+
+def test_of_repeated_new_keys_the_first_is_inserted(spark):
+    from payflow.operators.warehouse import insert_if_absent
+    rows = spark.createDataFrame([(1, 2, "late"), (1, 1, "early"), (2, 1, "known"), (None, 1, "x"), (None, 2, "y")],
+                                 "id int, place int, what string")
+    target = spark.createDataFrame([(2,)], "id int")
+    for null_safe, expected in ((False, ["early", "x", "y"]), (True, ["early", "x"])):
+        found = insert_if_absent(rows, target, ["id"], null_safe, first_by=["place"]).collect()
+        assert sorted(r.what for r in found) == expected
