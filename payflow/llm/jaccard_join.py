@@ -224,7 +224,10 @@ def similar_documents(documents: DataFrame, words: int = 4, similarity: str = "0
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with only one document of each group of similar ones, the one with the smallest id."""
+    """``documents`` with only one document of each group of similar ones, the one with the smallest id.
+
+    Similar are those with a Jaccard similarity of 0.8 or more over five-word shingles.
+    """
     documents = from_files(documents)
-    kept = similar_documents(documents).filter(F.col(ROW_KEY) == F.col("component_row")).select(ROW_KEY)
+    kept = similar_documents(documents, words=5, similarity="0.8").filter(F.col(ROW_KEY) == F.col("component_row")).select(ROW_KEY)
     return with_row_key(documents).join(kept, ROW_KEY, "left_semi").select(*documents.columns)

@@ -64,15 +64,15 @@ def test_only_lines_spread_over_sites_go_and_stay_once(spark):
         assert found[i].text == expected and found[i].size == "extra"
 
 
-def similar(rows):
+def similar(rows, size=4, percent=85):
     sets = []
     for _, text, _, _ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     ids = [[rows[j][0] for j in range(len(rows)) if group[j] == g and rows[j][0] is not None] for g in group]
     return [(row[0], len(s), min(own, default=None)) for row, s, own in zip(rows, sets, ids, strict=True)]
@@ -95,9 +95,16 @@ def test_similar_documents_match_brute_force(spark):
     expected = similar(rows)
     assert sorted(found, key=key) == sorted(expected, key=key)
     kept = [r.doc_id for r in jaccard_join.one_of_each_group(docs).collect()]
+    expected = similar(rows, 5, 80)
     assert len(kept) == len({c for _, n, c in expected if n}) + sum(n == 0 for _, n, _ in expected)
 
 
+def test_a_copy_with_a_fifth_more_words_is_left_out(spark):
+    text = prose(1, 100)
+    docs = documents(spark, [(1, text, "en", "a"), (2, f"{text} {prose(2, 20)}", "en", "b"), (3, prose(3, 100), "en", "a")])
+    assert sorted(r.doc_id for r in jaccard_join.one_of_each_group(docs).collect()) == [1, 3]
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage = prose(5, 90)
     rows = [(i, f"{prose(i + 50, 20 * i)} {passage[i:len(passage) - 9 * i]} {prose(i + 80, 30)} é{'ü' * i}", "en", "s") for i in range(14)]
