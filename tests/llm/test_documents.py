@@ -64,6 +64,18 @@ def test_only_lines_spread_over_sites_go_and_stay_once(spark):
         assert found[i].text == expected and found[i].size == "extra"
 
 
+def test_whole_footers_and_lines_between_blank_ones_go(spark):
+    footer = "\n\nabout us\nterms of use\ncontact\n\nshare\n\n"
+    rows = [(i, prose(i, 5) + footer + prose(i + 100, 5), "en", f"site{i}") for i in range(12)]
+    rows += [(100 + i, rows[3][1], "en", f"site{i}") for i in range(40)]  # copies do not hide it
+    menu = "our menu\n"  # of one site, one page of which others copied
+    rows += [(200 + i, menu + prose(i + 300, 5), "en", "site0") for i in range(5)]
+    rows += [(300 + i, menu + prose(300, 5), "en", f"site{i}") for i in range(12)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_spread_lines(documents(spark, rows)).collect()}
+    for i, text, _, _ in rows:
+        assert found[i] == (text.replace(footer, "\n\n\n\n") if 0 < i < 200 else text)
+
+
 def similar(rows, size=4, percent=85):
     sets = []
     for _, text, _, _ in rows:
