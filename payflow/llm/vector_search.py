@@ -4,6 +4,9 @@ Each curve projects the vectors to a few random directions, shifts them and
 orders them by their place on a Hilbert curve, where neighbours in space are
 mostly close.  Spark cuts each order into blocks.  A query is compared exactly
 with the blocks around its own on every curve, and the best of all are merged.
+Equal vectors are one point of the curves and one search; their ids are attached
+to what was found, so a large group of copies neither fills blocks nor hides
+its members from each other.
 
 How many blocks that takes depends on the data, so it is measured: a bounded
 sample of the queries is answered by comparing it with every vector, and the
@@ -125,18 +128,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     """
     scratch = Scratch(vectors.sparkSession, "nearest")
     usable = comparable(vectors.filter(F.col("vec_id").isNotNull())).select("vec_id", "embedding", is_query.alias("asks"))
-    usable = scratch.save(usable.groupBy("vec_id").agg(F.min(F.struct("embedding", "asks")).alias("v")).select("vec_id", "v.*"))
-    # Of equal vectors, only the k + 1 smallest ids can be among the nearest of any query.
+    usable = scratch.save(usable.groupBy("vec_id").agg(F.min(F.struct("embedding", "asks")).alias("v")).select("vec_id", "v.*")
+                          .withColumn("copy_of", F.xxhash64("embedding")))
+    # Of equal vectors, only the k + 1 smallest ids can be among the nearest of any query; the first stands for all.
     copies = Window.partitionBy("copy_of").orderBy("vec_id")
-    stored = scratch.save(usable.withColumn("copy_of", F.xxhash64("embedding")).withColumn("copy", F.row_number().over(copies))
-                          .filter(F.col("copy") <= k + 1).select("vec_id", "embedding"))
-    queries = usable.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-
-    placed = usable.select("vec_id", "embedding").mapInPandas(
+    ids = scratch.save(usable.select("copy_of", "vec_id").withColumn("copy", F.row_number().over(copies))
+                       .filter(F.col("copy") <= k + 1))
+    first = ids.filter("copy = 1").select("copy_of", F.col("vec_id").alias("first"))
+    stored = scratch.save(usable.join(first.select(F.col("first").alias("vec_id")), "vec_id", "left_semi")
+                          .select("vec_id", "embedding", "copy_of"))
+    asks = usable.filter("asks").select(F.col("vec_id").alias("asked_by"), "copy_of")
+    queries = scratch.save(stored.join(asks, "copy_of", "left_semi")
+                           .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), "copy_of"))
+    stored = stored.drop("copy_of")
+
+    placed = stored.mapInPandas(
         _curve_keys(curves, seed), "curve int, key long, vec_id long, embedding array<float>")
     placed = scratch.save(placed.select("curve", "key", "vec_id").withColumn("part", F.shiftright("key", DIRECTIONS * BITS - 12)))
     blocks = scratch.save(running_total(placed, ["curve"], "part", ["key", "vec_id"], F.lit(1), "place")
                           .select("curve", "vec_id", F.expr(f"place div {BLOCK}").alias("block")))
+    queries, searches = queries.drop("copy_of"), queries.select("query_id", "copy_of")
     sample = queries.sort(F.xxhash64("query_id")).limit(sample_queries)
     reach = int(np.ceil(_window(blocks, sample, stored, k, recall)))
 
@@ -148,4 +159,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
         return _nearest(queries, vectors, k)
 
     found = asked.groupBy("curve", "block").cogroup(held.groupBy("on", "at")).applyInPandas(search, FOUND)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    itself = searches.select("query_id", F.col("query_id").alias("vec_id"), F.lit(0.0).alias("score"))
+    copies = ids.join(first, "copy_of").select(F.col("first").alias("vec_id"), F.col("vec_id").alias("copy_id"))
+    found = (_ranked(found, k).drop("rank").unionByName(itself).join(copies, "vec_id")
+             .select("query_id", F.col("copy_id").alias("vec_id"), "score"))
+    answers = (_ranked(found, k + 1).drop("rank").join(searches, "query_id").join(asks, "copy_of")
+               .filter(F.col("vec_id") != F.col("asked_by")).select(F.col("asked_by").alias("query_id"), "vec_id", "score"))
+    return _ranked(answers, k).select("query_id", "rank", "vec_id", "score")

@@ -43,6 +43,18 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert np.allclose([f[3] for f in found], [e[3] for e in expected])
 
 
+def test_a_group_of_copies_larger_than_the_window_finds_its_members(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 8)
+    places = np.arange(4000) / 1000  # along a line, so few blocks hold the neighbours
+    places[2000:2150] = 2
+    rows = [(i, [float(x), 1.0], None, None) for i, x in enumerate(places)]
+    asks = (F.col("vec_id") % 40 == 0) | (F.col("vec_id") == 2149)
+    found = vector_search.nearest_neighbours(spark.createDataFrame(rows, VECTORS), asks, k=3).collect()
+    assert len(found) == 3 * 101
+    for query, expected in ((2149, [2000, 2001, 2002]), (2120, [2000, 2001, 2002]), (2000, [2001, 2002, 2003])):
+        assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [(i, 0) for i in expected]
+
+
 def test_similar_vectors_match_brute_force(spark):
     points, rows, odd = made_up_vectors()
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
