@@ -3,9 +3,10 @@
 Every two neighbouring words of a text are joined, as a hash, with the places
 of the same two words in the templates.  A match votes for its diagonal: the
 template's start in the text.  A phrase whose pairs all vote for one diagonal
-stands there word for word.  For notices, votes on neighbouring diagonals are
-added up, so a word more or less does not hide them, and a notice counts if
-enough of its pairs are found in a span of about its length.
+stands there word for word.  For notices, neighbouring diagonals are merged into
+one span, so a word more or less does not hide them.  The span is then verified
+against the template: enough different pairs of the notice must be in it, and
+all words that name the license.
 """
 
 from __future__ import annotations
@@ -36,20 +37,27 @@ NOTICES = {
     "this work is licensed under the gnu general public license": "gpl",
     "this work is dedicated to the public domain": "public-domain",
 }
+#: Words that tell licenses apart; a notice that has them is found only with them.
+NAMES = {"mit", "apache", "creative", "commons", "attribution", "cc", "by", "nc", "sa", "mozilla",
+         "gnu", "general", "domain"}
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MIN_FOUND = 0.8  # share of a notice's word pairs
 SHIFT = 2  # words between diagonals that are merged
 
 
 def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``pair, template, label, is_phrase, pairs, place``: a row for every two neighbouring template words."""
+    """``pair, template, label, is_phrase, pairs, names, place``: a row for every two neighbouring template words.
+
+    ``names`` are the places of the words that name the license.
+    """
     rows = []
     for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
         words = re.findall(WORD, text)
-        rows += [(a, b, number, label, number < len(phrases), len(words) - 1, place)
+        rows += [(a, b, number, label, number < len(phrases), len(words) - 1,
+                  [at for at, word in enumerate(words) if word in NAMES], place)
                  for place, (a, b) in enumerate(zip(words, words[1:], strict=False))]
     return (spark.createDataFrame(rows, "a string, b string, template int, label string, is_phrase boolean, "
-                                        "pairs int, place int")
+                                        "pairs int, names array<int>, place int")
             .withColumn("pair", F.xxhash64("a", "b")).drop("a", "b"))
 
 
@@ -80,12 +88,15 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     votes = (pairs.join(F.broadcast(templates), "pair", "left")  # the templates are a fixed, short list
              .filter(F.col("template").isNotNull() | (F.coalesce("word_no", F.lit(0)) == 0))
              .withColumn("start", F.col("word_no") - F.col("place"))
-             .groupBy("row", "doc_id", "n_words", "template", "label", "is_phrase", "pairs", "start")
-             .agg(F.count(F.lit(1)).alias("votes")))
+             .groupBy("row", "doc_id", "n_words", "template", "label", "is_phrase", "pairs", "names", "start")
+             .agg(F.count(F.lit(1)).alias("votes"), F.collect_set("place").alias("places")))
     near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-SHIFT, SHIFT)
     exact = F.col("is_phrase") & (F.col("votes") == F.col("pairs"))
-    share = F.when(exact, 1.0).when(~F.col("is_phrase"), F.least(F.lit(1.0), F.sum("votes").over(near) / F.col("pairs")))
-    found = votes.withColumn("share", share).withColumn("exact", F.coalesce(exact, F.lit(False)))
+    # A pair found twice in a span counts once.
+    span = F.array_distinct(F.flatten(F.collect_list("places").over(near)))
+    named = F.forall("names", lambda at: F.array_contains("span", at) | F.array_contains("span", at - 1))
+    found = (votes.withColumn("span", span).withColumn("exact", F.coalesce(exact, F.lit(False)))
+             .withColumn("share", F.when(exact, 1.0).when(~F.col("is_phrase") & named, F.size("span") / F.col("pairs"))))
     verified = F.coalesce(F.col("share") >= MIN_FOUND, F.lit(False))
 
     def joined(condition):

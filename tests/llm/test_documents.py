@@ -42,6 +42,14 @@ def test_languages_of_one_family_are_told_apart_on_unseen_documents(spark):
     assert [r.lang_pred for r in found if r.doc_id is None] == ["fr"] and all(0 <= r.score <= 1 for r in found)
 
 
+def test_notices_need_different_pairs_and_the_name_of_the_license(spark):
+    rows = [(1, "Licensed under CC BY (CC BY 4.0)", None, None), (2, "Licensed under CC BY-NC 4.0", None, None),
+            (3, "This source code form is subject to the terms of the Eclipse Public License", None, None),
+            (4, "This source code form is subject to the terms of the Mozilla Public License", None, None)]
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, rows)).collect()}
+    assert found == {1: "cc-by", 2: "cc-by,cc-by-nc", 3: "", 4: "mpl"}
+
+
 def test_license_phrases_and_notices(spark):
     text = "CC-BY, cc by! All rights\nreserved. Released under the MIT license"
     rows = [(1, text, "en", "a"), (1, text, "en", "a"), (2, None, None, None), (3, "cc", None, None),
