@@ -171,9 +171,12 @@ def language_predictions(documents: DataFrame) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language can be told; a NULL ``lang`` gets the predicted one.
 
-    A document goes only if it has no text or no letter in it.
+    A document goes only if it has no text or no letter in it.  Where no
+    document has a ``lang`` to learn from, a missing one stays NULL.
     """
     model = train(documents.filter(F.col("doc_id").isNotNull() & ~held_out()))
-    found = documents.withColumn("__found", predicted_language(model, F.col("text"))["lang"])
-    return (found.filter(F.col("__found") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "__found")).drop("__found"))
+    documents = documents.filter(F.col("text").rlike(r"\p{L}"))
+    if not model.families:
+        return documents
+    found = F.nullif(predicted_language(model, F.col("text"))["lang"], F.lit(UNDETERMINED))
+    return documents.withColumn("lang", F.coalesce("lang", found))

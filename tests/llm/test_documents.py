@@ -42,6 +42,12 @@ def test_languages_of_one_family_are_told_apart_on_unseen_documents(spark):
     assert [r.lang_pred for r in found if r.doc_id is None] == ["fr"] and all(0 <= r.score <= 1 for r in found)
 
 
+def test_documents_stay_where_no_language_can_be_learned(spark):
+    rows = [(i, prose(i, 20), None, "s") for i in range(12)] + [(20, "12 !!", None, "s"), (21, None, None, "s")]
+    kept = language_id.keep_identified(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(i, None) for i in range(12)]
+
+
 def test_notices_need_different_pairs_and_the_name_of_the_license(spark):
     rows = [(1, "Licensed under CC BY (CC BY 4.0)", None, None), (2, "Licensed under CC BY-NC 4.0", None, None),
             (3, "This source code form is subject to the terms of the Eclipse Public License", None, None),
