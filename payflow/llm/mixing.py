@@ -5,7 +5,8 @@ into blocks of equally many words.  The schedule walks the golden-ratio points
 0.618, 0.236, 0.854, ... through the cumulative target shares: each point picks
 the source whose share it falls into, so every stretch of the mix holds all
 sources in nearly their target proportions.  The n-th slot of a source takes
-its n-th block; a source wanted beyond its size starts over once.
+its n-th block; a source wanted beyond its size starts over once.  The schedule
+runs until every source has its target; slots of a source that is done stay empty.
 """
 
 from __future__ import annotations
@@ -52,13 +53,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
 
 
 def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """``source_no, block, slot``: the source of every slot of the mix and its rank there."""
+    """``source_no, block, slot``: the source of every slot of the mix and its rank there.
+
+    Every source gets a slot for each of its blocks at least.
+    """
     spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    slots = int(total // block_words) + 1
+    targets = targets.select("source_no", F.ceil(F.round("target") / block_words).alias("blocks"))
+    total = targets.agg(F.sum("blocks")).first()[0] or 0
+    slots = 2 * total  # n golden-ratio points leave no gap of 1.9 / n, so each block's share of the interval has one
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    shares = (targets.withColumn("end", F.sum("target").over(upto) / (total or 1.0))
-              .withColumn("start", F.col("end") - F.col("target") / (total or 1.0))
+    shares = (targets.withColumn("end", F.sum("blocks").over(upto) / (total or 1))
+              .withColumn("start", (F.sum("blocks").over(upto) - F.col("blocks")) / (total or 1))
               .select("source_no", "start", "end",
                       F.explode(F.sequence(F.floor(F.col("start") * CELLS), F.floor(F.col("end") * CELLS))).alias("cell")))
     points = (spark.range(slots).withColumnRenamed("id", "slot")
@@ -75,8 +80,9 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     """What the mix takes of every document, one row per row of ``documents``.
 
     Columns: ``__row_key, doc_id, source, size, source_size, target, taken``
-    (words, repeats counted) and ``first_slot``, where in the mix the document
-    first appears (NULL if it is not taken).  A NULL text has size 0, a NULL
+    (words, repeats counted), ``first_slot``, where in the mix the document
+    first appears (NULL if it is not taken), and ``slots``, where each pass
+    through its source begins it.  A NULL text has size 0, a NULL
     source is a source of its own, and equal rows count each for themselves.
     Only a source's last block is cut, so each source gives its rounded target.
     """
@@ -91,26 +97,29 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     # The source's stream runs through its documents up to twice and ends at the target.
     passes = placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
-    pieces = (passes.select(ROW_KEY, "source_no", begin.alias("from"),
+    pieces = (passes.select(ROW_KEY, "source_no", "pass", begin.alias("from"),
                             F.least(begin + F.col("size"), F.round("target").cast("long")).alias("to"))
               .filter("`from` < `to`")
               .withColumn("block", F.explode(F.expr(f"sequence(`from` div {block_words}, (`to` - 1) div {block_words})")))
               .withColumn("words", F.least("to", (F.col("block") + 1) * block_words)
                           - F.greatest("from", F.col("block") * block_words)))
-    taken = (pieces.join(_schedule(targets, block_words), ["source_no", "block"], "left")
-             .groupBy(ROW_KEY).agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot")))
+    taken = (pieces.join(_schedule(targets, block_words), ["source_no", "block"])
+             .groupBy(ROW_KEY, "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+             .groupBy(ROW_KEY).agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"),
+                                   F.array_sort(F.collect_list("slot")).alias("slots")))
     return (placed.join(taken, ROW_KEY, "left")
             .select(ROW_KEY, "doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))
+                    F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot", "slots"))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix as documents: each as often as it was taken, rounded to whole documents.
+    """The mix as documents, in its order: each as often as it was taken, rounded to whole documents.
 
     Documents without words are in no block and stay out of the mix.
     """
     documents = from_files(documents)
-    copies = mix(documents).select(ROW_KEY, F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
+    copies = mix(documents).select(ROW_KEY, F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"),
+                                   F.col("slots").alias("__slots"))
     return (with_row_key(documents).join(copies.filter("__copies > 0"), ROW_KEY)
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-            .select(*documents.columns))
+            .withColumn("__slot", F.explode(F.slice("__slots", F.lit(1), F.col("__copies"))))
+            .sort("__slot", ROW_KEY).select(*documents.columns))

@@ -169,6 +169,15 @@ def test_mix_reaches_its_targets(spark):
     assert target["c"] == pytest.approx(1.5 * sum(sizes.values()) - 2 * sum(sizes[s] for s in ("a", "b", None)))
 
 
+def test_mix_is_interleaved_by_its_schedule(spark):
+    rows = [(i, prose(i, 50), "en", "abc"[i % 3]) for i in range(300)] + [(900, "one word more", "en", "tiny")]
+    docs = documents(spark, rows)
+    slots = {r.doc_id: list(r.slots or []) for r in mixing.mix(docs).collect()}
+    mixed = mixing.mixed_documents(docs).collect()
+    order = [slots[r.doc_id].pop(0) for r in mixed]
+    assert order == sorted(order) and {r.source for r in mixed[:len(mixed) // 2]} >= {"a", "b", "c"}
+
+
 def test_targets_below_every_limit_follow_the_weights(spark):
     sizes = spark.createDataFrame([("a", 600), ("b", 500), ("c", 300), ("c", 100)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, weights=(3, 2, 1), share=1.0).collect()}
