@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from payflow.llm import (
-    jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes, vector_dedup,
+    jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes, token_files, vector_dedup,
     vector_search, warc,
 )
 from payflow.sources.scratch import Scratch
@@ -73,3 +76,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of vectors with a cosine similarity of 0.95 or more."""
     return vector_dedup.similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+@F.pandas_udf(LongType())
+def _ids_crc32(tokens: pd.Series) -> pd.Series:
+    return pd.Series([zlib.crc32(ids.astype("<u4").tobytes()) for ids in tokens], dtype="int64")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents as files, read them back and describe every document's."""
+    path = Scratch(spark, "tokens").new_path()
+    token_files.write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", _ids_crc32("tokens").alias("ids_crc32"))
