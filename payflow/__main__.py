@@ -5,6 +5,7 @@
     python -m payflow load     --lake LAKE --warehouse WAREHOUSE
     python -m payflow stream   --landing LANDING --lake LAKE --checkpoint CKPT [--interval 60s] [--flat]
                                [--files-per-trigger N]
+    python -m payflow compact  --lake LAKE --to NEW_LAKE
     python -m payflow query    NAME --data DATA_DIR --out OUT.parquet
 
 ``screen`` and ``stream`` take the screening thresholds as ``--amount-threshold``,
@@ -17,6 +18,7 @@ import argparse
 
 from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.plans import catalog
+from payflow.plans.compaction import compact_zones
 from payflow.plans.zones import Lake, read_zone, screen_batches
 from payflow.session import build_session
 from payflow.sources.lake import read_landed_csv, read_raw_batches
@@ -61,6 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--files-per-trigger", type=int, default=None,
                     help="most files in a micro-batch, so that a first start works through a backlog in steps")
     add_thresholds(st)
+    cp = sub.add_parser("compact", help="merge the small files of a lake's zones into a new lake")
+    cp.add_argument("--lake", required=True)
+    cp.add_argument("--to", required=True)
     q = sub.add_parser("query", help="run a named query and write its result as Parquet")
     q.add_argument("name")
     q.add_argument("--data", required=True)
@@ -82,6 +87,8 @@ def main(argv: list[str] | None = None) -> None:
         start_ingest_stream(spark, args.landing, targets, rules_of(args), available_now=args.interval is None,
                             interval=args.interval or "60 seconds", max_files_per_trigger=args.files_per_trigger,
                             flat=args.flat).awaitTermination()
+    elif args.command == "compact":
+        compact_zones(spark, Lake(args.lake), Lake(args.to))
     elif args.command == "query":
         getattr(catalog, args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)
 

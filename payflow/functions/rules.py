@@ -7,6 +7,7 @@ each predicate is wrapped in ``coalesce(..., false)``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -34,6 +35,36 @@ REASONS = {
 }
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A reason for suspicion and the condition on a cleaned row that gives it.
+
+    The condition may also use ``USER_BATCH_ROWS``.  NULL counts as false.
+    """
+
+    reason: str
+    condition: Column
+
+
+class RuleList:
+    """A caller's own rules in order: of those that fire, the last one wins."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self.rules = tuple(rules)
+
+    def reason(self) -> Column:
+        """The reason of the last rule that fires, else NULL."""
+        if not self.rules:
+            return F.lit(None).cast("string")
+        last, *earlier = reversed(self.rules)
+        return reduce(lambda found, rule: found.when(rule.condition, F.lit(rule.reason)), earlier, F.when(last.condition, F.lit(last.reason)))
+
+    def fired(self) -> Column:
+        """The reasons of all rules that fire, in order."""
+        reasons = [F.when(rule.condition, F.lit(rule.reason)) for rule in self.rules]
+        return F.filter(F.array(*reasons).cast("array<string>"), lambda reason: reason.isNotNull())
+
+
 @dataclass(frozen=True)
 class FraudRules:
     """Thresholds of the screening rules. All comparisons are strict."""
@@ -62,14 +93,14 @@ class FraudRules:
         }
         return {code: F.coalesce(p, F.lit(False)) for code, p in raw.items()}
 
+    def as_list(self) -> RuleList:
+        """The five rules in order, to add others to or to change their order."""
+        conditions = self.predicates()
+        return RuleList([Rule(REASONS[code], conditions[code]) for code in RULE_CODES])
+
     def reason(self) -> Column:
         """The winning reason text: the last firing rule in R1..R5 order, else NULL."""
-        preds = self.predicates()
-        expr = None
-        for code in reversed(RULE_CODES):
-            expr = (F.when(preds[code], F.lit(REASONS[code])) if expr is None
-                    else expr.when(preds[code], F.lit(REASONS[code])))
-        return expr
+        return self.as_list().reason()
 
 
 DEFAULT_RULES = FraudRules()

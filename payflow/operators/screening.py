@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payflow.functions.rules import DEFAULT_RULES, USER_BATCH_ROWS, FraudRules
+from payflow.functions.rules import DEFAULT_RULES, USER_BATCH_ROWS, FraudRules, RuleList
 from payflow.schemas import CLEAN_COLUMNS
 
 
@@ -20,13 +20,18 @@ def with_user_batch_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn(USER_BATCH_ROWS, F.count("user_id").over(per_user))
 
 
-def screen(cleaned: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+def screen(cleaned: DataFrame, rules: FraudRules | RuleList = DEFAULT_RULES) -> DataFrame:
     """Every cleaned column plus ``suspicion_reason`` (NULL when no rule fires)."""
     return (with_user_batch_rows(cleaned)
             .withColumn("suspicion_reason", rules.reason())
             .drop(USER_BATCH_ROWS))
 
 
+def fired_reasons(screened: DataFrame, rules: RuleList) -> DataFrame:
+    """``batch_file, line_no``, the reasons of all rules that fire and the winner's, per screened row."""
+    return with_user_batch_rows(screened).select("batch_file", "line_no", rules.fired().alias("fired_reasons"), "suspicion_reason")
+
+
 def rule_flags(cleaned: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """Every cleaned column plus booleans ``r1``..``r5``, each rule judged on its own."""
     flagged = with_user_batch_rows(cleaned)
@@ -56,7 +61,7 @@ def split_suspicious(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     return normal_rows(screened), suspicious_rows(screened)
 
 
-def tag_lines(lines: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+def tag_lines(lines: DataFrame, rules: FraudRules | RuleList = DEFAULT_RULES) -> DataFrame:
     """Kept lines with their reason, where lines rejected for their timestamp never count.
 
     ``lines`` come from ``clean_lines`` (with the ``_bad_timestamp`` flag).

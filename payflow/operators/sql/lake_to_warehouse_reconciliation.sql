@@ -3,7 +3,7 @@
   SELECT batch_file, line_no FROM normal
   WHERE transaction_id IS NULL OR amount IS NULL
     OR coalesce(abs(TRY_CAST(amount AS DECIMAL(22,2))) >= 100000000, true)
-    OR length(status) > 50 OR length(response_code) > 10 OR length(response_message) > 255
+    OR length(transaction_id) > 50 OR length(status) > 50 OR length(response_code) > 10 OR length(response_message) > 255
 ),
 landed AS (SELECT batch_file, count(*) AS landed FROM raw_transactions GROUP BY batch_file),
 lines_found AS (

@@ -5,7 +5,7 @@
          WHEN amount IS NULL THEN 'null_amount'
          WHEN TRY_CAST(amount AS DECIMAL(22,2)) IS NULL
               OR abs(TRY_CAST(amount AS DECIMAL(22,2))) >= 100000000 THEN 'amount_out_of_range'
-         WHEN length(status) > 50 OR length(response_code) > 10 OR length(response_message) > 255
+         WHEN length(transaction_id) > 50 OR length(status) > 50 OR length(response_code) > 10 OR length(response_message) > 255
               THEN 'text_too_long' END AS reason
   FROM normal
 )

@@ -39,7 +39,7 @@ f_rows AS (
   SELECT * FROM normal
   WHERE transaction_id IS NOT NULL AND amount IS NOT NULL
     AND abs(TRY_CAST(amount AS DECIMAL(22,2))) < 100000000
-    AND coalesce(length(status) <= 50, true) AND coalesce(length(response_code) <= 10, true)
+    AND length(transaction_id) <= 50 AND coalesce(length(status) <= 50, true) AND coalesce(length(response_code) <= 10, true)
     AND coalesce(length(response_message) <= 255, true)
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY batch_file, line_no) = 1
 ),

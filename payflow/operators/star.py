@@ -183,7 +183,7 @@ def load_violation(normal: DataFrame) -> Column:
             .when(F.col("amount").isNull() | F.isnan("amount"), F.lit("null_amount"))
             .when(amount.isNull() | (F.abs(amount) >= MONEY_LIMIT),
                   F.lit("amount_out_of_range"))
-            .when((F.length("status") > 50) | (F.length("response_code") > 10)
+            .when((F.length("transaction_id") > 50) | (F.length("status") > 50) | (F.length("response_code") > 10)
                   | (F.length("response_message") > 255), F.lit("text_too_long")))
 
 

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payflow.functions.rules import DEFAULT_RULES, FraudRules
-from payflow.operators import analytics, checks, graph, models, reports, star, warehouse
+from payflow.functions.rules import DEFAULT_RULES, FraudRules, Rule, RuleList
+from payflow.operators import analytics, blanking, checks, graph, models, reports, star, warehouse
 from payflow.operators.cleaning import clean_lines
 from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
-from payflow.operators.screening import normal_rows, rule_flags, screen, tag_lines
-from payflow.plans import reconcile
+from payflow.operators.screening import fired_reasons, normal_rows, rule_flags, screen, tag_lines
+from payflow.plans import compaction, reconcile
 from payflow.plans.zones import Lake, read_side, read_zone, write_split, zone_assignments
 from payflow.plans.zones import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
@@ -102,6 +102,36 @@ def screen_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_assignments(spark, lake)
 
 
+def rules_with_three_ds() -> RuleList:
+    """The usual rules, with one for high amounts without 3-D Secure in the middle."""
+    *first, international, frequency = DEFAULT_RULES.as_list().rules
+    unsecured = Rule("Monto alto sin 3-D Secure", ~F.col("three_ds_verified") & (F.col("amount") > 500))
+    return RuleList([*first, unsecured, international, frequency])
+
+
+def screen_with_own_rules(spark: SparkSession, data_dir: str, rules: RuleList | None = None) -> DataFrame:
+    """Screen all batches into a new lake by a caller's own ordered rules; per row, all reasons and the winner's."""
+    rules = rules or rules_with_three_ds()
+    lake = Lake(scratch_dir(spark, "lake"))
+    _screen_job(raw_lines(spark, data_dir), lake, rules)
+    stored = read_zone(spark, lake, "processed").withColumn("suspicion_reason", F.lit(None).cast("string"))
+    return fired_reasons(stored.unionByName(read_zone(spark, lake, "suspicious")), rules)
+
+
+def compact_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen all batches twice, compact the zones into a new lake and report its batches, rows and files."""
+    lake, compacted = Lake(scratch_dir(spark, "lake")), Lake(scratch_dir(spark, "compacted"))
+    for _ in range(2):
+        _screen_job(raw_lines(spark, data_dir), lake, DEFAULT_RULES)
+    compaction.compact_zones(spark, lake, compacted)
+    return compaction.stored_files(spark, compacted)
+
+
+def inject_nulls(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """All landed lines with currencies and addresses blanked in a set share, to test their cleaning."""
+    return blanking.inject_nulls(raw_lines(spark, data_dir), {"currency": 0.005, "ip_address": 0.01}, seed)
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, set aside what the warehouse cannot take, and read back both quarantines."""
     lake = Lake(scratch_dir(spark, "lake"))

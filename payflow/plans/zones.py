@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payflow.functions.columns import arrival_date
-from payflow.functions.rules import DEFAULT_RULES, FraudRules
+from payflow.functions.rules import DEFAULT_RULES, FraudRules, RuleList
 from payflow.operators import reports
 from payflow.operators.analytics import with_usd
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
@@ -90,7 +90,7 @@ def add_to_zone(rows: DataFrame, lake: Lake, name: str, run: int, partition_by:
      .write.mode("append").partitionBy(partition_by).parquet(lake.zone(name)))
 
 
-def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules = DEFAULT_RULES,
+def screen_batches(raw: DataFrame, lake: Lake, rules: FraudRules | RuleList = DEFAULT_RULES,
                    batches: DataFrame | None = None, partition_by: str = DAY, fx: DataFrame | None = None) -> None:
     """Clean, screen and route landed lines to the lake zones.
 
