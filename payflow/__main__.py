@@ -19,7 +19,7 @@ import argparse
 from payflow.functions.rules import DEFAULT_RULES, FraudRules
 from payflow.plans import catalog
 from payflow.plans.compaction import compact_zones
-from payflow.plans.zones import Lake, read_zone, screen_batches
+from payflow.plans.zones import Lake, load_new_batches, screen_batches
 from payflow.session import build_session
 from payflow.sources.lake import read_landed_csv, read_raw_batches
 from payflow.operators import warehouse
@@ -79,8 +79,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "create":
         warehouse.create_star_schema(spark, args.warehouse)
     elif args.command == "load":
-        warehouse.load_normal_rows(spark, read_zone(spark, Lake(args.lake), "processed"),
-                                   args.warehouse)
+        load_new_batches(spark, Lake(args.lake), args.warehouse)
     elif args.command == "stream":
         from payflow.streaming.ingest import StreamTargets, start_ingest_stream
         targets = StreamTargets(Lake(args.lake), args.checkpoint, args.warehouse)

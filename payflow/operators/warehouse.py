@@ -57,6 +57,33 @@ def insert_if_absent(rows: DataFrame, target: DataFrame | None, keys: list[str],
                      "left_anti")
 
 
+LOOKUP_ROWS = 1_000_000  # keys of one load that every task may hold
+LOOKUP_RANGES = 32
+
+
+def absent_facts(candidates: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """The ``candidates`` whose transaction id no stored fact has.
+
+    A load's ids lie in a few ranges, which the stored files' own statistics
+    (facts are written in order of their id) turn into a few row groups to read.
+    Up to ``LOOKUP_ROWS`` candidates travel to those rows, so the history is
+    neither shuffled nor read in full; a larger first load joins both sides.
+    """
+    if facts is None:
+        return candidates
+    ids = candidates.select("transaction_id")
+    part = F.spark_partition_id().alias("part")
+    ranges = (ids.repartitionByRange(LOOKUP_RANGES, "transaction_id").groupBy(part)
+              .agg(F.min("transaction_id"), F.max("transaction_id"), F.count(F.lit(1))).collect())
+    if not ranges:
+        return candidates
+    near = reduce(Column.__or__, [F.col("transaction_id").between(low, high) for _, low, high, _ in ranges])
+    known = facts.filter(near).select("transaction_id")
+    if sum(count for *_, count in ranges) <= LOOKUP_ROWS:
+        known = known.join(F.broadcast(ids), "transaction_id", "left_semi")
+    return candidates.join(known, "transaction_id", "left_anti")
+
+
 #: Spark types of the five star-schema tables (money as NUMERIC(10,2), keys as bigint).
 STAR_DDL = {
     "dim_time": "time_key int, full_timestamp timestamp_ntz, date date, year int, quarter int, "
@@ -85,7 +112,10 @@ def create_star_schema(spark: SparkSession, warehouse: str) -> None:
 def append(df: DataFrame, warehouse: str, name: str) -> int:
     """Append ``df`` to table ``name``; returns the rows written, counted during the write."""
     seen = Observation(f"append_{name}")
-    (df.select(*star.TABLE_COLUMNS[name]).observe(seen, F.count(F.lit(1)).alias("rows"))
+    rows = df.select(*star.TABLE_COLUMNS[name])
+    if name == "fact_transactions":  # so that a later load finds ids by the files' statistics
+        rows = rows.repartitionByRange("transaction_id").sortWithinPartitions("transaction_id")
+    (rows.observe(seen, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").parquet(table_location(warehouse, name)))
     return int(seen.get["rows"])
 
@@ -110,15 +140,17 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
         appended[name] = append(new, warehouse, name)
     appended["rejected_facts"] = set_aside_failing(spark, normal, warehouse)
     dims = {n: read_warehouse_table(spark, warehouse, n) for n in star.DIMENSIONS}
-    candidates = star.fact_candidates(normal)
-    existing_facts = read_warehouse_table(spark, warehouse, "fact_transactions")
-    candidates = insert_if_absent(candidates, existing_facts, ["transaction_id"])
+    candidates = saved(star.fact_candidates(normal), "candidates")
+    candidates = absent_facts(candidates, read_warehouse_table(spark, warehouse, "fact_transactions"))
     fact = star.resolve_fact(candidates, dims["dim_users"], dims["dim_merchants"],
                              dims["dim_payment_methods"])
     appended["fact_transactions"] = append(fact, warehouse, "fact_transactions")
     return appended
 
 
+#: Batches that were loaded, and the ingest run whose rows they had then.
+LOADED_BATCHES = "loaded_batches"
+
 #: Quarantine of normal rows the fact table cannot take, with the first failed check.
 REJECTED_FACTS = "rejected_facts"
 REJECTED_FACT_COLUMNS = ["batch_file", "line_no", "transaction_id", "stage", "reason"]

@@ -21,7 +21,7 @@ from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
 from payflow.operators.screening import fired_reasons, normal_rows, rule_flags, screen, tag_lines
 from payflow.plans import compaction, reconcile
-from payflow.plans.zones import Lake, read_side, read_zone, write_split, zone_assignments
+from payflow.plans.zones import Lake, load_new_batches, read_side, read_zone, write_split, zone_assignments
 from payflow.plans.zones import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
 from payflow.session import scratch_dir
@@ -338,7 +338,7 @@ def screened_and_loaded(spark: SparkSession, data_dir: str) -> tuple[Lake, str]:
     """A new lake and warehouse folder holding all batches."""
     lake, wh = Lake(scratch_dir(spark, "lake")), scratch_dir(spark, "warehouse")
     _screen_job(raw_lines(spark, data_dir), lake, DEFAULT_RULES)
-    warehouse.load_normal_rows(spark, read_zone(spark, lake, "processed"), wh)
+    load_new_batches(spark, lake, wh)
     return lake, wh
 
 

@@ -33,9 +33,10 @@ from payflow.operators import reports
 from payflow.operators.analytics import with_usd
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
 from payflow.operators.screening import normal_rows, suspicious_rows, tag_lines
-from payflow.operators.warehouse import path_exists
+from payflow.operators.warehouse import LOADED_BATCHES, load_normal_rows, path_exists, read_warehouse_table, table_location
 from payflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from payflow.sources.lake import write_zone
+from payflow.sources.scratch import saved
 
 ZONES = ("processed", "suspicious", "rejected", "metrics")
 #: Partition column of the zones written by the batch job.
@@ -123,6 +124,31 @@ def latest_only(rows: DataFrame, spark: SparkSession, lake: Lake) -> DataFrame:
     return rows.join(latest, ["batch_file", RUN], "left_semi")
 
 
+def load_new_batches(spark: SparkSession, lake: Lake, folder: str) -> dict[str, int]:
+    """Load the normal rows of batches that the warehouse ``folder`` has not seen yet, and remember them.
+
+    Only the arrival days of those batches are read.  A batch that was screened
+    again is loaded again, which adds what was not normal before.  A load that
+    stops halfway is repeated by the next one and completes it.
+    """
+    if not path_exists(spark, lake.zone("metrics")):
+        return {}
+    runs = spark.read.parquet(lake.zone("metrics")).groupBy("batch_file").agg(F.max(RUN).alias(RUN))
+    loaded = read_warehouse_table(spark, folder, LOADED_BATCHES)
+    new = saved(runs if loaded is None else runs.join(loaded, ["batch_file", RUN], "left_anti"), "new-batches")
+    days = [day for day, in new.select(arrival_date("batch_file")).distinct().collect()]  # as many as days
+    if not days:
+        return {}
+    if path_exists(spark, lake.zone("processed")):
+        stored = spark.read.schema(T.StructType([*PROCESSED_SCHEMA.fields, T.StructField(RUN, T.LongType()), T.StructField(DAY, T.DateType())]))
+        rows = stored.parquet(lake.zone("processed")).filter(F.col(DAY).isin(days))
+        appended = load_normal_rows(spark, saved(rows.join(new, ["batch_file", RUN], "left_semi").select(*CLEAN_COLUMNS), "new-rows"), folder)
+    else:
+        appended = {}
+    new.select("batch_file", RUN).write.mode("append").parquet(table_location(folder, LOADED_BATCHES))
+    return appended
+
+
 def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """Read a zone back with its declared schema; an absent zone reads as empty."""
     schema = {"processed": PROCESSED_SCHEMA, "suspicious": SUSPICIOUS_SCHEMA,
