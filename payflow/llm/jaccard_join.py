@@ -1,10 +1,12 @@
-"""Link documents whose word-shingle sets overlap, by a dual walk over signature-tree nodes.
+"""Link documents whose word-shingle sets overlap, by a dual walk down a signature tree.
 
 Where many sets share a rare shingle, they are gathered in nodes; any other set
-is a node of its own.  A node holds the OR of its sets' token bitmaps and the range of their sizes, which bound how much
-any of its sets can overlap with any set of another node.  Only node pairs that
-share a shingle they cannot miss are visited, those whose bound is too small are
-pruned, and the sets of the others are compared exactly.
+is a node of its own.  A node holds the OR of its sets' token bitmaps and the
+range of their sizes, which bound how much any of its sets can overlap with any
+set of another node.  Only node pairs that share a shingle they cannot miss are
+visited.  Where the bound of a pair is high enough, the walk goes down to its
+sets, which have larger bitmaps of their own.  The sets that may still be linked
+form small groups, and only there are shingles compared, each set's once.
 
 Two sets with Jaccard similarity t or more share a token among the first
 ``n - ceil(t n) + 1`` of each in any common order, so no link is lost.  The order
@@ -29,10 +31,14 @@ from payflow.operators.graph import connected_components
 from payflow.sources.scratch import Scratch
 
 BITS = 4096  # of a node's token bitmap
+BITS_PER_TOKEN = 4  # of a set's own bitmap, at least
 COMMON_TOKENS = 200_000  # most frequent shingles that every task knows
 TEXTS = 2000  # whose shingles a task holds at a time
 LEAF_FROM = 32  # sets that share a token, from which on they share leaves
 LEAF_TOKENS = 1 << 15  # shingles in such a leaf, about
+VISITORS = 1000  # nodes whose sets a task compares with those of one node
+GROUP_TOKENS = 1 << 21  # shingles that a task compares at a time, about
+CELLS = 1 << 24  # bytes of bitmaps that are compared at a time
 BROADCAST_ROWS = 1_000_000  # row keys of 8 bytes
 
 SETS = f"{ROW_KEY} long, doc_id long, n_shingles long, set_id long, token long, uses long"
@@ -95,19 +101,30 @@ def _contents(words: int):
 
 
 def _bitmaps(words: int):
-    """``set_id, n, lost, bits``: a set's token bitmap and how many tokens share a bit with another."""
+    """``set_id, n, lost, bits, node_lost, node_bits``: a set's token bitmaps and how many tokens share a bit with another.
+
+    The first bitmap grows with the set, the second is the same size for all.
+    """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for own in shingle_sets(batch["text"], words):
-                bits = np.zeros(BITS, bool)
-                bits[own % np.uint64(BITS)] = True
-                rows.append((_set_id(own), len(own), len(own) - int(bits.sum()), np.packbits(bits).tobytes()))
-            yield pd.DataFrame(rows, columns=["set_id", "n", "lost", "bits"])
+                row = [_set_id(own), len(own)]
+                for size in (max(64, 1 << (BITS_PER_TOKEN * len(own) - 1).bit_length()), BITS):
+                    bits = np.zeros(size, bool)
+                    bits[own % np.uint64(size)] = True
+                    row += [len(own) - int(bits.sum()), np.packbits(bits).tobytes()]
+                rows.append(row)
+            yield pd.DataFrame(rows, columns=["set_id", "n", "lost", "bits", "node_lost", "node_bits"])
 
     return read
 
 
+def _folded(bitmaps: np.ndarray, size: int) -> np.ndarray:
+    """Rows of bitmaps as smaller ones of ``size`` bytes over the same tokens."""
+    return np.bitwise_or.reduce(bitmaps.reshape(len(bitmaps), -1, size), axis=1)
+
+
 @F.pandas_udf(BinaryType())
 def _union(bitmaps: pd.Series) -> pd.Series:
     return pd.Series([np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in own]).tobytes() for own in bitmaps])
@@ -125,29 +142,89 @@ def _can_link(threshold: float):
     return bound
 
 
+def _two_can_link(threshold: float):
+    """As ``_can_link``, for pairs of single sets with bitmaps of any size; of two sizes, the smaller one's loss counts."""
+    @F.pandas_udf("boolean")
+    def bound(a: pd.Series, b: pd.Series, lost_a: pd.Series, lost_b: pd.Series, sizes: pd.Series) -> pd.Series:
+        fits = []
+        for one, other, lost_one, lost_other, size in zip(a, b, lost_a, lost_b, sizes, strict=True):
+            least = min(len(one), len(other))
+            both = _folded(np.frombuffer(one, np.uint8)[None], least) & _folded(np.frombuffer(other, np.uint8)[None], least)
+            lost = lost_one if len(one) == least else lost_other
+            fits.append(int(np.bitwise_count(both).sum()) + lost >= threshold / (1 + threshold) * size - 1e-6)
+        return pd.Series(fits, dtype=bool)
+
+    return bound
+
+
+def _may_link(threshold: float):
+    """``a, b``: pairs that connect all sets of a node and its visitors that their bitmaps and sizes let link."""
+    def compare(hosts: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+        group, links = np.arange(len(hosts) + len(visitors)), []
+        ids = np.concatenate([hosts["set_id"], visitors["set_id"]]).astype(np.int64)
+        own = {size: np.flatnonzero(hosts["bits"].str.len() == size) for size in hosts["bits"].str.len().unique()}
+        for size, guests in visitors.reset_index(drop=True).groupby(visitors["bits"].str.len().to_numpy()):
+            there = np.frombuffer(b"".join(guests["bits"]), np.uint8).reshape(len(guests), size)
+            for own_size, rows in own.items():
+                least = min(size, own_size)
+                here = np.frombuffer(b"".join(hosts["bits"].iloc[rows]), np.uint8).reshape(len(rows), own_size)
+                here, there_too = _folded(here, least), _folded(there, least)
+                lost, n = guests["lost"].to_numpy(), guests["n"].to_numpy()
+                step = max(1, CELLS // here.size)
+                for at in range(0, len(guests), step):
+                    both = np.bitwise_count(there_too[at:at + step, None] & here[None]).sum(axis=2, dtype=np.int64)
+                    extra = hosts["lost"].to_numpy()[rows][None] if own_size <= size else lost[at:at + step, None]
+                    m, k = n[at:at + step, None], hosts["n"].to_numpy()[rows][None]
+                    fits = (both + extra >= threshold / (1 + threshold) * (m + k) - 1e-6) & (np.minimum(m, k) >= threshold * np.maximum(m, k) - 1e-6)
+                    for guest in np.flatnonzero(fits.any(axis=1)):
+                        place = len(hosts) + int(guests.index[at + guest])
+                        near = rows[fits[guest]]
+                        near = near[ids[near] != ids[place]]
+                        groups, first = np.unique(group[near], return_index=True)
+                        new = groups != group[place]
+                        links += [(ids[place], ids[near[f]]) for f in first[new]]
+                        if new.any():
+                            group[np.isin(group, groups)] = group[place]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return compare
+
+
 def _links(threshold: Fraction):
-    """``a, b``: links that connect what the sets of a node pair connect, at most one per set."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            links = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                members = [*left, *(right if right is not None else ())]
-                sets = [np.frombuffer(m["tokens"], np.uint64) for m in members]
-                sizes = np.array(list(map(len, sets)))
-                if len(sets) == 2:
-                    overlap = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]])
-                else:
-                    _, place = np.unique(np.concatenate(sets), return_inverse=True)
-                    held = np.zeros((len(sets), place.max() + 1), np.float32)
-                    held[np.repeat(np.arange(len(sets)), sizes), place] = 1
-                    overlap = np.triu(held @ held.T, 1).astype(np.int64)
-                union = sizes[:, None] + sizes[None, :] - overlap
-                root = list(range(len(sets)))
-                for i, j in np.argwhere(threshold.denominator * overlap >= threshold.numerator * union).tolist():
-                    if i < j and root[i] != root[j]:
-                        links.append((members[i]["set_id"], members[j]["set_id"]))
-                        root = [root[i] if r == root[j] else r for r in root]
-            yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+    """``a, b``: links that connect what the sets of a group connect, at most one per set."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = sorted(((np.frombuffer(tokens, np.uint64), set_id) for set_id, tokens in zip(rows["set_id"], rows["tokens"], strict=True)),
+                      key=lambda own: len(own[0]))
+        known, uses = np.unique(np.concatenate([own for own, _ in sets]), return_counts=True)
+        root, links = list(range(len(sets))), []
+
+        def find(place: int) -> int:
+            while root[place] != place:
+                root[place] = place = root[root[place]]
+            return place
+
+        holders: dict[int, dict[int, list[int]]] = {}  # sets by their first tokens and connected group
+        for place, (own, set_id) in enumerate(sets):
+            needed, tried = -(-threshold.numerator * len(own) // threshold.denominator), set()
+            rare_first = own[np.argsort(uses[np.searchsorted(known, own)], kind="stable")]
+            groups = [holders.setdefault(token, {}) for token in rare_first[:len(own) - needed + 1].tolist()]
+            for others in groups:
+                for group, members in others.items():
+                    for other in members:
+                        if find(group) == find(place):
+                            break
+                        theirs = sets[other][0]
+                        if other in tried or len(theirs) < needed:
+                            continue
+                        tried.add(other)
+                        overlap = len(np.intersect1d(own, theirs, assume_unique=True))
+                        if threshold.denominator * overlap >= threshold.numerator * (len(own) + len(theirs) - overlap):
+                            links.append((sets[other][1], set_id))
+                            root[find(other)] = find(place)
+            mine = find(place)
+            for others in groups:
+                others.setdefault(mine, []).append(place)
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
     return compare
 
@@ -189,29 +266,53 @@ def similar_documents(documents: DataFrame, words: int = 4, similarity: str = "0
         chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
         return texts.join(chosen, ROW_KEY, "left_semi").select("text")
 
-    nodes = scratch.save(texts_of(members).mapInPandas(_bitmaps(words), "set_id long, n int, lost int, bits binary")
-                         .join(members, "set_id").groupBy("leaf")
-                         .agg(F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"),
-                              F.max("lost").alias("lost"), F.collect_list("bits").alias("bits"))
-                         .withColumn("bits", _union("bits")))
+    sets = scratch.save(texts_of(members).mapInPandas(_bitmaps(words), "set_id long, n int, lost int, bits binary, node_lost int, node_bits binary")
+                        .join(members, "set_id"))
+    nodes = scratch.save(sets.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"), F.max("node_lost").alias("lost"),
+        F.collect_list("node_bits").alias("bits")).withColumn("bits", _union("bits")))
     visits = shared.join(members, "set_id").select("token", "leaf").distinct()
     pairs = (visits.withColumnRenamed("leaf", "a").join(visits.withColumnRenamed("leaf", "b"), "token")
              .filter("a < b").select("a", "b").distinct())
-    a, b = (nodes.select(F.col("leaf").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in nodes.columns[1:])) for x in "ab")
     t = float(threshold)
     near = (F.col("most_a") >= t * F.col("least_b") - 1e-6) & (F.col("most_b") >= t * F.col("least_a") - 1e-6)
-    pairs = scratch.save(pairs.join(a, "a").join(b, "b").filter(near)
-                         .filter(_can_link(t)("bits_a", "bits_b", F.greatest("lost_a", "lost_b"), F.col("least_a") + F.col("least_b")))
-                         .select("a", "b"))
-    visited = pairs.select(F.explode(F.array("a", "b")).alias("leaf")).union(nodes.filter("sets > 1").select("leaf"))
-    members = scratch.save(members.join(visited, "leaf", "left_semi"))
-    leaves = scratch.save(texts_of(members).mapInPandas(_contents(words), "set_id long, tokens binary").join(members, "set_id")
-                          .groupBy("leaf").agg(F.collect_list(F.struct("set_id", "tokens")).alias("members")))
-    left, right = (leaves.select(F.col("leaf").alias(x), F.col("members").alias(y)) for x, y in (("a", "left"), ("b", "right")))
-    compare, schema = _links(threshold), "a long, b long"
-    within = leaves.filter(F.size("members") > 1).select(F.col("members").alias("left"), F.lit(None).cast("array<long>").alias("right"))
-    across = pairs.join(left, "a").join(right, "b").select("left", "right")
-    links = within.mapInPandas(compare, schema).union(across.mapInPandas(compare, schema))
+
+    def of_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for x in "ab":
+            pairs = pairs.join(nodes.select(F.col("leaf").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)), x)
+        return pairs
+
+    pairs = of_both(of_both(pairs, "sets", "least", "most").filter(near), "lost", "bits")
+    pairs = scratch.save(pairs.filter(_can_link(t)("bits_a", "bits_b", F.greatest("lost_a", "lost_b"), F.col("least_a") + F.col("least_b")))
+                         .select(F.when(F.col("sets_a") >= F.col("sets_b"), F.col("a")).otherwise(F.col("b")).alias("host"),
+                                 F.when(F.col("sets_a") >= F.col("sets_b"), F.col("b")).otherwise(F.col("a")).alias("visitor"),
+                                 F.greatest("sets_a", "sets_b").alias("sets"))
+                         .union(nodes.filter("sets > 1").select("leaf", "leaf", "sets")))
+
+    # Down to the sets: those of a node meet those of its visitors, which are dealt over several tasks if they are many.
+    bitmaps, single = sets.drop("node_lost", "node_bits"), pairs.filter("sets = 1").select("host", "visitor")
+    for node, x in (("host", "a"), ("visitor", "b")):
+        single = single.join(bitmaps.select(F.col("leaf").alias(node), *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "n", "lost", "bits"))), node)
+    single = single.filter(_two_can_link(t)("bits_a", "bits_b", "lost_a", "lost_b", F.col("n_a") + F.col("n_b")))
+    pairs = pairs.filter("sets > 1")
+    parts = pairs.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("parts"))
+    hosts = (parts.select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+             .join(bitmaps.withColumnRenamed("leaf", "host"), "host"))
+    visitors = (pairs.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("visitor"), "parts")).select("host", "part", "visitor")
+                .join(bitmaps.withColumnRenamed("leaf", "visitor"), "visitor")
+                .select(*(F.col(c).alias(c) for c in ("host", "part", "set_id", "n", "lost", "bits"))))
+    met = hosts.groupBy("host", "part").cogroup(visitors.groupBy("host", "part")).applyInPandas(_may_link(t), "a long, b long")
+    edges = scratch.save(met.union(single.select("set_id_a", "set_id_b")))
+    groups = connected_components(edges).join(sets.select("set_id", "n"), F.col("node") == F.col("set_id")).select("set_id", "component", "n")
+
+    # A group with more shingles than a task holds is cut into blocks, and every two blocks meet.
+    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("blocks"))
+    groups = scratch.save(groups.join(blocks, "component").select("set_id", "component", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")))
+    meeting = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(other, "block").alias("first"), F.greatest(other, "block").alias("second")))).alias("meeting")
+    contents = texts_of(groups).mapInPandas(_contents(words), "set_id long, tokens binary").join(groups, "set_id")
+    links = scratch.save(contents.select("component", meeting, "set_id", "tokens").groupBy("component", "meeting")
+                         .applyInPandas(_links(threshold), "a long, b long"))
     components = connected_components(links)
 
     placed = (rows.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -3,14 +3,18 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
+from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from cases import SCHEMA, documents, odd_documents, prose
 from tokenizers import Tokenizer
 
 from payflow.llm import jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes
+from payflow.llm.shingles import shingle_sets
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -104,6 +108,19 @@ def similar(rows, size=4, percent=85):
     return [(row[0], len(s), min(own, default=None)) for row, s, own in zip(rows, sets, ids, strict=True)]
 
 
+def test_many_short_texts_of_one_template_stay_apart_in_little_memory():
+    rows, common = [], [f"word{k}" for k in range(3)]
+    rng = np.random.default_rng(4)
+    for number in range(20_000):
+        rows.append((number, " ".join([*common, *(f"w{k}" for k in rng.integers(0, 500, 4)), *common])))
+    sets = list(shingle_sets([text for _, text in rows], 4))
+    group = pd.DataFrame({"set_id": range(len(rows)), "tokens": [own.tobytes() for own in sets]})
+    tracemalloc.start()
+    links = jaccard_join._links(Fraction("0.85"))(group)
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20 and len(links) < 100
+    tracemalloc.stop()
+
+
 def test_similar_documents_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(r.doc_id, r.text, r.lang, r.source) for r in odd_documents(spark).collect()]
