@@ -1,19 +1,19 @@
 """Mix sources to target weights with a low-discrepancy schedule of equal-sized blocks.
 
 Every source is a stream of its documents in a shuffled, repeatable order, cut
-into blocks of equally many words.  The schedule walks the golden-ratio points
-0.618, 0.236, 0.854, ... through the cumulative target shares: each point picks
-the source whose share it falls into, so every stretch of the mix holds all
-sources in nearly their target proportions.  The n-th slot of a source takes
-its n-th block; a source wanted beyond its size starts over once.  The schedule
-runs until every source has its target; slots of a source that is done stay empty.
+into blocks of equally many words.  All blocks lie on one line, source after
+source, as long as their targets.  The schedule visits the line in van der Corput
+order (the bits of the slot's number, reversed, are the place), so every stretch
+of the mix holds all sources in nearly their target proportions, and each block
+has exactly one slot, however many there are.  The n-th slot of a source takes its
+n-th block; a source wanted beyond its size starts over once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payflow.llm.rows import ROW_KEY, from_files, text_or_empty, with_row_key
@@ -21,8 +21,7 @@ from payflow.operators.running import running_total
 from payflow.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-GOLDEN_RATIO = 0.6180339887498949
-CELLS = 1 << 10  # equal parts of the unit interval, to find a point's source by an equality join
+CELLS = 1 << 10  # equal parts of all blocks, to find a block's source by an equality join
 MAX_REPEATS = 2
 
 
@@ -52,25 +51,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
             .select("source", "source_no", "source_size", "target"))
 
 
-def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """``source_no, block, slot``: the source of every slot of the mix and its rank there.
+def slot_of(place: Column, places: int) -> Column:
+    """When the van der Corput sequence over at least ``places`` places visits ``place``."""
+    bits = max(1, (places - 1).bit_length())
+    return F.conv(F.reverse(F.lpad(F.bin(place), bits, "0")), 2, 10).cast("long")
 
-    Every source gets a slot for each of its blocks at least.
-    """
-    spark = targets.sparkSession
+
+def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
+    """``source_no, block, slot``: a slot of the mix for each block of every source."""
     targets = targets.select("source_no", F.ceil(F.round("target") / block_words).alias("blocks"))
     total = targets.agg(F.sum("blocks")).first()[0] or 0
-    slots = 2 * total  # n golden-ratio points leave no gap of 1.9 / n, so each block's share of the interval has one
+    cell = -(-total // CELLS) or 1
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    shares = (targets.withColumn("end", F.sum("blocks").over(upto) / (total or 1))
-              .withColumn("start", (F.sum("blocks").over(upto) - F.col("blocks")) / (total or 1))
-              .select("source_no", "start", "end",
-                      F.explode(F.sequence(F.floor(F.col("start") * CELLS), F.floor(F.col("end") * CELLS))).alias("cell")))
-    points = (spark.range(slots).withColumnRenamed("id", "slot")
-              .withColumn("point", F.pmod((F.col("slot") + 1) * GOLDEN_RATIO, F.lit(1.0)))
-              .withColumn("cell", F.floor(F.col("point") * CELLS)))
-    picked = (points.join(shares, "cell").filter((F.col("point") >= F.col("start")) & (F.col("point") < F.col("end")))
-              .select("source_no", "slot", F.shiftright("slot", 16).alias("part")))
+    lines = (targets.withColumn("end", F.sum("blocks").over(upto)).withColumn("start", F.col("end") - F.col("blocks")).filter("blocks > 0")
+             .select("source_no", "start", "end", F.explode(F.expr(f"sequence(start div {cell}, (end - 1) div {cell})")).alias("cell")))
+    picked = (targets.sparkSession.range(total).withColumnRenamed("id", "place").withColumn("cell", F.expr(f"place div {cell}"))
+              .join(lines, "cell").filter((F.col("place") >= F.col("start")) & (F.col("place") < F.col("end")))
+              .select("source_no", slot_of(F.col("place"), total).alias("slot")).withColumn("part", F.shiftright("slot", 16)))
     return (running_total(picked, ["source_no"], "part", ["slot"], F.lit(1), "block")
             .select("source_no", "block", "slot"))
 
