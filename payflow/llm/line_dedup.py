@@ -26,7 +26,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
     ``line``, ``site`` and ``whole`` (the document's text) are hashes; white space
     at either end of a line does not count.
     """
-    lines = F.transform(F.split(text_or_empty("text"), "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+$", "")))
+    lines = F.transform(F.split(text_or_empty("text"), "\n"), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
     hashed = with_row_key(documents.select("doc_id", "source", "text")).select(
         ROW_KEY, "doc_id", F.when(F.col("source").isNotNull(), F.xxhash64("source")).alias("site"),
         F.xxhash64("text").alias("whole"), F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line))).alias("hashes"))
