@@ -102,9 +102,9 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     def joined(condition):
         return F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
 
-    return found.groupBy("row", "doc_id", "n_words").agg(
+    return found.groupBy("row", "doc_id", F.col("n_words").cast("long").alias("n_words")).agg(
         F.count(F.when(F.col("exact"), 1)).alias("n_base"),
-        F.min(F.when(F.col("exact"), F.col("start"))).alias("first_word"),
-        F.max(F.when(F.col("exact"), F.col("start"))).alias("last_word"),
+        F.min(F.when(F.col("exact"), F.col("start"))).cast("long").alias("first_word"),
+        F.max(F.when(F.col("exact"), F.col("start"))).cast("long").alias("last_word"),
         joined(F.col("exact")).alias("base_labels"), joined(verified).alias("labels"),
         F.coalesce(F.max(F.when(verified, F.col("share"))), F.lit(0.0)).alias("score")).drop("row")

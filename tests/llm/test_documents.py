@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from cases import SCHEMA, documents, odd_documents, prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payflow.llm import jaccard_join, language_id, license_scan, line_dedup, mixing, packing, repeated_bytes
@@ -71,6 +72,24 @@ def test_license_phrases_and_notices(spark):
     assert found[4][6] == "bsd" and found[4][2] == 0
 
 
+def test_every_block_has_a_slot_of_its_own_however_many_there_are(spark):
+    total = 10**12 + 7
+    places = spark.range(total - 5000, total).withColumn("slot", mixing.slot_of(F.col("id"), total))
+    assert places.select("slot").distinct().count() == 5000
+    targets = spark.createDataFrame([(1, 5000.0), (2, 1.0), (3, 0.0), (4, 9000.0), (5, 3.0)], "source_no int, target double")
+    found = mixing._schedule(targets, 10).collect()
+    blocks = {n: sorted(r.block for r in found if r.source_no == n) for n in range(1, 6)}
+    assert blocks == {1: [*range(500)], 2: [0], 3: [], 4: [*range(900)], 5: [0]}
+    first = sorted(found, key=lambda r: r.slot)[:140]
+    assert 45 <= sum(r.source_no == 1 for r in first) <= 55  # every stretch has the target shares
+
+
+def test_indented_lines_are_the_same_line(spark):
+    rows = [(i, f"{prose(i, 5)}\n{chr(9) * (i % 2)}about this site \n{prose(i + 100, 5)}", "en", f"site{i}") for i in range(14)]
+    found = line_dedup.remove_spread_lines(documents(spark, rows)).collect()
+    assert sum("about this site" in r.text for r in found) == 1
+
+
 def test_only_lines_spread_over_sites_go_and_stay_once(spark):
     rows = [(i, f"{prose(i, 5)}\nshare this page \n{prose(i + 100, 5)}", "en", f"site{i % 12}") for i in range(24)]
     rows += [(100 + i, prose(500, 9) + "\n" + prose(501, 9), "en", f"site{i}") for i in range(12)]  # a copied document
