@@ -8,11 +8,16 @@ nothing is inferred.
 
 from __future__ import annotations
 
+import io
 import os
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from payflow.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, RAW_SCHEMA
 
@@ -60,6 +65,35 @@ def check_schema(actual: T.StructType, expected: T.StructType, where: str) -> No
             f"missing or retyped {missing}, unexpected {extra}")
 
 
+SMALL_FILE = 64 << 20  # bytes
+
+
+def check_landed_files(spark: SparkSession, path: str, expected: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` naming a Parquet file under ``path`` whose columns are not the expected ones.
+
+    Tasks open the files, all in one job.  Landed files are small and read whole;
+    files over ``SMALL_FILE``, which a job wrote and not a landing, have their
+    schemas merged by Spark's own distributed footer reader instead, which
+    notices other types and further columns.
+    """
+    names = {field.name: _type_name(field.dataType) for field in expected.fields}
+
+    def problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file, content in zip(batch["path"], batch["content"], strict=True):
+                stored = {field.name: _type_name(from_arrow_type(field.type)) for field in pq.read_schema(io.BytesIO(content))}
+                if stored != names:
+                    found.append((file, str(sorted(stored.items() ^ names.items()))))
+            yield pd.DataFrame(found, columns=["file", "problem"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
+    wrong = files.filter(F.col("length") <= SMALL_FILE).select("path", "content").mapInPandas(problems, "file string, problem string").first()
+    if wrong:
+        raise SchemaMismatch(f"{wrong.file}: columns do not match the declared schema; they differ in {wrong.problem}")
+    check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, expected, path)
+
+
 def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = True) -> DataFrame:
     """Read landed transaction lines stored as Parquet with their lineage columns.
 
@@ -68,14 +102,12 @@ def read_raw_batches(spark: SparkSession, path: str, check_each_file: bool = Tru
     equal the declared one, or the read fails naming the path; each file is
     then scanned with the declared schema, so a file whose column types differ
     fails the scan with that file named.  A file lacking a column would read
-    as NULLs, so every file's own footer is compared first.  That is one footer
-    read per file; ``check_each_file=False`` leaves it out for folders of files
-    that one job wrote.
+    as NULLs, so tasks compare every file's own columns first;
+    ``check_each_file=False`` leaves that out for folders of files that one job
+    wrote, or that were checked when they landed.
     """
-    if check_each_file:
-        files = spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles()
-        for f in files if len(files) > 1 else ():
-            check_schema(spark.read.parquet(f).schema, RAW_SCHEMA, f)
+    if check_each_file and len(spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles()) > 1:
+        check_landed_files(spark, path, RAW_SCHEMA)
     check_schema(spark.read.parquet(path).schema, RAW_SCHEMA, path)
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
