@@ -229,10 +229,10 @@ def hourly_volume_star(fact: DataFrame, dim_time: DataFrame,
 def country_device_mix(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Users, facts and money per first-seen country and device."""
     u = dim_users.select("user_key", "country", "device_type")
-    return (fact.filter(F.col("user_key").isNotNull()).join(u, "user_key")
-            .groupBy("country", "device_type")
-            .agg(F.count_distinct("user_key").alias("users"),
-                 F.count(F.lit(1)).alias("facts"),
+    per_user = (fact.filter(F.col("user_key").isNotNull()).groupBy("user_key")
+                .agg(F.count(F.lit(1)).alias("facts"), F.sum("amount").alias("amount")))
+    return (per_user.join(u, "user_key").groupBy("country", "device_type")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("facts").alias("facts"),
                  F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TYPE).alias("amount_total")))
 
 
