@@ -8,6 +8,8 @@ before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def time_members(normal: DataFrame) -> DataFrame:
     """One row per hour holding a normal row: time_key and the first-seen timestamp."""
     first = (normal.filter(F.col("timestamp").isNotNull())
              .groupBy(time_key("timestamp").alias("time_key"))
-             .agg(F.min_by("timestamp", arrival()).alias("full_timestamp")))
+             .agg(F.min_by("timestamp", arrival()).alias("full_timestamp"), F.min(arrival()).alias("_first")))
     ts = F.col("full_timestamp")
     return first.select(
         "time_key", "full_timestamp",
@@ -67,7 +69,7 @@ def time_members(normal: DataFrame) -> DataFrame:
         F.month(ts).alias("month"),
         F.dayofmonth(ts).alias("day"),
         F.hour(ts).alias("hour"),
-        F.weekday(ts).alias("day_of_week"))
+        F.weekday(ts).alias("day_of_week"), "_first")
 
 
 def _first_seen(normal: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
@@ -151,14 +153,11 @@ def assign_surrogate_keys(spark: SparkSession, members: DataFrame, key: str,
             .drop("_pid", "_pos", "_base"))
 
 
-def build_dimension(spark: SparkSession, name: str, normal: DataFrame,
-                    existing: DataFrame | None = None) -> DataFrame:
-    """New members of dimension ``name`` not yet in ``existing``, with keys after its maximum.
+def new_members(spark: SparkSession, name: str, members: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Those ``members`` of dimension ``name`` that are not in ``existing``, with keys after its maximum.
 
-    With no ``existing`` table this is the whole dimension.  Keys of existing
-    members are never touched; new members are numbered in first-seen order.
+    Keys of existing members are never touched; new members are numbered in first-seen order.
     """
-    members = MEMBER_BUILDERS[name](normal)
     keys = NATURAL_KEYS[name]
     if existing is not None:
         members = members.join(existing.select(*keys),
@@ -166,12 +165,16 @@ def build_dimension(spark: SparkSession, name: str, normal: DataFrame,
                                "left_anti")
     surrogate = SURROGATE_KEYS.get(name)
     if surrogate is None:
-        return members.select(*TABLE_COLUMNS[name])
+        return members
     start = 0
     if existing is not None:
         start = existing.agg(F.max(surrogate)).first()[0] or 0
-    keyed = assign_surrogate_keys(spark, members, surrogate, start=start)
-    return keyed.select(*TABLE_COLUMNS[name])
+    return assign_surrogate_keys(spark, members, surrogate, start=start)
+
+
+def build_dimension(spark: SparkSession, name: str, normal: DataFrame) -> DataFrame:
+    """The whole dimension ``name`` of the ``normal`` rows."""
+    return new_members(spark, name, MEMBER_BUILDERS[name](normal)).select(*TABLE_COLUMNS[name])
 
 
 # --------------------------------------------------------------------------- fact
@@ -225,8 +228,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 def resolve_fact(candidates: DataFrame, dim_users: DataFrame, dim_merchants: DataFrame,
                  dim_payment_methods: DataFrame, time_join: str = "hour",
-                 dim_time: DataFrame | None = None) -> DataFrame:
-    """Project fact rows and resolve their surrogate keys by left joins.
+                 dim_time: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Project fact rows, with the further columns ``keep``, and resolve their surrogate keys by left joins.
 
     ``time_key`` is the row's own hour, which ``dim_time`` holds by
     construction.  ``time_join="exact"`` instead looks the key up by the
@@ -249,7 +252,7 @@ def resolve_fact(candidates: DataFrame, dim_users: DataFrame, dim_merchants: Dat
         F.col("transaction_fee").try_cast("decimal(10,2)").alias("transaction_fee"),
         F.col("net_amount").try_cast("decimal(10,2)").alias("net_amount"),
         "installments", "processing_time_ms", "attempt_number", "status", "response_code",
-        "response_message", "is_international")
+        "response_message", "is_international", *keep)
     f = f.join(dim_users.select("user_id", "user_key"), "user_id", "left")
     f = f.join(dim_merchants.select("merchant_id", "merchant_key"), "merchant_id", "left")
     pm = broadcast_if_small(dim_payment_methods.select(
@@ -257,7 +260,7 @@ def resolve_fact(candidates: DataFrame, dim_users: DataFrame, dim_merchants: Dat
         "payment_method_key"))
     f = f.join(pm, F.col("payment_method").eqNullSafe(F.col("_pm"))
                & F.col("payment_provider").eqNullSafe(F.col("_pp")), "left")
-    return f.select(*FACT_COLUMNS)
+    return f.select(*FACT_COLUMNS, *keep)
 
 
 def exact_time_keys(candidates: DataFrame, dim_time: DataFrame) -> DataFrame:

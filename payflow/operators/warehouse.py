@@ -3,6 +3,11 @@
 The warehouse is a folder holding one Parquet table per star-schema table.
 Loading appends; it never updates or deletes.  A rerun over the same input
 finds every key present and appends nothing.  There is one writer at a time.
+
+Batches may be loaded in any order.  Every stored row remembers the landed line it
+was taken from.  When a load brings an earlier line of a known key, that line's
+row goes to a second, usually tiny table beside the first, under the same
+surrogate key, and readers see it instead.  So all orders end in the same rows.
 """
 
 from __future__ import annotations
@@ -31,10 +36,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
     """The stored table, or None when it has never been written."""
+    if name in star.TABLE_COLUMNS:
+        rows = first_seen_rows(spark, warehouse, name)
+        return None if rows is None else rows.select(*star.TABLE_COLUMNS[name])
     path = table_location(warehouse, name)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+#: The landed line that a stored row was taken from.
+PLACE = ["first_batch", "first_line"]
+PLACE_DDL = "first_batch string, first_line int"
+#: Suffix of the table with rows of known keys that were taken from an earlier line.
+EARLIER = "_earlier"
+
+
+def first_seen_rows(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+    """A star-schema table with its rows' ``PLACE``, each key as its earliest line has it; None if never written."""
+    path, earlier_path = table_location(warehouse, name), table_location(warehouse, name + EARLIER)
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    reader = spark.read.schema(f"{STAR_DDL[name]}, {PLACE_DDL}")
+    rows = reader.parquet(path)
+    if not path_exists(spark, earlier_path):
+        return rows
+    keys = star.NATURAL_KEYS[name]
+    values = [c for c in rows.columns if c not in keys]
+    first = (reader.parquet(earlier_path).groupBy(*keys)
+             .agg(F.min_by(F.struct(*values), F.struct(*PLACE)).alias("first")).select(*keys, "first.*"))
+    return insert_if_absent(rows, first, keys, null_safe=True).unionByName(first)
+
+
+def seen_earlier(found: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Those of ``found`` (with ``PLACE``) that were landed before their key's stored row, with its surrogate key."""
+    keys, surrogate = star.NATURAL_KEYS[name], star.SURROGATE_KEYS.get(name)
+    known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys], F.struct(*PLACE).alias("_place"),
+                          *([surrogate] if surrogate else [])).filter("_place.first_batch is not null")
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return found.join(known, same & (F.struct(*PLACE) < F.col("_place")))
 
 
 def insert_if_absent(rows: DataFrame, target: DataFrame | None, keys: list[str],
@@ -61,27 +99,23 @@ LOOKUP_ROWS = 1_000_000  # keys of one load that every task may hold
 LOOKUP_RANGES = 32
 
 
-def absent_facts(candidates: DataFrame, facts: DataFrame | None) -> DataFrame:
-    """The ``candidates`` whose transaction id no stored fact has.
+def known_facts(candidates: DataFrame, facts: DataFrame) -> DataFrame:
+    """The stored ``facts`` that have the transaction id of a candidate.
 
     A load's ids lie in a few ranges, which the stored files' own statistics
     (facts are written in order of their id) turn into a few row groups to read.
     Up to ``LOOKUP_ROWS`` candidates travel to those rows, so the history is
     neither shuffled nor read in full; a larger first load joins both sides.
     """
-    if facts is None:
-        return candidates
     ids = candidates.select("transaction_id")
     part = F.spark_partition_id().alias("part")
     ranges = (ids.repartitionByRange(LOOKUP_RANGES, "transaction_id").groupBy(part)
               .agg(F.min("transaction_id"), F.max("transaction_id"), F.count(F.lit(1))).collect())
     if not ranges:
-        return candidates
+        return facts.limit(0)
     near = reduce(Column.__or__, [F.col("transaction_id").between(low, high) for _, low, high, _ in ranges])
-    known = facts.filter(near).select("transaction_id")
-    if sum(count for *_, count in ranges) <= LOOKUP_ROWS:
-        known = known.join(F.broadcast(ids), "transaction_id", "left_semi")
-    return candidates.join(known, "transaction_id", "left_anti")
+    few = sum(count for *_, count in ranges) <= LOOKUP_ROWS
+    return facts.filter(near).join(F.broadcast(ids) if few else ids, "transaction_id", "left_semi")
 
 
 #: Spark types of the five star-schema tables (money as NUMERIC(10,2), keys as bigint).
@@ -106,20 +140,35 @@ def create_star_schema(spark: SparkSession, warehouse: str) -> None:
     """Create the five typed, empty tables; existing tables are kept.  To start anew, name a new folder."""
     for name, ddl in STAR_DDL.items():
         if read_warehouse_table(spark, warehouse, name) is None:
-            spark.createDataFrame([], ddl).write.parquet(table_location(warehouse, name))
+            spark.createDataFrame([], f"{ddl}, {PLACE_DDL}").write.parquet(table_location(warehouse, name))
 
 
-def append(df: DataFrame, warehouse: str, name: str) -> int:
-    """Append ``df`` to table ``name``; returns the rows written, counted during the write."""
+def append(df: DataFrame, warehouse: str, name: str, suffix: str = "") -> int:
+    """Append ``df`` (with ``PLACE``) to table ``name``; returns the rows written, counted during the write."""
     seen = Observation(f"append_{name}")
-    rows = df.select(*star.TABLE_COLUMNS[name])
+    rows = df.select(*star.TABLE_COLUMNS[name], *PLACE)
     if name == "fact_transactions":  # so that a later load finds ids by the files' statistics
         rows = rows.repartitionByRange("transaction_id").sortWithinPartitions("transaction_id")
     (rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").parquet(table_location(warehouse, name)))
+     .write.mode("append").parquet(table_location(warehouse, name + suffix)))
     return int(seen.get["rows"])
 
 
+def load_dimension(spark: SparkSession, normal: DataFrame, warehouse: str, name: str) -> int:
+    """Append the members of ``normal`` rows that dimension ``name`` lacks, and note earlier lines of known ones."""
+    stored = first_seen_rows(spark, warehouse, name)
+    members = star.MEMBER_BUILDERS[name](normal)
+    if stored is not None:
+        members = saved(members, "members")
+        placed = members.select("*", F.col("_first.batch_file").alias("first_batch"), F.col("_first.line_no").alias("first_line"))
+        earlier = saved(seen_earlier(placed, stored, name), "earlier")
+        if not earlier.isEmpty():
+            append(earlier, warehouse, name, EARLIER)
+    new = star.new_members(spark, name, members, stored)
+    return append(new.select("*", F.col("_first.batch_file").alias("first_batch"), F.col("_first.line_no").alias("first_line")),
+                  warehouse, name)
+
+
 def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
                      materialize: bool = False) -> dict[str, int]:
     """Load normal rows into the warehouse folder; returns rows appended per table.
@@ -135,16 +184,18 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
     if materialize:
         normal = saved(normal)
     for name in star.DIMENSIONS:
-        existing = read_warehouse_table(spark, warehouse, name)
-        new = star.build_dimension(spark, name, normal, existing)
-        appended[name] = append(new, warehouse, name)
+        appended[name] = load_dimension(spark, normal, warehouse, name)
     appended["rejected_facts"] = set_aside_failing(spark, normal, warehouse)
-    dims = {n: read_warehouse_table(spark, warehouse, n) for n in star.DIMENSIONS}
-    candidates = saved(star.fact_candidates(normal), "candidates")
-    candidates = absent_facts(candidates, read_warehouse_table(spark, warehouse, "fact_transactions"))
-    fact = star.resolve_fact(candidates, dims["dim_users"], dims["dim_merchants"],
-                             dims["dim_payment_methods"])
-    appended["fact_transactions"] = append(fact, warehouse, "fact_transactions")
+    dims = [read_warehouse_table(spark, warehouse, n) for n in ("dim_users", "dim_merchants", "dim_payment_methods")]
+    candidates = saved(star.fact_candidates(normal).withColumnsRenamed({"batch_file": "first_batch", "line_no": "first_line"}), "candidates")
+    stored = first_seen_rows(spark, warehouse, "fact_transactions")
+    if stored is not None:
+        known = saved(known_facts(candidates, stored).select("transaction_id", *PLACE), "known")
+        earlier = saved(seen_earlier(candidates, known, "fact_transactions").select(*candidates.columns), "earlier")
+        if not earlier.isEmpty():
+            append(star.resolve_fact(earlier, *dims, keep=PLACE), warehouse, "fact_transactions", EARLIER)
+        candidates = insert_if_absent(candidates, known, ["transaction_id"])
+    appended["fact_transactions"] = append(star.resolve_fact(candidates, *dims, keep=PLACE), warehouse, "fact_transactions")
     return appended
 
 

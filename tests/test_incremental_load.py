@@ -30,9 +30,36 @@ def test_id_lookup_reads_ranges_and_does_not_shuffle_the_history(spark, workdir,
     ids = spark.range(20_000).selectExpr("format_string('TXN%08d', id) as transaction_id")
     ids.write.parquet(facts)
     new = spark.range(19_990, 20_010).selectExpr("format_string('TXN%08d', id) as transaction_id")
-    absent = warehouse.absent_facts(new, spark.read.parquet(facts))
+    absent = warehouse.insert_if_absent(new, warehouse.known_facts(new, spark.read.parquet(facts)), ["transaction_id"])
     assert sorted(r.transaction_id for r in absent.collect()) == [f"TXN{i:08d}" for i in range(20_000, 20_010)]
     plan = absent._jdf.queryExecution().optimizedPlan().toString()
     assert "TXN00019990" in plan and "strategy=broadcast" in plan
     monkeypatch.setattr(warehouse, "LOOKUP_ROWS", 5)
-    assert warehouse.absent_facts(new, spark.read.parquet(facts)).count() == 10
+    assert warehouse.known_facts(new, spark.read.parquet(facts)).count() == 10
+
+
+def test_batches_loaded_in_any_order_end_in_the_same_rows(spark, workdir):
+    rows = [{"batch_file": f"transactions_202607{day:02d}_120000_n000.csv", "user_id": user, "merchant_id": user + 7,
+             "transaction_id": txn, "country": country, "category": f"c{day}", "amount": float(10 * day + user),
+             "timestamp": f"2026-07-01 10:{59 - day}:00", "payment_provider": None if day == 2 else "Visa", "line_no": line}
+            for day, country in ((1, "MX"), (2, "BR"), (3, "CO"))
+            for line, (user, txn) in enumerate([(1, "A"), (2, f"B{day}"), (day, f"C{day}"), (3, "D"), (4, None)], 1)]
+    natural = {"dim_time": "*", "dim_users": "user_id, country, device_type", "dim_merchants": "merchant_id, category",
+               "dim_payment_methods": "payment_method, payment_provider"}
+    found, keys = [], {}
+    for order in ([[1, 2, 3]], [[3], [1], [2]], [[2], [3], [1], [2]]):
+        lake, folder = Lake(f"{workdir}/lake{len(found)}"), f"{workdir}/warehouse{len(found)}"
+        for days in order:
+            screen_batches(raw_frame(spark, [r for r in rows if int(r["batch_file"][19:21]) in days]), lake)
+            load_new_batches(spark, lake, folder)
+            users = {r.user_id: r.user_key for r in warehouse.read_warehouse_table(spark, folder, "dim_users").collect()}
+            assert len(set(users.values())) == len(users) and users.items() >= keys.items()
+            keys = users
+        keys = {}
+        tables = {name: warehouse.read_warehouse_table(spark, folder, name) for name in [*natural, "fact_transactions"]}
+        facts = (tables["fact_transactions"].join(tables["dim_users"].select("user_key", "user_id"), "user_key")
+                 .select("transaction_id", "time_key", "user_id", "amount"))
+        found.append([sorted(map(str, tables[name].selectExpr(*columns.split(", ")).collect())) for name, columns in natural.items()]
+                     + [sorted(map(str, facts.collect()))])
+    assert len(found[0][-1]) == 8
+    assert found[1] == found[0] and found[2] == found[0]
