@@ -99,23 +99,23 @@ LOOKUP_ROWS = 1_000_000  # keys of one load that every task may hold
 LOOKUP_RANGES = 32
 
 
-def known_facts(candidates: DataFrame, facts: DataFrame) -> DataFrame:
-    """The stored ``facts`` that have the transaction id of a candidate.
+def near_keys(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows that have the ``key`` of a candidate.
 
-    A load's ids lie in a few ranges, which the stored files' own statistics
-    (facts are written in order of their id) turn into a few row groups to read.
+    A load's keys lie in a few ranges, which the stored files' own statistics
+    (they are written in order of their key) turn into a few row groups to read.
     Up to ``LOOKUP_ROWS`` candidates travel to those rows, so the history is
     neither shuffled nor read in full; a larger first load joins both sides.
     """
-    ids = candidates.select("transaction_id")
+    keys = candidates.select(key)
     part = F.spark_partition_id().alias("part")
-    ranges = (ids.repartitionByRange(LOOKUP_RANGES, "transaction_id").groupBy(part)
-              .agg(F.min("transaction_id"), F.max("transaction_id"), F.count(F.lit(1))).collect())
+    ranges = (keys.repartitionByRange(LOOKUP_RANGES, key).groupBy(part)
+              .agg(F.min(key), F.max(key), F.count(F.lit(1))).collect())
     if not ranges:
-        return facts.limit(0)
-    near = reduce(Column.__or__, [F.col("transaction_id").between(low, high) for _, low, high, _ in ranges])
+        return stored.limit(0)
+    near = reduce(Column.__or__, [F.col(key).between(low, high) for _, low, high, _ in ranges])
     few = sum(count for *_, count in ranges) <= LOOKUP_ROWS
-    return facts.filter(near).join(F.broadcast(ids) if few else ids, "transaction_id", "left_semi")
+    return stored.filter(near).join(F.broadcast(keys) if few else keys, key, "left_semi")
 
 
 #: Spark types of the five star-schema tables (money as NUMERIC(10,2), keys as bigint).
@@ -190,7 +190,7 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
     candidates = saved(star.fact_candidates(normal).withColumnsRenamed({"batch_file": "first_batch", "line_no": "first_line"}), "candidates")
     stored = first_seen_rows(spark, warehouse, "fact_transactions")
     if stored is not None:
-        known = saved(known_facts(candidates, stored).select("transaction_id", *PLACE), "known")
+        known = saved(near_keys(candidates, stored, "transaction_id").select("transaction_id", *PLACE), "known")
         earlier = saved(seen_earlier(candidates, known, "fact_transactions").select(*candidates.columns), "earlier")
         if not earlier.isEmpty():
             append(star.resolve_fact(earlier, *dims, keep=PLACE), warehouse, "fact_transactions", EARLIER)

@@ -30,12 +30,12 @@ def test_id_lookup_reads_ranges_and_does_not_shuffle_the_history(spark, workdir,
     ids = spark.range(20_000).selectExpr("format_string('TXN%08d', id) as transaction_id")
     ids.write.parquet(facts)
     new = spark.range(19_990, 20_010).selectExpr("format_string('TXN%08d', id) as transaction_id")
-    absent = warehouse.insert_if_absent(new, warehouse.known_facts(new, spark.read.parquet(facts)), ["transaction_id"])
+    absent = warehouse.insert_if_absent(new, warehouse.near_keys(new, spark.read.parquet(facts), "transaction_id"), ["transaction_id"])
     assert sorted(r.transaction_id for r in absent.collect()) == [f"TXN{i:08d}" for i in range(20_000, 20_010)]
     plan = absent._jdf.queryExecution().optimizedPlan().toString()
     assert "TXN00019990" in plan and "strategy=broadcast" in plan
     monkeypatch.setattr(warehouse, "LOOKUP_ROWS", 5)
-    assert warehouse.known_facts(new, spark.read.parquet(facts)).count() == 10
+    assert warehouse.near_keys(new, spark.read.parquet(facts), "transaction_id").count() == 10
 
 
 def test_batches_loaded_in_any_order_end_in_the_same_rows(spark, workdir):
