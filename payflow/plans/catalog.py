@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.functions.rules import DEFAULT_RULES, FraudRules, Rule, RuleList
-from payflow.operators import analytics, blanking, checks, graph, models, reports, star, warehouse
+from payflow.operators import analytics, blanking, checks, graph, models, reports, restatement, star, warehouse
 from payflow.operators.cleaning import clean_lines
 from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
@@ -549,6 +549,11 @@ def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.merchant_volume_spikes(cleaned_rows(spark, data_dir), _table(spark, data_dir, "fx_rates"))
 
 
+def restated_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved volume per event day as each later day's report knew it."""
+    return restatement.restated_daily_volume(cleaned_rows(spark, data_dir), _table(spark, data_dir, "fx_rates"))
+
+
 def repeated_decline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users declined several times in a row, and whether a payment then went through."""
     return analytics.repeated_decline_runs(cleaned_rows(spark, data_dir))
