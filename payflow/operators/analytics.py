@@ -171,6 +171,7 @@ def amounts_in_usd(cleaned: DataFrame, fx: DataFrame) -> DataFrame:
 
 def daily_limit_breaches(cleaned: DataFrame, users: DataFrame) -> DataFrame:
     """User-days whose approved spending exceeds the user's daily limit."""
+    cleaned = saved(cleaned.select("transaction_id", "batch_file", "line_no", "status", "user_id", "timestamp", "amount"))
     with_id = first_per_transaction(cleaned)
     no_id = cleaned.filter(F.col("transaction_id").isNull())
     # All NULL ids form one group: its first row in arrival order, by aggregation.
@@ -348,13 +349,10 @@ def user_country_drift(normal: DataFrame, dim_users: DataFrame) -> DataFrame:
         return F.when(F.upper(F.trim(country)) != "UNKNOWN", F.trim(country))
 
     dim = dim_users.select("user_id", known("country").alias("first_country"))
-    return (normal.filter(F.col("user_id").isNotNull()).withColumn("country", known("country"))
-            .join(dim, "user_id")
-            .filter(F.col("country") != F.col("first_country"))
-            .groupBy("user_id", "first_country", "country")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.min(F.struct("batch_file", "line_no")).getField("batch_file")
-                 .alias("first_batch_file")))
+    per_country = (normal.filter(F.col("user_id").isNotNull()).groupBy("user_id", known("country").alias("country"))
+                   .agg(F.count(F.lit(1)).alias("rows"), F.min("batch_file").alias("first_batch_file")))
+    return (per_country.join(dim, "user_id").filter(F.col("country") != F.col("first_country"))
+            .select("user_id", "first_country", "country", "rows", "first_batch_file"))
 
 
 def _trimmed_approved():

@@ -20,7 +20,7 @@ from payflow.operators.cleaning import clean_transactions as _clean
 from payflow.operators.cleaning import dedup_keep_first as _dedup
 from payflow.operators.screening import label_suspicion as _label
 from payflow.operators.screening import fired_reasons, normal_rows, rule_flags, screen, tag_lines
-from payflow.plans import compaction, reconcile
+from payflow.plans import compaction, erasure, reconcile
 from payflow.plans.zones import Lake, load_new_batches, read_side, read_zone, write_split, zone_assignments
 from payflow.plans.zones import screen_batches as _screen_job
 from payflow.schemas import CLEAN_COLUMNS
@@ -127,6 +127,19 @@ def compact_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.stored_files(spark, compacted)
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, screen and load all batches, then erase inactive users everywhere and count their rows."""
+    store, erased = erasure.Store(scratch_dir(spark, "store")), erasure.Store(scratch_dir(spark, "erased"))
+    raw_lines(spark, data_dir).write.parquet(store.table("raw_transactions"))
+    for name in erasure.MASTER_TABLES:
+        _table(spark, data_dir, name).write.parquet(store.table(name))
+    _screen_job(raw_lines(spark, data_dir), store.lake, DEFAULT_RULES)
+    load_new_batches(spark, store.lake, store.warehouse)
+    leaving = _table(spark, data_dir, "app_users").filter("account_status = 'inactive'")
+    found = erasure.erase_users(spark, leaving, store, erased)
+    return found.filter(~F.col("table_name").isin("rejected", "alerts"))
+
+
 def inject_nulls(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """All landed lines with currencies and addresses blanked in a set share, to test their cleaning."""
     return blanking.inject_nulls(raw_lines(spark, data_dir), {"currency": 0.005, "ip_address": 0.01}, seed)
@@ -534,7 +547,7 @@ def merchant_daily_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_country_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal rows from countries other than the user's first-seen country."""
-    n = saved(normal(spark, data_dir))
+    n = saved(normal(spark, data_dir).select("batch_file", "line_no", "user_id", "country", "device_type"))
     return analytics.user_country_drift(n, star.build_dimension(spark, "dim_users", n))
 
 

@@ -149,6 +149,15 @@ def load_new_batches(spark: SparkSession, lake: Lake, folder: str) -> dict[str,
     return appended
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows in a zone's or table's folder, replaced ones included; None if it holds no file."""
+    if not path_exists(spark, path):
+        return None
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+             .load(path).select("path"))
+    return None if files.isEmpty() else spark.read.parquet(path)
+
+
 def read_zone(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """Read a zone back with its declared schema; an absent zone reads as empty."""
     schema = {"processed": PROCESSED_SCHEMA, "suspicious": SUSPICIOUS_SCHEMA,
