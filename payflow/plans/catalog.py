@@ -529,8 +529,9 @@ def shared_ip_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomaly score of every transaction against learned user and merchant baselines."""
-    return models.transaction_anomaly_model(cleaned_rows(spark, data_dir))
+    """Anomaly score of the last week's transactions against what was usual for their user and merchant before."""
+    return models.transaction_anomaly_model(cleaned_rows(spark, data_dir), _table(spark, data_dir, "app_users"),
+                                            _table(spark, data_dir, "merchants"))
 
 
 def merchant_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,25 +56,37 @@ def test_components_match_union_find(spark):
     assert got[202] == (200, 3)
 
 
-def test_anomaly_model_ranks_injected_anomalies_first(spark):
+def test_anomaly_model_flags_injected_anomalies_among_new_rows_only(spark):
     rng = random.Random(3)
     rows, injected = [], set()
-    for b in range(10):
-        batch = f"transactions_2024010{b % 10}_{b:06d}_n000.csv"
+    for day in range(1, 31):
         for i in range(40):
             user = i % 8
             amount = round(rng.uniform(20, 40) * (1 + user), 2)
-            tid = f"T{b}-{i}"
-            if i % 13 == 0 and b % 3 == 0:
-                amount *= 200  # made-up anomaly: far outside the user's usual amounts
-                injected.add(tid)
-            rows.append({"transaction_id": tid, "user_id": user, "merchant_id": i % 5,
-                         "amount": amount, "batch_file": batch, "line_no": i + 1})
-    scored = models.transaction_anomaly_model(
-        clean_transactions(raw_frame(spark, rows)), threshold=4.0).collect()
-    flagged = {r.transaction_id for r in scored if r.is_anomaly}
-    assert injected <= flagged
-    assert len(flagged - injected) <= len(injected)
+            tid = f"T{day}-{i}"
+            if i % 13 == 0 and day % 3 == 0:  # made-up anomaly, also among the rows to learn from
+                amount *= 200
+                if day > 23:
+                    injected.add(tid)
+            rows.append({"transaction_id": tid, "user_id": user, "merchant_id": i % 5, "amount": amount, "line_no": i + 1,
+                         "country": "CO" if tid == "T30-2" else "BR" if tid == "T30-1" else "MX",
+                         "batch_file": f"transactions_202401{day:02d}_120000_n000.csv"})
+    # A merchant without history: its category sells at about a thousand, all others far below.
+    rows += [{"transaction_id": f"C{i}", "user_id": None, "merchant_id": 50, "amount": rng.uniform(900, 1100), "line_no": 100 + i,
+              "batch_file": "transactions_20240102_120000_n000.csv"} for i in range(50)]
+    rows += [{"transaction_id": f"N{m}", "user_id": None, "merchant_id": m, "amount": 1000.0, "line_no": m,
+              "batch_file": "transactions_20240130_120000_n000.csv"} for m in (51, 52)]
+    users = spark.createDataFrame([(1, "br")], "user_id long, country string")
+    merchants = spark.createDataFrame([(50, "travel"), (51, "travel"), *((m, "retail") for m in range(5)), (52, "retail")],
+                                      "merchant_id long, category string")
+    cleaned = clean_transactions(raw_frame(spark, rows))
+    scored = {r.transaction_id: r for r in models.transaction_anomaly_model(cleaned, users, merchants).collect()}
+    assert len(scored) == 7 * 40 + 2
+    flagged = {tid for tid, r in scored.items() if r.is_anomaly}
+    assert injected <= flagged and len(flagged - injected) <= len(injected) // 4
+    assert [tid for tid, r in scored.items() if r.new_country] == ["T30-2"]
+    assert abs(scored["N51"].merchant_z) < 1 < scored["N52"].merchant_z
+    assert models.transaction_anomaly_model(cleaned.limit(0), users, merchants).collect() == []
 
 
 def test_merchant_clusters_separate_distinct_behaviour(spark):
