@@ -112,11 +112,17 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix as documents, in its order: each as often as it was taken, rounded to whole documents.
 
-    Documents without words are in no block and stay out of the mix.
+    Documents without words are in no block and stay out of the mix.  The copies
+    of a document from a source smaller than a block, which share a slot, stand
+    half the mix apart.
     """
     documents = from_files(documents)
     copies = mix(documents).select(ROW_KEY, F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"),
-                                   F.col("slots").alias("__slots"))
-    return (with_row_key(documents).join(copies.filter("__copies > 0"), ROW_KEY)
+                                   F.col("slots").alias("__slots")).filter("__copies > 0")
+    copies = Scratch(documents.sparkSession, "copies").save(copies)
+    slots = 1 + (copies.agg(F.max(F.array_max("__slots"))).first()[0] or 0)
+    apart = F.expr(f"array(__slots[0], (__slots[0] + {slots // 2}) % {slots})")
+    copies = copies.withColumn("__slots", F.when(F.expr("size(__slots) = 2 and __slots[0] = __slots[1]"), apart).otherwise(F.col("__slots")))
+    return (with_row_key(documents).join(copies, ROW_KEY)
             .withColumn("__slot", F.explode(F.slice("__slots", F.lit(1), F.col("__copies"))))
             .sort("__slot", ROW_KEY).select(*documents.columns))

@@ -4,8 +4,10 @@ Documents are cut at multiples of the sequence length; the ends are packed.
 Their lengths, in steps of 16 tokens, form a histogram of bounded size.  A
 linear program chooses how often to use each pattern of lengths; a knapsack
 dynamic program over the program's prices proposes the next pattern until none
-improves it.  The rounded patterns are slots, and Spark hands them to the ends
-in the order of their rank within their length.
+improves it.  The rounded patterns are slots.  Spark draws which ends of a length
+go to which pattern, and hands them out in the order of the documents.  All
+patterns are used evenly from the first sequence to the last, so the sequences
+follow that order too.
 """
 
 from __future__ import annotations
@@ -22,18 +24,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from payflow.llm.rows import from_files
 from payflow.operators.running import running_total
 from payflow.sources.scratch import Scratch
 
 STEP = 16  # tokens between length classes
-CACHE = 300_000  # words whose ids a worker keeps, about
+CACHE = 150_000  # words whose ids a worker keeps, about
 TEXTS = 500  # that are tokenized at a time
+GOLDEN = (5 ** 0.5 - 1) / 2
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, place long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 #: Bytes that byte-level vocabularies write as the character of the same number; the others follow from 256 on.
@@ -44,6 +48,10 @@ LONG_WORD = 200  # bytes; longer words take the time of their square in the fast
 PLAIN_WORD = re.compile(rb"^((?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf]|\xd0[\xb0-\xbf]|\xd1[\x80-\x9f])++)([!-/:-@\[-`{-~]*+)$", re.M)
 
 
+class AmbiguousMerges(ValueError):
+    """A vocabulary that makes a token from more than one pair."""
+
+
 class LetterWords:
     """Token ids of normalized words of letters, many times faster than the tokenizer itself.
 
@@ -58,7 +66,7 @@ class LetterWords:
         merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         tokens = [*_BYTE_OF, *(c + "</w>" for c in _BYTE_OF), *merges]  # in the order in which they merge
         if len(set(tokens)) < len(tokens):
-            raise ValueError(f"{path} makes a token from more than one pair")
+            raise AmbiguousMerges(path)
         ranks = {bytes(_BYTE_OF[c] for c in t.removesuffix("</w>")) + b" " * t.endswith("</w>"): n for n, t in enumerate(tokens)}
         self.encoding = tiktoken.Encoding("letters", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.id_of = np.array([model["vocab"][t] for t in tokens], np.uint32)
@@ -78,7 +86,10 @@ class WordIds:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = LetterWords(path)
+        try:
+            self.letters = LetterWords(path)
+        except AmbiguousMerges:  # then the tokenizer does all words itself
+            self.letters = None
         self.known: dict[bytes, bytes] = {}
 
     def _tokenize(self, words: set[bytes]) -> None:
@@ -86,12 +97,12 @@ class WordIds:
         self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
 
     def _learn(self, new: set[bytes]) -> None:
-        # Letters and the punctuation after them are tokenized apart.
-        parts = [(word, end) for word, end in PLAIN_WORD.findall(b"\n".join(new)) if len(word) <= LONG_WORD]
-        letters = list({word for word, _ in parts}.difference(self.known))
-        self.known.update(zip(letters, self.letters.ids(letters), strict=True))
-        self._tokenize({end for _, end in parts if end}.difference(self.known))
-        self.known.update([(word + end, self.known[word] + self.known[end]) for word, end in parts if end])
+        if self.letters:  # letters and the punctuation after them are tokenized apart
+            parts = [(word, end) for word, end in PLAIN_WORD.findall(b"\n".join(new)) if len(word) <= LONG_WORD]
+            letters = list({word for word, _ in parts}.difference(self.known))
+            self.known.update(zip(letters, self.letters.ids(letters), strict=True))
+            self._tokenize({end for _, end in parts if end}.difference(self.known))
+            self.known.update([(word + end, self.known[word] + self.known[end]) for word, end in parts if end])
         self._tokenize(new.difference(self.known))
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -110,6 +121,12 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def stored_place() -> Column:
+    """Where a row stands in its stored table: by the number that Spark gives its file, then within the file."""
+    file = F.regexp_extract("_metadata.file_path", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(file, F.lit(0).cast("long")), 40) + F.col("_metadata.row_index")
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
     """Every document's ids and the end id, cut into pieces of at most ``length`` tokens."""
     end = array("I", [end_id]).tobytes()
@@ -120,14 +137,14 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, end_id: int, length:
             rows = []
             for at in range(0, len(batch), TEXTS):
                 part = batch.iloc[at:at + TEXTS]
-                for doc_id, ids in zip(part["doc_id"], words.ids([text or "" for text in part["text"]]), strict=True):
+                for doc_id, place, ids in zip(part["doc_id"], part["place"], words.ids([text or "" for text in part["text"]]), strict=True):
                     ids += end
                     for start in range(0, len(ids), 4 * length):
                         piece = ids[start:start + 4 * length]
-                        rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
+                        rows.append((doc_id, place, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+            yield pd.DataFrame(rows, columns=["doc_id", "place", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return from_files(documents).select("doc_id", "text", stored_place().alias("place")).mapInPandas(cut, PIECES)
 
 
 def _best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -205,27 +222,34 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 2, length: int = 40
     One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset``.  Every row of ``documents`` is a document of its own,
     also with a repeated or NULL id; a NULL text is only its end id.  ``length``
-    is a multiple of 16.
+    is a multiple of 16.  Sequences follow the order in which ``documents`` are
+    stored, as closely as the number of documents of each length allows.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "packing")
     pieces = scratch.save(tokenized_pieces(documents, tokenizer, end_id, length)
                           .withColumn("steps", F.ceil(F.col("length") / STEP).cast("int")))
     demand = {r.steps: r["count"] for r in pieces.groupBy("steps").count().collect()}
-    slots, sequences, served = [], 0, Counter()
-    for pattern, times in cutting_patterns(demand, length // STEP):
-        place = 0
+    slots, served = [], Counter()
+    for number, (pattern, times) in enumerate(cutting_patterns(demand, length // STEP)):
+        slot = 0
         for steps, items in pattern.items():
-            slots.append((steps, served[steps], served[steps] + items * times, items, sequences, place))
+            slots.append((steps, served[steps], served[steps] + items * times, items, slot, number, times, number * GOLDEN % 1))
             served[steps] += items * times
-            place += items
-        sequences += times
-    slots = spark.createDataFrame(slots, "steps int, first long, end long, items int, sequence long, place int")
-    ranked = running_total(pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(1024))),
-                           ["steps"], "part", ["doc_id", "start", "ids_crc32"], F.lit(1), "rank")
-    placed = (ranked.join(F.broadcast(slots), "steps").filter("rank >= first and rank < end")  # at most a pattern per length class
-              .withColumn("sequence_id", F.expr("sequence + (rank - first) div items"))
-              .withColumn("place", F.expr("place + (rank - first) % items")))
-    before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+            slot += items
+    slots = spark.createDataFrame(slots, "steps int, first long, end long, items int, slot int, pattern int, times long, shift double")
+    lots = pieces.withColumn("lot", F.xxhash64("place", "start")).withColumn("part", F.shiftright("lot", 54))
+    drawn = scratch.save(running_total(lots, ["steps"], "part", ["lot", "place", "start"], F.lit(1), "rank")
+                         .join(F.broadcast(slots), "steps").filter("rank >= first and rank < end")  # at most a pattern per length class
+                         .withColumn("part", F.shiftright("place", 13)))
+    # A pattern's n-th use takes its n-th pieces and stands that far into all sequences.
+    placed = scratch.save(running_total(drawn, ["steps", "pattern"], "part", ["place", "start"], F.lit(1), "turn")
+                          .withColumn("use", F.expr("turn div items")).withColumn("slot", F.expr("slot + turn % items"))
+                          .withColumn("position", (F.col("use") + F.col("shift")) / F.col("times"))
+                          .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "pattern", "use", "slot", "position"))
+    sequences = placed.filter("slot = 0").select("pattern", "use", "position", F.floor(F.col("position") * 4096).alias("part"))
+    sequences = running_total(sequences, [], "part", ["position", "pattern"], F.lit(1), "sequence_id")
+    before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.join(sequences.select("pattern", "use", F.col("sequence_id").cast("long")), ["pattern", "use"])
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+                    F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")))

@@ -210,8 +210,10 @@ def test_mix_is_interleaved_by_its_schedule(spark):
     docs = documents(spark, rows)
     slots = {r.doc_id: list(r.slots or []) for r in mixing.mix(docs).collect()}
     mixed = mixing.mixed_documents(docs).collect()
-    order = [slots[r.doc_id].pop(0) for r in mixed]
+    order = [slots[r.doc_id].pop(0) for r in mixed if r.source != "tiny"]
     assert order == sorted(order) and {r.source for r in mixed[:len(mixed) // 2]} >= {"a", "b", "c"}
+    first, second = (at for at, r in enumerate(mixed) if r.source == "tiny")  # both copies begin in the same slot
+    assert second - first > len(mixed) / 4
 
 
 def test_targets_below_every_limit_follow_the_weights(spark):
@@ -239,6 +241,21 @@ def test_packing_holds_every_token_once(spark):
     assert max(sequences.values()) <= 4096 and len(sequences) <= total // 4096 + 3
 
 
+def test_sequences_follow_the_stored_order_and_keep_copies_apart(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i % 3000, "word " * (100 + 16 * (i % 10)), "en", "a") for i in range(6000)]
+    places = {}
+    found = packing.pack(documents(spark, rows), path).collect()
+    last = max(r.sequence_id for r in found)
+    for r in found:
+        places.setdefault(r.doc_id, []).append(r.sequence_id / last)
+    assert {r.sequence_id for r in found} == set(range(last + 1))
+    # Patterns used once or twice fit no order, and are few.
+    off = sorted(max(abs(min(at) - doc_id / 6000), abs(max(at) - doc_id / 6000 - 0.5)) for doc_id, at in places.items())
+    assert off[len(off) * 9 // 10] < 0.2
+    assert sum(max(at) - min(at) < 0.1 for at in places.values()) < len(places) / 100
+
+
 def test_cutting_patterns_serve_the_demand_with_little_waste():
     demand = {s: (s * 37) % 50 + 1 for s in range(3, 250, 4)}
     plan = packing.cutting_patterns(demand, 256)
