@@ -96,6 +96,18 @@ class LanguageModel:
         return lang, float(chances[best] / chances.sum() * sure[lang])
 
 
+def training_sample(rows: DataFrame, sizes: DataFrame, languages: int, train_rows: int) -> DataFrame:
+    """``lang, features`` of at most ``train_rows`` rows, chosen by a hash of the text in equal shares of the languages.
+
+    ``sizes`` has the number of rows, ``n``, of each ``lang``.
+    """
+    vector = F.udf(_frequencies, VectorUDT())
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
+    return (rows.join(F.broadcast(sizes), "lang").withColumn("draw", draw).filter(F.col("draw") < train_rows / languages)
+            .select("lang", vector("text").alias("features"), "draw", F.sha1("text").alias("text"))
+            .sort("draw", "text", "lang").limit(train_rows).select("lang", "features"))
+
+
 def train(labelled: DataFrame, train_rows: int = 6000, max_iter: int = 25) -> LanguageModel:
     """Fit the model on ``text`` and ``lang`` of at most ``train_rows`` labelled rows.
 
@@ -108,11 +120,7 @@ def train(labelled: DataFrame, train_rows: int = 6000, max_iter: int = 25) -> La
     languages = [r.lang for r in sizes.sort("lang").collect()]
     if not languages:
         return LanguageModel([], [], np.zeros((BUCKETS, 0)), np.zeros(0))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = (rows.join(F.broadcast(sizes), "lang").filter(draw * F.col("n") < train_rows / len(languages))
-              .select("text", "lang").limit(train_rows))
-    vector = F.udf(_frequencies, VectorUDT())
-    sample = Scratch(labelled.sparkSession, "language-sample").save(sample.select("lang", vector("text").alias("features")))
+    sample = Scratch(labelled.sparkSession, "language-sample").save(training_sample(rows, sizes, len(languages), train_rows))
     by_family: dict[str, list[str]] = {}
     for lang in languages:
         by_family.setdefault(FAMILIES.get(lang, lang), []).append(lang)

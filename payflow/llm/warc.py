@@ -51,6 +51,15 @@ def _record(headers: dict[str, str | Column], block: Column) -> Column:
     return F.concat(F.concat_ws(END, F.lit("WARC/1.1"), *lines, size), F.lit(END + END), block)
 
 
+def _request(address: Column) -> Column:
+    """The request for an address; without a host in it, for ``/``."""
+    known = F.coalesce(address, F.lit(""))
+    host = F.regexp_extract(known, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*)", 1)
+    target = F.regexp_replace(F.regexp_extract(known, r"^[^:/?#]+://[^/?#]*([^#]*)", 1), r"\s", "%20")
+    return F.concat(F.lit("GET "), F.when(target.startswith("/"), "").otherwise("/"), target, F.lit(" HTTP/1.1" + END),
+                    F.when(host != "", F.concat(F.lit("Host: "), host, F.lit(END))).otherwise(""), F.lit(END))
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, pages_per_file: int = 10_000,
                    date: str = "2026-01-01T00:00:00Z") -> None:
     """Write ``pages`` (``page_id, url, html``) as gzip-compressed WARC files.
@@ -69,13 +78,14 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, page
     revisit = F.coalesce(F.col("first")[ROW_KEY] != F.col(ROW_KEY), F.lit(False))
     own, page = F.col(ROW_KEY), F.col("page_id")
     response_id = _record_id(page, own, "response")
-    common = {"WARC-Target-URI": F.regexp_replace("url", r"[\r\n]+", ""), "WARC-Date": date}
+    address = F.regexp_replace("url", r"[\r\n]+", "")
+    common = {"WARC-Target-URI": address, "WARC-Date": date}
     answer = F.concat(F.lit(END.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])),
                       F.octet_length("html").cast("string"), F.lit(END + END))
     about = {"WARC-Concurrent-To": response_id, **common}
     records = [
         _record({"WARC-Type": "request", "WARC-Record-ID": _record_id(page, own, "request"), **about,
-                 "Content-Type": "application/http; msgtype=request"}, F.lit("GET / HTTP/1.1" + END + END)),
+                 "Content-Type": "application/http; msgtype=request"}, _request(address)),
         _record({"WARC-Type": F.when(revisit, "revisit").otherwise("response"), "WARC-Record-ID": response_id, **common,
                  "WARC-Refers-To": F.when(revisit, _record_id(F.col("first.page_id"), F.col("first")[ROW_KEY], "response")),
                  "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),

@@ -47,6 +47,17 @@ def test_languages_of_one_family_are_told_apart_on_unseen_documents(spark):
     assert [r.lang_pred for r in found if r.doc_id is None] == ["fr"] and all(0 <= r.score <= 1 for r in found)
 
 
+def test_the_training_sample_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(prose(i, 5), "ab"[i % 2]) for i in range(300)] + [(prose(7, 5), "b")] * 40
+    samples = []
+    for order, parts in ((rows, 1), (rows[::-1], 7)):
+        frame = spark.createDataFrame(order, "text string, lang string").repartition(parts)
+        sizes = frame.groupBy("lang").agg(F.count("*").alias("n"))
+        found = language_id.training_sample(frame, sizes, 2, 60).collect()
+        samples.append(sorted((r.lang, str(r.features)) for r in found))
+    assert samples[0] == samples[1] and 30 < len(samples[0]) <= 60
+
+
 def test_documents_stay_where_no_language_can_be_learned(spark):
     rows = [(i, prose(i, 20), None, "s") for i in range(12)] + [(20, "12 !!", None, "s"), (21, None, None, "s")]
     kept = language_id.keep_identified(documents(spark, rows)).collect()

@@ -96,3 +96,14 @@ def test_small_payloads_are_never_revisits(spark):
     path = Scratch(spark, "archives").new_path()
     warc.write_archives(frame, path, min_revisit_bytes=3)
     assert {r.record_type for r in warc.read_records(spark, path).collect()} == {"request", "response", "metadata"}
+
+
+def test_requests_name_host_and_target(spark):
+    urls = ["https://u@shop.example:8443/a b?q=1#top", "http://shop.example?q=2", None, "no address"]
+    frame = spark.createDataFrame([(n, url, "x") for n, url in enumerate(urls)], "page_id long, url string, html string")
+    path = Scratch(spark, "archives").new_path()
+    warc.write_archives(frame, path)
+    text = "\r\n".join(r.value for r in spark.read.option("lineSep", "\r\n").text(path).collect())
+    assert "GET /a%20b?q=1 HTTP/1.1\r\nHost: shop.example:8443\r\n\r\n" in text
+    assert "GET /?q=2 HTTP/1.1\r\nHost: shop.example\r\n\r\n" in text
+    assert text.count("GET / HTTP/1.1\r\n\r\n") == 2
