@@ -20,6 +20,7 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -110,7 +111,7 @@ class WordIds:
         # The tokenizer lower-cases anyway; Python treats a capital sigma differently at a word's end.
         words = [(text if "\u03a3" in text else text.lower()).encode("utf-8", "replace").split() for text in texts]
         if len(self.known) > CACHE:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), CACHE // 4))  # frequent words came first
         self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
