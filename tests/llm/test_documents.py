@@ -172,6 +172,14 @@ def test_similar_documents_match_brute_force(spark):
     assert len(kept) == len({c for _, n, c in expected if n}) + sum(n == 0 for _, n, _ in expected)
 
 
+def test_sets_with_only_a_passage_in_common_do_not_meet(spark):
+    # Sets 1 and 2 share 7 of their 16 first tokens, 3 and 4 share 8; 5 is much larger; 6 is a node of many sets.
+    visits = [(token, leaf, 100) for leaf in (1, 2) for token in range(7)] + [(10 + token, leaf, 100) for leaf in (3, 4) for token in range(8)]
+    visits += [(10, 5, 200), (0, 6, None)]
+    found = jaccard_join.meeting_nodes(spark.createDataFrame(visits, "token long, leaf long, n long"), 0.85)
+    assert sorted(map(tuple, found.collect())) == [(1, 6), (2, 6), (3, 4)]
+
+
 def test_a_copy_with_a_fifth_more_words_is_left_out(spark):
     text = prose(1, 100)
     docs = documents(spark, [(1, text, "en", "a"), (2, f"{text} {prose(2, 20)}", "en", "b"), (3, prose(3, 100), "en", "a")])
