@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from payflow.operators import cleaning
 from payflow.operators.cleaning import clean_lines, clean_transactions, dedup_keep_first
 from rows import raw_frame
 
@@ -80,3 +83,12 @@ def test_cleaning_does_not_depend_on_partitioning(spark):
     a = sorted(clean_transactions(raw).collect())
     b = sorted(clean_transactions(raw.repartition(7)).collect())
     assert a == b
+
+
+def test_more_rows_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 50)
+    rows = spark.range(5000).selectExpr("id % 700 as batch_file")
+    for ordered in (False, True):
+        dealt = cleaning.dealt_by(rows, "batch_file", ordered)
+        assert 80 <= dealt.rdd.getNumPartitions() <= 100 and dealt.count() == 5000
+        assert dealt.select("batch_file", F.spark_partition_id()).distinct().count() == 700  # a batch is never split
