@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payflow.functions.columns import arrival_time
-from payflow.operators.cleaning import dedup_keep_first
+from payflow.operators.cleaning import dealt_by, dedup_keep_first
 
 #: Local currency of each country served (ISO 3166 alpha-2 -> ISO 4217); others pay USD.
 LOCAL_CURRENCY = {"MX": "MXN", "BR": "BRL", "CO": "COP", "AR": "ARS", "CL": "CLP", "PE": "PEN"}
@@ -191,9 +191,15 @@ def orphan_references(raw: DataFrame, users: DataFrame, merchants: DataFrame,
 
 
 def cross_batch_duplicates(raw: DataFrame) -> DataFrame:
-    """Transaction ids landed in two or more batch files."""
-    lines = (raw.filter(F.col("transaction_id").isNotNull())
-             .select("transaction_id", "batch_file", "line_no", "amount")
+    """Transaction ids landed in two or more batch files.
+
+    Only the lines of such ids, usually few, are compared with each other.
+    """
+    lines = raw.filter(F.col("transaction_id").isNotNull()).select("transaction_id", "batch_file", "line_no", "amount")
+    lines = dealt_by(lines, "transaction_id")
+    repeated = (lines.groupBy("transaction_id").agg(F.min("batch_file").alias("first"), F.max("batch_file").alias("last"))
+                .filter("first < last").select("transaction_id"))
+    lines = (lines.join(repeated, "transaction_id", "left_semi")
              .dropDuplicates(["transaction_id", "batch_file", "line_no"]))
     real_amount = F.when(~F.isnan("amount"), F.col("amount"))
     return (lines.groupBy("transaction_id").agg(
