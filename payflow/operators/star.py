@@ -50,6 +50,11 @@ TABLE_COLUMNS = {
     "dim_payment_methods": DIM_PAYMENT_METHODS_COLUMNS,
     "fact_transactions": FACT_COLUMNS,
 }
+#: What facts take from a normal row, and what all tables take.
+FACT_SOURCE = ["transaction_id", "timestamp", "user_id", "merchant_id", "payment_method", "payment_provider", "amount",
+               "transaction_fee", "net_amount", "installments", "processing_time_ms", "attempt_number", "status",
+               "response_code", "response_message", "is_international", "batch_file", "line_no"]
+SOURCE_COLUMNS = [*FACT_SOURCE, "country", "device_type", "category"]
 DIMENSIONS = ["dim_time", "dim_users", "dim_merchants", "dim_payment_methods"]
 
 
@@ -278,7 +283,7 @@ def build_star(spark: SparkSession, normal: DataFrame) -> dict[str, DataFrame]:
 
     The normal rows are checkpointed once, since every table reads them.
     """
-    normal = saved(normal)
+    normal = saved(normal.select(*SOURCE_COLUMNS))
     tables = {name: build_dimension(spark, name, normal) for name in DIMENSIONS}
     tables["fact_transactions"] = resolve_fact(
         fact_candidates(normal), tables["dim_users"], tables["dim_merchants"],

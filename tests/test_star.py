@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from payflow.operators import star, warehouse
 from payflow.operators.cleaning import clean_transactions
 from payflow.operators.screening import normal_rows, screen
+from payflow.sources.scratch import saved
 from rows import raw_frame
 
 B1 = "transactions_20240101_120000_n000.csv"
@@ -191,3 +192,13 @@ def test_of_repeated_new_keys_the_first_is_inserted(spark):
     for null_safe, expected in ((False, ["early", "x", "y"]), (True, ["early", "x"])):
         found = insert_if_absent(rows, target, ["id"], null_safe, first_by=["place"]).collect()
         assert sorted(r.what for r in found) == expected
+
+
+def test_only_what_the_tables_take_is_kept_between_steps(spark, workdir, monkeypatch):
+    kept = []
+    for module in (star, warehouse):
+        monkeypatch.setattr(module, "saved", lambda df, *name: kept.append(set(df.columns)) or saved(df, *name))
+    rows = normal_of(spark, [{}, {"user_id": 101}])
+    assert star.build_star(spark, rows)["fact_transactions"].count() == 2
+    warehouse.load_normal_rows(spark, rows, workdir, materialize=True)
+    assert len(kept) >= 3 and not any(columns & {"user_agent", "ip_address", "settlement_date"} for columns in kept)
