@@ -182,12 +182,12 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
     """
     appended: dict[str, int] = {}
     if materialize:
-        normal = saved(normal)
+        normal = saved(normal.select(*star.SOURCE_COLUMNS))
     for name in star.DIMENSIONS:
         appended[name] = load_dimension(spark, normal, warehouse, name)
     appended["rejected_facts"] = set_aside_failing(spark, normal, warehouse)
     dims = [read_warehouse_table(spark, warehouse, n) for n in ("dim_users", "dim_merchants", "dim_payment_methods")]
-    candidates = saved(star.fact_candidates(normal).withColumnsRenamed({"batch_file": "first_batch", "line_no": "first_line"}), "candidates")
+    candidates = saved(star.fact_candidates(normal.select(*star.FACT_SOURCE)).withColumnsRenamed({"batch_file": "first_batch", "line_no": "first_line"}), "candidates")
     stored = first_seen_rows(spark, warehouse, "fact_transactions")
     if stored is not None:
         known = saved(near_keys(candidates, stored, "transaction_id").select("transaction_id", *PLACE), "known")
