@@ -33,6 +33,7 @@ from payflow.operators import reports
 from payflow.operators.analytics import with_usd
 from payflow.operators.cleaning import BAD_TIMESTAMP, clean_lines
 from payflow.operators.screening import normal_rows, suspicious_rows, tag_lines
+from payflow.operators.star import SOURCE_COLUMNS
 from payflow.operators.warehouse import LOADED_BATCHES, load_normal_rows, path_exists, read_warehouse_table, table_location
 from payflow.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from payflow.sources.lake import write_zone
@@ -142,7 +143,7 @@ def load_new_batches(spark: SparkSession, lake: Lake, folder: str) -> dict[str,
     if path_exists(spark, lake.zone("processed")):
         stored = spark.read.schema(T.StructType([*PROCESSED_SCHEMA.fields, T.StructField(RUN, T.LongType()), T.StructField(DAY, T.DateType())]))
         rows = stored.parquet(lake.zone("processed")).filter(F.col(DAY).isin(days))
-        appended = load_normal_rows(spark, saved(rows.join(new, ["batch_file", RUN], "left_semi").select(*CLEAN_COLUMNS), "new-rows"), folder)
+        appended = load_normal_rows(spark, saved(rows.join(new, ["batch_file", RUN], "left_semi").select(*SOURCE_COLUMNS), "new-rows"), folder)
     else:
         appended = {}
     new.select("batch_file", RUN).write.mode("append").parquet(table_location(folder, LOADED_BATCHES))
