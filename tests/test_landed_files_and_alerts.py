@@ -4,7 +4,8 @@ import pytest
 from rows import raw_frame
 
 from payflow.plans.zones import Lake
-from payflow.sources.lake import SchemaMismatch, read_raw_batches
+from payflow.session import LISTING_TASKS
+from payflow.sources.lake import SchemaMismatch, read_csv_batches, read_raw_batches, write_csv_batches
 from payflow.streaming import ingest
 
 
@@ -31,3 +32,24 @@ def test_each_alert_is_sent_once(spark, workdir):
     later = [{"amount": 5000.0, "transaction_id": "C", "batch_file": "transactions_20240102_120000_n000.csv"}]
     ingest.process_batch(raw_frame(spark, later), targets)
     assert publish() == ["A", "C"]
+
+
+def many_batches(spark, days):
+    """Made-up lines, ten batches a day."""
+    return raw_frame(spark, [{"batch_file": f"transactions_202401{day:02d}_{hour}0000_n000.csv"} for day in range(1, days + 1) for hour in range(10, 20)])
+
+
+def test_tasks_list_many_folders_each(spark, workdir):
+    spark.conf.unset(LISTING_TASKS)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    days = tasks // 10 + 4
+    write_csv_batches(many_batches(spark, days), f"{workdir}/landing")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        back = read_csv_batches(spark, f"{workdir}/landing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= tasks
+    assert back.count() == 10 * days
