@@ -53,3 +53,10 @@ def test_tasks_list_many_folders_each(spark, workdir):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages) <= tasks
     assert back.count() == 10 * days
+
+
+def test_a_micro_batch_adds_few_files_to_each_day(spark, workdir):
+    targets = ingest.StreamTargets(Lake(f"{workdir}/lake"), f"{workdir}/checkpoint")
+    ingest.process_batch(many_batches(spark, 12), targets)
+    files = spark.read.parquet(targets.lake.zone("processed")).inputFiles()
+    assert len(files) < 2 * 12
