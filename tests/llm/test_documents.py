@@ -186,6 +186,13 @@ def test_a_copy_with_a_fifth_more_words_is_left_out(spark):
     assert sorted(r.doc_id for r in jaccard_join.one_of_each_group(docs).collect()) == [1, 3]
 
 
+def test_texts_stay_in_place_while_copies_are_left_out(spark):
+    kept = jaccard_join.one_of_each_group(documents(spark, [(k, prose(k % 3, 60), "en", "a") for k in range(6)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage = prose(5, 90)
     rows = [(i, f"{prose(i + 50, 20 * i)} {passage[i:len(passage) - 9 * i]} {prose(i + 80, 30)} é{'ü' * i}", "en", "s") for i in range(14)]
