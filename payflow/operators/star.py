@@ -224,6 +224,10 @@ def fact_candidates(normal: DataFrame) -> DataFrame:
     return first_per_transaction(passing)
 
 
+#: Members of a dimension whose two keys, 16 bytes, every task may hold.
+KEY_ROWS = 2_000_000
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
     if df.limit(max_rows + 1).count() <= max_rows:
@@ -240,8 +244,9 @@ def resolve_fact(candidates: DataFrame, dim_users: DataFrame, dim_merchants: Dat
     construction.  ``time_join="exact"`` instead looks the key up by the
     exact first-seen timestamp of ``dim_time``, so later rows of an hour get
     NULL -- the lookup some legacy loaders perform, kept for comparison.
-    User and merchant joins are shuffle joins (adaptive execution splits a hot
-    key); the payment-method pairs are broadcast after a size check.
+    Users' and merchants' keys travel to the rows if there are at most
+    ``KEY_ROWS`` of them; else these are shuffle joins (adaptive execution splits
+    a hot key).  The payment-method pairs are broadcast after a size check.
     """
     if time_join == "exact":
         exact = broadcast_if_small(dim_time.select(
@@ -258,8 +263,8 @@ def resolve_fact(candidates: DataFrame, dim_users: DataFrame, dim_merchants: Dat
         F.col("net_amount").try_cast("decimal(10,2)").alias("net_amount"),
         "installments", "processing_time_ms", "attempt_number", "status", "response_code",
         "response_message", "is_international", *keep)
-    f = f.join(dim_users.select("user_id", "user_key"), "user_id", "left")
-    f = f.join(dim_merchants.select("merchant_id", "merchant_key"), "merchant_id", "left")
+    f = f.join(broadcast_if_small(dim_users.select("user_id", "user_key"), KEY_ROWS), "user_id", "left")
+    f = f.join(broadcast_if_small(dim_merchants.select("merchant_id", "merchant_key"), KEY_ROWS), "merchant_id", "left")
     pm = broadcast_if_small(dim_payment_methods.select(
         F.col("payment_method").alias("_pm"), F.col("payment_provider").alias("_pp"),
         "payment_method_key"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payflow.operators import star
+from payflow.operators.cleaning import dealt_by
 from payflow.sources.scratch import saved
 
 
@@ -46,6 +47,7 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
 #: The landed line that a stored row was taken from.
 PLACE = ["first_batch", "first_line"]
 PLACE_DDL = "first_batch string, first_line int"
+PLACE_OF = {"batch_file": "first_batch", "line_no": "first_line"}
 #: Suffix of the table with rows of known keys that were taken from an earlier line.
 EARLIER = "_earlier"
 
@@ -143,11 +145,14 @@ def create_star_schema(spark: SparkSession, warehouse: str) -> None:
             spark.createDataFrame([], f"{ddl}, {PLACE_DDL}").write.parquet(table_location(warehouse, name))
 
 
-def append(df: DataFrame, warehouse: str, name: str, suffix: str = "") -> int:
-    """Append ``df`` (with ``PLACE``) to table ``name``; returns the rows written, counted during the write."""
+def append(df: DataFrame, warehouse: str, name: str, suffix: str = "", ordered: bool = False) -> int:
+    """Append ``df`` (with ``PLACE``) to table ``name``; returns the rows written, counted during the write.
+
+    ``ordered`` says that facts already come in ranges of their id.
+    """
     seen = Observation(f"append_{name}")
     rows = df.select(*star.TABLE_COLUMNS[name], *PLACE)
-    if name == "fact_transactions":  # so that a later load finds ids by the files' statistics
+    if name == "fact_transactions" and not ordered:  # so that a later load finds ids by the files' statistics
         rows = rows.repartitionByRange("transaction_id").sortWithinPartitions("transaction_id")
     (rows.observe(seen, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").parquet(table_location(warehouse, name + suffix)))
@@ -169,6 +174,17 @@ def load_dimension(spark: SparkSession, normal: DataFrame, warehouse: str, name:
                   warehouse, name)
 
 
+def first_facts(normal: DataFrame, dims: list[DataFrame]) -> DataFrame:
+    """All facts of ``normal`` rows with their ``PLACE``, in ranges of their id.
+
+    Keys are resolved first, so that one shuffle serves both the choice of each
+    id's first row and the stored order.
+    """
+    passing = normal.select(*star.FACT_SOURCE).filter(star.load_violation(normal).isNull())
+    facts = star.resolve_fact(passing, *dims, keep=list(PLACE_OF))
+    return star.first_per_transaction(dealt_by(facts, "transaction_id", ordered=True)).withColumnsRenamed(PLACE_OF)
+
+
 def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
                      materialize: bool = False) -> dict[str, int]:
     """Load normal rows into the warehouse folder; returns rows appended per table.
@@ -187,14 +203,16 @@ def load_normal_rows(spark: SparkSession, normal: DataFrame, warehouse: str,
         appended[name] = load_dimension(spark, normal, warehouse, name)
     appended["rejected_facts"] = set_aside_failing(spark, normal, warehouse)
     dims = [read_warehouse_table(spark, warehouse, n) for n in ("dim_users", "dim_merchants", "dim_payment_methods")]
-    candidates = saved(star.fact_candidates(normal.select(*star.FACT_SOURCE)).withColumnsRenamed({"batch_file": "first_batch", "line_no": "first_line"}), "candidates")
     stored = first_seen_rows(spark, warehouse, "fact_transactions")
-    if stored is not None:
-        known = saved(near_keys(candidates, stored, "transaction_id").select("transaction_id", *PLACE), "known")
-        earlier = saved(seen_earlier(candidates, known, "fact_transactions").select(*candidates.columns), "earlier")
-        if not earlier.isEmpty():
-            append(star.resolve_fact(earlier, *dims, keep=PLACE), warehouse, "fact_transactions", EARLIER)
-        candidates = insert_if_absent(candidates, known, ["transaction_id"])
+    if stored is None or stored.isEmpty():
+        appended["fact_transactions"] = append(first_facts(normal, dims), warehouse, "fact_transactions", ordered=True)
+        return appended
+    candidates = saved(star.fact_candidates(normal.select(*star.FACT_SOURCE)).withColumnsRenamed(PLACE_OF), "candidates")
+    known = saved(near_keys(candidates, stored, "transaction_id").select("transaction_id", *PLACE), "known")
+    earlier = saved(seen_earlier(candidates, known, "fact_transactions").select(*candidates.columns), "earlier")
+    if not earlier.isEmpty():
+        append(star.resolve_fact(earlier, *dims, keep=PLACE), warehouse, "fact_transactions", EARLIER)
+    candidates = insert_if_absent(candidates, known, ["transaction_id"])
     appended["fact_transactions"] = append(star.resolve_fact(candidates, *dims, keep=PLACE), warehouse, "fact_transactions")
     return appended
 

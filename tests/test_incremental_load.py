@@ -3,6 +3,7 @@
 from rows import raw_frame
 
 from payflow.operators import warehouse
+from payflow.operators.cleaning import clean_transactions
 from payflow.plans.zones import Lake, load_new_batches, screen_batches
 
 
@@ -63,3 +64,16 @@ def test_batches_loaded_in_any_order_end_in_the_same_rows(spark, workdir):
                      + [sorted(map(str, facts.collect()))])
     assert len(found[0][-1]) == 8
     assert found[1] == found[0] and found[2] == found[0]
+
+
+def test_a_first_load_shuffles_facts_once(spark, workdir):
+    lines = [{"transaction_id": t, "user_id": u, "line_no": n} for n, (t, u) in enumerate([("B", 1), ("A", 2), ("B", 3), (None, 4)], 1)]
+    normal = clean_transactions(raw_frame(spark, lines)).localCheckpoint()
+    warehouse.load_normal_rows(spark, normal, workdir)
+    dims = [warehouse.read_warehouse_table(spark, workdir, n) for n in ("dim_users", "dim_merchants", "dim_payment_methods")]
+    facts = warehouse.first_facts(normal, dims)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    users = {r.user_key: r.user_id for r in dims[0].collect()}
+    stored = warehouse.read_warehouse_table(spark, workdir, "fact_transactions").collect()
+    assert sorted((r.transaction_id, users[r.user_key]) for r in stored) == [("A", 2), ("B", 1)]
