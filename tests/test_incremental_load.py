@@ -4,7 +4,7 @@ from rows import raw_frame
 
 from payflow.operators import warehouse
 from payflow.operators.cleaning import clean_transactions
-from payflow.plans.zones import Lake, load_new_batches, screen_batches
+from payflow.plans.zones import Lake, load_new_batches, read_zone, screen_batches
 
 
 def batch(day, ids):
@@ -77,3 +77,13 @@ def test_a_first_load_shuffles_facts_once(spark, workdir):
     users = {r.user_key: r.user_id for r in dims[0].collect()}
     stored = warehouse.read_warehouse_table(spark, workdir, "fact_transactions").collect()
     assert sorted((r.transaction_id, users[r.user_key]) for r in stored) == [("A", 2), ("B", 1)]
+
+
+def test_whole_runs_are_read_without_matching_their_batches(spark, workdir):
+    lake = Lake(workdir)
+    for days in ((1, 2), (1, 2), (2,)):  # all batches twice, then one of them once more
+        screen_batches(raw_frame(spark, [row for day in days for row in batch(day, [day, 10 + len(days)])]), lake)
+        rows = read_zone(spark, lake, "processed")
+        joined = "Join" in rows._jdf.queryExecution().optimizedPlan().toString()
+        assert joined == (days == (2,))
+    assert sorted(r.user_id for r in rows.collect()) == [1, 2, 11, 12]
